@@ -51,7 +51,8 @@ def json_object(text: Column | str) -> Column:
     parsed = F.when(needs_retry, _wrapped(rewritten)).otherwise(first_try)
     element = F.try_variant_get(parsed, "$[0]", "variant")
     single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    is_object = F.startswith(F.schema_of_variant(element), F.lit("OBJECT<"))
+    # One element, and the text opens with a brace: the element is an object.
+    is_object = source.rlike(r"^[ \t\r\n]*\{")
     nothing_after = F.when(
         source.rlike(_CLOSE_THEN_BRACKET),
         F.try_parse_json(F.concat(F.lit('{"k":'), source, F.lit("}"))).isNotNull(),
@@ -75,10 +76,14 @@ def with_json_fields(df: DataFrame, text_col: str, names: list[str]) -> DataFram
     """Parse ``text_col`` once and add, per field name, its value
     (``_v_<name>``) and JSON kind (``_k_<name>``), plus ``_obj``.
 
-    Each step is its own projection, so every later expression stays small
-    enough for whole-stage code generation and nothing is parsed twice.
+    The parse runs inside a one-row generator.  The optimizer does not move
+    filters below a generator or merge projections across it, so a later
+    filter on a field cannot pull a copy of the parse into itself: every
+    text is parsed once and later expressions stay small enough for
+    whole-stage code generation.
     """
-    out = df.withColumn("_obj", json_object(text_col))
+    once = F.inline(F.array(F.struct(json_object(text_col).alias("_obj"))))
+    out = df.select("*", once)
     out = out.select("*", *[json_field(F.col("_obj"), n).alias(f"_v_{n}") for n in names])
     return out.select("*", *[json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names])
 

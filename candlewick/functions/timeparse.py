@@ -20,16 +20,10 @@ def event_time(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     head = F.regexp_extract(text, ISO_HEAD, 0)
-    normalised = F.concat(
-        F.substring(head, 1, 10),
-        F.lit(" "),
-        F.substring(head, 12, 8),
-        F.lit("."),
-        F.rpad(F.substring(head, 21, 3), 3, "0"),
-        F.lit("+0000"),
-    )
-    parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss.SSSZ"))
-    return F.when(head != "", parsed)
+    # The text is already validated and cut to the millisecond; Spark's own
+    # string-to-timestamp cast reads it (rejecting impossible dates), and the
+    # appended "Z" makes it UTC whatever the session time zone is.
+    return F.when(head != "", F.concat(head, F.lit("Z")).try_cast("timestamp"))
 
 
 def iso_text(ts: Column | str) -> Column:

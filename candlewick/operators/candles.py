@@ -43,12 +43,20 @@ def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH,
     ``(symbol, window)`` and a final step after it, so a symbol with a large
     share of the trades is spread over its windows and pre-reduced per task.
     """
+    timed = trades.filter(F.col(time_col).isNotNull())
+    return aggregate_windows(timed.withColumn("_w", F.window(time_col, width)), "_w", order_by)
+
+
+def aggregate_windows(trades: DataFrame, window_col: str,
+                      order_by: str | Sequence[str] | Column = "seq") -> DataFrame:
+    """The OHLCV measures of :func:`ohlcv` over trades that already carry
+    their window struct, grouped by symbol and window.  Streaming jobs call
+    this after attaching the watermark."""
     key = _order_key(order_by)
     price = F.col("price")
     priced_key = F.when(price.isNotNull(), key)
     return (
-        trades.filter(F.col(time_col).isNotNull())
-        .groupBy("symbol", F.window(time_col, width).alias("_w"))
+        trades.groupBy("symbol", F.col(window_col).alias("_w"))
         .agg(
             F.min_by(price, priced_key).alias("open_price"),
             F.max(price).alias("high_price"),
@@ -74,30 +82,28 @@ def usable_candles(candles: DataFrame) -> DataFrame:
     return candles.filter(cond)
 
 
-def encode_candles(candles: DataFrame) -> DataFrame:
-    """Candle messages: key = symbol, value = compact JSON in wire field order.
-
-    Times are zone-less ISO text with a fraction only when present; nulls are
-    written as ``null``.
-    """
+def candle_value() -> Column:
+    """The candle's JSON message: compact, fields in wire order, zone-less ISO
+    times with a fraction only when present, nulls written as ``null``."""
     body = F.struct(
         F.col("symbol"),
         iso_text("window_start").alias("window_start"),
         iso_text("window_end").alias("window_end"),
         *[F.col(c) for c in PRICE_COLUMNS], F.col("volume"), F.col("trade_count"),
     )
-    return candles.select(
-        "symbol", "window_start",
-        F.col("symbol").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
-    )
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def encode_candles(candles: DataFrame, keep_candle: bool = False) -> DataFrame:
+    """Candle messages keyed by symbol.  ``keep_candle`` keeps every candle
+    column next to ``key`` and ``value``; otherwise only the candle's key."""
+    head = CANDLE_COLUMNS if keep_candle else KEY
+    return candles.select(*head, F.col("symbol").alias("key"), candle_value().alias("value"))
 
 
 def _wire_time(name: str) -> Column:
     text = J.json_string(name)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+0000")),
-                                F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]Z"))
-    return F.when(text.rlike(_WIRE_TIME), parsed)
+    return F.when(text.rlike(_WIRE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def _finite_number(name: str) -> Column:

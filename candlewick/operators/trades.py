@@ -71,7 +71,7 @@ def _decoded_columns() -> list[Column]:
             text("timestamp"), text("ingestion_time")]
 
 
-def decode_trades(messages: DataFrame, on_error: str = LENIENT) -> DataFrame:
+def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = True) -> DataFrame:
     """Typed trades from trade messages, one row per distinct message.
 
     A message is malformed unless its value is exactly one JSON object.  In
@@ -80,7 +80,8 @@ def decode_trades(messages: DataFrame, on_error: str = LENIENT) -> DataFrame:
     JSON string, price and size a JSON number or a string holding one.  Any
     other kind reads as null.  ``event_time`` follows :func:`with_event_time`.
     Copies of one message (same partition and offset) count once; a message
-    sent again at another offset is a second row.
+    sent again at another offset is a second row.  Streams pass
+    ``dedupe=False`` and remove copies with a watermark-bounded step instead.
     """
     if on_error not in (STRICT, LENIENT):
         raise ValueError(f"on_error must be {STRICT!r} or {LENIENT!r}")
@@ -95,8 +96,9 @@ def decode_trades(messages: DataFrame, on_error: str = LENIENT) -> DataFrame:
     # Copies of a message are identical, so any one of them stands for it.
     # Malformed messages are dropped after the de-duplication: a filter
     # before it would be pushed below the parse and evaluate it twice.
-    decoded = (decoded.dropDuplicates(["topic_partition", "offset"])
-               .filter(F.col("_ok")).drop("_ok"))
+    if dedupe:
+        decoded = decoded.dropDuplicates(["topic_partition", "offset"])
+    decoded = decoded.filter(F.col("_ok")).drop("_ok")
     return with_event_time(decoded)
 
 
