@@ -111,14 +111,15 @@ def _finite_number(name: str) -> Column:
     return F.when(~F.isnan(n), n)
 
 
-def parse_candles(messages: DataFrame) -> DataFrame:
+def parse_candles(messages: DataFrame, barrier: bool = False) -> DataFrame:
     """Every message with its decoded candle fields and a validity verdict.
 
     ``status`` is ``ok``, ``malformed`` (not exactly one JSON object) or
     ``incomplete`` (a required field absent, null, quoted, NaN or of the
     wrong kind).  ``trade_count`` is read only when it is a JSON integer.
+    Pass ``barrier`` when a filter on ``status`` follows directly.
     """
-    parsed = J.with_json_fields(messages, "value", CANDLE_COLUMNS)
+    parsed = J.with_json_fields(messages, "value", CANDLE_COLUMNS, barrier)
     fields = [
         J.json_string("symbol").alias("symbol"),
         _wire_time("window_start").alias("window_start"),
@@ -163,7 +164,7 @@ def decode_candles(messages: DataFrame) -> DataFrame:
 def candle_rejects(messages: DataFrame) -> DataFrame:
     """Candle messages the signal job cannot use, one row per distinct message,
     with ``reason`` ``malformed`` or ``incomplete`` and the value unchanged."""
-    return (parse_candles(messages).filter(F.col("status") != "ok")
+    return (parse_candles(messages, barrier=True).filter(F.col("status") != "ok")
             .select("topic_partition", "offset", "value", F.col("status").alias("reason"))
             .dropDuplicates(["topic_partition", "offset"]))
 

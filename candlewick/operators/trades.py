@@ -86,7 +86,8 @@ def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = T
     if on_error not in (STRICT, LENIENT):
         raise ValueError(f"on_error must be {STRICT!r} or {LENIENT!r}")
     fields = ["symbol", "price", "size", "exchange", "timestamp", "ingestion_time"]
-    parsed = J.with_json_fields(messages.select("topic_partition", "offset", "value"), "value", fields)
+    parsed = J.with_json_fields(messages.select("topic_partition", "offset", "value"), "value", fields,
+                                barrier=not dedupe)
     ok = F.col("_obj").isNotNull()
     if on_error == STRICT:
         ok = F.when(ok, ok).otherwise(F.raise_error(F.concat(
@@ -110,7 +111,7 @@ def trade_rejects(messages: DataFrame) -> DataFrame:
     Key and value are kept unchanged, one row per distinct message.
     """
     parsed = J.with_json_fields(messages.select("topic_partition", "offset", "key", "value"),
-                                "value", ["symbol", "timestamp"])
+                                "value", ["symbol", "timestamp"], barrier=True)
     parsed = parsed.select("*", J.json_string("symbol").alias("_symbol"),
                            event_time(J.json_string("timestamp")).alias("_time"))
     obj, symbol, ts = F.col("_obj"), F.col("_symbol"), F.col("_time")

@@ -113,7 +113,7 @@ def candle_topic_signals(spark: SparkSession, source: str, *, fmt: str = "parque
                           options=options, max_files_per_trigger=max_files_per_trigger)
     if published_after is not None:
         messages = messages.filter(F.col("log_time") > F.lit(published_after))
-    parsed = C.parse_candles(messages)
+    parsed = C.parse_candles(messages, barrier=True)
     valid = parsed.filter(F.col("status") == "ok")
     return signals_of_candle_stream(valid, lookback, now)
 
