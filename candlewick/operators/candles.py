@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,59 @@ PRICE_COLUMNS = ["open_price", "high_price", "low_price", "close_price"]
 _WIRE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
-def _order_key(order_by: str | Sequence[str] | Column) -> Column:
+_UNITS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
+          "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def width_micros(width: str) -> int:
+    """``'10 seconds'``, ``'1 hour'``... as microseconds."""
+    amount, unit = width.split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNITS:
+        raise ValueError(f"unsupported width {width!r}")
+    return int(amount) * _UNITS[unit]
+
+
+def _packed(cols: list[Column], types: list[str]) -> Column | None:
+    """One decimal(38,0) that orders like the pair ``cols``, when the pair is
+    (timestamp or int, bigint); None otherwise.
+
+    A single primitive ordering key keeps ``min_by``/``max_by`` in a hash
+    aggregate; a struct key would force a sort-based one.
+    """
+    if len(cols) != 2 or types[1] != "bigint" or types[0] not in ("timestamp", "int"):
+        return None
+    dec = "decimal(38,0)"
+    first = F.unix_micros(cols[0]) if types[0] == "timestamp" else cols[0].cast("long")
+    # Shifted to be non-negative: micros from year 0 (or any int), and any bigint.
+    high = (first.cast(dec) + F.lit(Decimal(10**17)).cast(dec)) * F.lit(Decimal(10**20)).cast(dec)
+    low = cols[1].cast(dec) + F.lit(Decimal(2**63)).cast(dec)
+    return (high + low).cast(dec)
+
+
+def _order_key(trades: DataFrame, order_by: str | Sequence[str] | Column) -> Column:
     if isinstance(order_by, Column):
         return order_by
-    if isinstance(order_by, str):
-        return F.col(order_by)
-    cols = list(order_by)
-    return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
+    names = [order_by] if isinstance(order_by, str) else list(order_by)
+    if len(names) == 1:
+        return F.col(names[0])
+    types = [dict(trades.dtypes).get(n) for n in names]
+    packed = _packed([F.col(n) for n in names], types)
+    return packed if packed is not None else F.struct(*[F.col(n) for n in names])
+
+
+def _measures(trades: DataFrame, order_by) -> list[Column]:
+    key = _order_key(trades, order_by)
+    price = F.col("price")
+    priced_key = F.when(price.isNotNull(), key)
+    return [
+        F.min_by(price, priced_key).alias("open_price"),
+        F.max(price).alias("high_price"),
+        F.min(price).alias("low_price"),
+        F.max_by(price, priced_key).alias("close_price"),
+        F.sum("size").alias("volume"),
+        F.count(F.lit(1)).alias("trade_count"),
+    ]
 
 
 def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH,
@@ -42,29 +89,34 @@ def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH,
     The aggregate is split into a partial step before the shuffle on
     ``(symbol, window)`` and a final step after it, so a symbol with a large
     share of the trades is spread over its windows and pre-reduced per task.
+    The window is plain integer arithmetic on the event time; trades without
+    one fall into a null window that is dropped after the aggregate (a filter
+    before it would be copied below the time parsing and evaluate it twice).
     """
-    timed = trades.filter(F.col(time_col).isNotNull())
-    return aggregate_windows(timed.withColumn("_w", F.window(time_col, width)), "_w", order_by)
+    w = width_micros(width)
+    micros = F.unix_micros(F.col(time_col))
+    start = micros - F.pmod(micros, F.lit(w))
+    return (
+        trades.groupBy("symbol", start.alias("_start"))
+        .agg(*_measures(trades, order_by), F.max(time_col).alias("_last"))
+        .filter(F.col("_last").isNotNull())
+        .select(
+            "symbol",
+            F.timestamp_micros("_start").alias("window_start"),
+            F.timestamp_micros(F.col("_start") + F.lit(w)).alias("window_end"),
+            *PRICE_COLUMNS, "volume", "trade_count",
+        )
+    )
 
 
 def aggregate_windows(trades: DataFrame, window_col: str,
                       order_by: str | Sequence[str] | Column = "seq") -> DataFrame:
     """The OHLCV measures of :func:`ohlcv` over trades that already carry
-    their window struct, grouped by symbol and window.  Streaming jobs call
-    this after attaching the watermark."""
-    key = _order_key(order_by)
-    price = F.col("price")
-    priced_key = F.when(price.isNotNull(), key)
+    their window struct (from ``F.window``), grouped by symbol and window.
+    Streaming jobs use this after attaching the watermark."""
     return (
         trades.groupBy("symbol", F.col(window_col).alias("_w"))
-        .agg(
-            F.min_by(price, priced_key).alias("open_price"),
-            F.max(price).alias("high_price"),
-            F.min(price).alias("low_price"),
-            F.max_by(price, priced_key).alias("close_price"),
-            F.sum("size").alias("volume"),
-            F.count(F.lit(1)).alias("trade_count"),
-        )
+        .agg(*_measures(trades, order_by))
         .select(
             "symbol",
             F.col("_w.start").alias("window_start"),

@@ -1,75 +1,167 @@
 """Trailing frames: each candle with its symbol's last N candles.
 
 Frames count candles, not time, so they span gaps in trading.  A frame is
-the four arrays ``closes``, ``highs``, ``lows`` and ``volumes`` (oldest
-first, current candle last) plus ``candle_number``, the candle's position in
-its symbol's series.  Indicators and rules are stateless projections over a
-frame, so batch and streaming jobs share them.
-
-Batch frames are window functions over ``(symbol)`` ordered by
-``window_start``.  With ``split`` set, each symbol's series is cut into
-time ranges that are framed independently: the last N-1 candles before each
-range are copied into it as context, and candle numbers are offset by the
-counts of earlier ranges.  Then no task holds a whole symbol, which keeps a
-symbol with a large share of the candles from becoming one long task.
+summarised by a handful of columns from which every indicator follows:
+
+==============  =====================================================
+``candle_number``  position of the candle in its symbol's series
+``first_close``    close of the frame's oldest candle
+``last_close``     close of the candle itself
+``close_short``    sum of the last ``short`` closes
+``close_sum``      sum of the frame's closes
+``volume_short``   sum of the last ``short`` volumes
+``volume_sum``     sum of the frame's volumes
+``gain_sum``       sum of the rises over the frame's close-to-close steps
+``loss_sum``       sum of the falls (as positive sizes) over those steps
+``high_max``       highest high of the frame
+``low_min``        lowest low of the frame
+==============  =====================================================
+
+Every sum adds its terms oldest first, starting from 0.  Batch frames are
+window functions over ``(symbol)`` ordered by ``window_start``; Spark
+re-aggregates a sliding row frame from its oldest row each time it moves,
+which is exactly that fold.  Streams keep the last N candles as state and
+fold the same terms (:func:`candlewick.operators.indicators.summaries_from_arrays`).
+
+With ``split`` set, each symbol's series is cut into time ranges that are
+framed independently: the N-1 candles before each range are copied into it
+as context, and candle numbers are offset by the counts of earlier ranges.
+Then no task holds a whole symbol, which keeps a symbol with a large share
+of the candles from becoming one long task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from candlewick.config import LOOKBACK
+from candlewick.config import LOOKBACK, SHORT_WINDOW
 
 FRAME_ARRAYS = {"closes": "close_price", "highs": "high_price", "lows": "low_price",
                 "volumes": "volume"}
+SUMMARY_COLUMNS = ["first_close", "last_close", "close_short", "close_sum", "volume_short",
+                   "volume_sum", "gain_sum", "loss_sum", "high_max", "low_min"]
 
 
-def _frame_columns(window, lookback: int):
-    frame = window.rowsBetween(-(lookback - 1), 0)
+def _array_columns(w: WindowSpec, lookback: int, short: int) -> list[Column]:
+    frame = w.rowsBetween(-(lookback - 1), 0)
     return [F.collect_list(src).over(frame).alias(name) for name, src in FRAME_ARRAYS.items()]
 
 
+def _summary_columns(w: WindowSpec, lookback: int, short: int) -> list[Column]:
+    frame = w.rowsBetween(-(lookback - 1), 0)
+    recent = w.rowsBetween(-(short - 1), 0)
+    steps = w.rowsBetween(-(lookback - 2), 0)
+    close, volume = F.col("close_price"), F.col("volume")
+    change = F.col("_change")
+    return [
+        F.lag(close, lookback - 1).over(w).alias("first_close"),
+        close.alias("last_close"),
+        F.sum(close).over(recent).alias("close_short"),
+        F.sum(close).over(frame).alias("close_sum"),
+        F.sum(volume).over(recent).alias("volume_short"),
+        F.sum(volume).over(frame).alias("volume_sum"),
+        F.sum(F.when(change > 0, change).otherwise(F.lit(0.0))).over(steps).alias("gain_sum"),
+        F.sum(F.when(change > 0, F.lit(0.0)).otherwise(F.abs(change))).over(steps).alias("loss_sum"),
+        F.max("high_price").over(frame).alias("high_max"),
+        F.min("low_price").over(frame).alias("low_min"),
+    ]
+
+
+def _with_change(df: DataFrame, w: WindowSpec) -> DataFrame:
+    return df.withColumn("_change", F.col("close_price") - F.lag("close_price", 1).over(w))
+
+
+# Candles one task frames comfortably; a symbol with more is framed in ranges.
+MAX_CANDLES_PER_TASK = 2_000_000
+SPLIT_WIDTHS = ["1 day", "1 hour"]
+
+
+def choose_split(candles: DataFrame, max_per_task: int = MAX_CANDLES_PER_TASK) -> str | None:
+    """``None`` when every symbol has at most ``max_per_task`` candles, else
+    the widest range width that brings every (symbol, range) under it.
+
+    One aggregate over the candles (best on a stored candle table, where it
+    reads only the symbol and window columns); only a single number per
+    width reaches the driver.
+    """
+    from candlewick.operators.candles import width_micros
+
+    largest = candles.groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_per_task:
+        return None
+    micros = F.unix_micros("window_start")
+    for width in SPLIT_WIDTHS:
+        w = width_micros(width)
+        per_range = (candles.groupBy("symbol", (micros - F.pmod(micros, F.lit(w))).alias("_r")).count()
+                     .agg(F.max("count")).first()[0] or 0)
+        if per_range <= max_per_task:
+            return width
+    return SPLIT_WIDTHS[-1]
+
+
 def trailing(candles: DataFrame, lookback: int = LOOKBACK, split: str | None = None) -> DataFrame:
-    """Add ``candle_number`` and the trailing arrays of the last ``lookback``
-    candles to every candle.  ``split`` (e.g. ``'1 day'``) frames time ranges
-    of that width separately; the result is the same."""
+    """Add ``candle_number`` and the arrays ``closes``, ``highs``, ``lows`` and
+    ``volumes`` of the last ``lookback`` candles (oldest first)."""
+    return _framed(candles, lookback, SHORT_WINDOW, split, _array_columns, changes=False)
+
+
+def frame_summaries(candles: DataFrame, lookback: int = LOOKBACK, short: int = SHORT_WINDOW,
+                    split: str | None = None) -> DataFrame:
+    """Add ``candle_number`` and the frame summary columns to every candle."""
+    return _framed(candles, lookback, short, split, _summary_columns, changes=True)
+
+
+def _framed(candles: DataFrame, lookback: int, short: int, split: str | None,
+            columns: Callable[[WindowSpec, int, int], list[Column]], changes: bool) -> DataFrame:
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
     if split is None:
         w = Window.partitionBy("symbol").orderBy("window_start")
-        return candles.select("*", F.row_number().over(w).cast("long").alias("candle_number"),
-                              *_frame_columns(w, lookback))
-    return _split_trailing(candles, lookback, split)
+        base = _with_change(candles, w) if changes else candles
+        out = base.select("*", F.row_number().over(w).cast("long").alias("candle_number"),
+                          *columns(w, lookback, short))
+        return out.drop("_change")
+    return _split_framed(candles, lookback, short, split, columns, changes)
+
 
+def _split_framed(candles: DataFrame, lookback: int, short: int, split: str,
+                  columns, changes: bool) -> DataFrame:
+    from candlewick.operators.candles import width_micros
 
-def _split_trailing(candles: DataFrame, lookback: int, split: str) -> DataFrame:
-    width_us = F.expr(f"unix_micros(timestamp'1970-01-01 00:00:00 UTC' + interval {split})")
-    ranged = candles.withColumn("_range", F.floor(F.unix_micros("window_start") / width_us))
+    width = width_micros(split)
+    micros = F.unix_micros("window_start")
+    ranged = candles.withColumn("_range", (micros - F.pmod(micros, F.lit(width))))
     in_range = Window.partitionBy("symbol", "_range").orderBy("window_start")
     ranked = ranged.select("*", F.row_number().over(in_range).alias("_pos"),
                            F.count(F.lit(1)).over(Window.partitionBy("symbol", "_range")).alias("_n"))
-    # Candle counts per range and the number of candles before each range.
+    # Candle counts per range and the number of candles before each range:
+    # one row per symbol and range, a small table.
     counts = ranked.groupBy("symbol", "_range").agg(F.max("_n").alias("_n"))
     before = Window.partitionBy("symbol").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("symbol", "_range",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     numbered = ranked.join(offsets, ["symbol", "_range"])
     numbered = numbered.withColumn("candle_number", (F.col("_before") + F.col("_pos")).cast("long"))
-    if lookback == 1:
-        framed = numbered.select("*", *_frame_columns(in_range, lookback))
-        return framed.drop("_range", "_pos", "_n", "_before")
-    # Each range needs the lookback-1 candles numbered just before its first.
-    need = offsets.filter(F.col("_before") > 0).select(
-        "symbol", F.col("_range").alias("_target"),
-        F.explode(F.sequence(F.greatest(F.col("_before") - (lookback - 2), F.lit(1)),
-                             F.col("_before"))).alias("candle_number"))
-    tails = numbered.filter(F.col("_n") - F.col("_pos") < lookback - 1)
-    context = (tails.join(need, ["symbol", "candle_number"])
-               .withColumn("_range", F.col("_target")).drop("_target")
-               .withColumn("_context", F.lit(True)))
-    own = numbered.withColumn("_context", F.lit(False))
-    both = own.unionByName(context)
+    carried = lookback - 1
+    if carried == 0:
+        both = numbered.withColumn("_context", F.lit(False))
+    else:
+        # Each range needs the lookback-1 candles numbered just before its first.
+        need = offsets.filter(F.col("_before") > 0).select(
+            "symbol", F.col("_range").alias("_target"),
+            F.explode(F.sequence(F.greatest(F.col("_before") - (carried - 1), F.lit(1)),
+                                 F.col("_before"))).alias("candle_number"))
+        tails = numbered.filter(F.col("_n") - F.col("_pos") < carried)
+        context = (tails.join(need, ["symbol", "candle_number"])
+                   .withColumn("_range", F.col("_target")).drop("_target")
+                   .withColumn("_context", F.lit(True)))
+        both = numbered.withColumn("_context", F.lit(False)).unionByName(context)
     w = Window.partitionBy("symbol", "_range").orderBy("window_start")
-    framed = both.select("*", *_frame_columns(w, lookback))
-    return framed.filter(~F.col("_context")).drop("_range", "_pos", "_n", "_before", "_context")
+    base = _with_change(both, w) if changes else both
+    framed = base.select("*", *columns(w, lookback, short))
+    return (framed.filter(~F.col("_context"))
+            .drop("_range", "_pos", "_n", "_before", "_context", "_change"))

@@ -80,9 +80,37 @@ def price_position(closes: Column, highs: Column, lows: Column) -> Column:
     return F.when(span > 0, (F.element_at(closes, -1) - lo) / span).otherwise(F.lit(0.5))
 
 
+def summaries_from_arrays(lookback: int = LOOKBACK, short: int = SHORT_WINDOW) -> dict[str, Column]:
+    """The frame summary columns folded from the trailing arrays ``closes``,
+    ``highs``, ``lows`` and ``volumes`` (as streams keep them)."""
+    closes, highs, lows, volumes = (F.col(c) for c in ("closes", "highs", "lows", "volumes"))
+    steps = lookback - 1
+    changes = F.zip_with(F.slice(closes, 2, steps), F.slice(closes, 1, steps),
+                         lambda now, before: now - before)
+    return {
+        "first_close": F.element_at(closes, 1),
+        "last_close": F.element_at(closes, -1),
+        "close_short": fold_sum(_last(closes, short)),
+        "close_sum": fold_sum(closes),
+        "volume_short": fold_sum(_last(volumes, short)),
+        "volume_sum": fold_sum(volumes),
+        "gain_sum": fold_sum(F.transform(changes, lambda d: F.when(d > 0, d).otherwise(F.lit(0.0)))),
+        "loss_sum": fold_sum(F.transform(changes, lambda d: F.when(d > 0, F.lit(0.0)).otherwise(F.abs(d)))),
+        "high_max": F.array_max(highs),
+        "low_min": F.array_min(lows),
+    }
+
+
+def with_summaries_from_arrays(frames: DataFrame, lookback: int = LOOKBACK,
+                               short: int = SHORT_WINDOW) -> DataFrame:
+    cols = summaries_from_arrays(lookback, short)
+    return frames.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
 def with_indicators(frames: DataFrame, lookback: int = LOOKBACK, short: int = SHORT_WINDOW,
                     surge: float = VOLUME_SURGE_FACTOR, detail: bool = False) -> DataFrame:
-    """Add the unrounded indicators to trailing frames.
+    """Add the unrounded indicators to candles carrying frame summaries
+    (:func:`candlewick.operators.frames.frame_summaries`).
 
     ``detail`` also keeps the intermediate ``vol_recent``, ``vol_avg``,
     ``avg_gain`` and ``avg_loss``.
@@ -90,24 +118,25 @@ def with_indicators(frames: DataFrame, lookback: int = LOOKBACK, short: int = SH
     if lookback < max(short, 2):
         raise ValueError("lookback must be at least the short window and at least 2")
     full = _full(F.col("candle_number"), lookback)
-    closes, highs, lows, volumes = (F.col(c) for c in ("closes", "highs", "lows", "volumes"))
-    vol_recent, vol_avg = volume_means(volumes, lookback, short)
-    avg_gain, avg_loss = gain_loss(closes, lookback)
+    first, last = F.col("first_close"), F.col("last_close")
+    steps = lookback - 1
     cols = {
-        "sma_short": sma(closes, short),
-        "sma_long": fold_sum(closes) / lookback,
-        "momentum": momentum(closes),
-        "vol_recent": vol_recent,
-        "vol_avg": vol_avg,
-        "avg_gain": avg_gain,
-        "avg_loss": avg_loss,
+        "sma_short": F.col("close_short") / short,
+        "sma_long": F.col("close_sum") / lookback,
+        "momentum": F.try_divide(last - first, first) * F.lit(100.0),
+        "vol_recent": F.col("volume_short") / short,
+        "vol_avg": F.col("volume_sum") / lookback,
+        "avg_gain": F.col("gain_sum") / steps,
+        "avg_loss": F.col("loss_sum") / steps,
     }
     out = frames.select("*", *[F.when(full, c).alias(n) for n, c in cols.items()])
+    lo = F.col("low_min")
+    span = F.col("high_max") - lo
     out = out.select(
         "*",
         (F.col("vol_recent") > F.col("vol_avg") * F.lit(surge)).alias("volume_increase"),
         F.when(full, rsi(F.col("avg_gain"), F.col("avg_loss"))).alias("rsi"),
-        F.when(full, price_position(closes, highs, lows)).alias("price_position"),
+        F.when(full, F.when(span > 0, (last - lo) / span).otherwise(F.lit(0.5))).alias("price_position"),
     )
     if not detail:
         out = out.drop("vol_recent", "vol_avg", "avg_gain", "avg_loss")

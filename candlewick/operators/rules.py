@@ -155,7 +155,7 @@ def signals(indicators: DataFrame, lookback: int = LOOKBACK, now=None,
         F.when(~full, warmup_reason(k, lookback)).alias("reason"),
         F.when(full, reasons()).alias("reasons"),
         F.when(full, rounded_indicators()).alias("indicators"),
-        F.when(full, F.element_at("closes", -1)).alias("current_price"),
+        F.when(full, F.col("last_close")).alias("current_price"),
         F.when(full, _now_text(now)).alias("timestamp"),
     )
 

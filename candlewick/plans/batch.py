@@ -6,7 +6,7 @@ deployed defaults, and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.config import CANDLE_WIDTH, LOOKBACK, use_utc
@@ -132,8 +132,8 @@ def event_trade_candles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- frames and indicators
 
 def candle_frames(candles: DataFrame, lookback: int = LOOKBACK, split: str | None = None) -> DataFrame:
-    """Trailing frames over usable candles."""
-    return FR.trailing(candles, lookback, split)
+    """Candles with their frame summaries (see :mod:`candlewick.operators.frames`)."""
+    return FR.frame_summaries(candles, lookback, split=split)
 
 
 def _feed_indicators(spark: SparkSession, root: str, lookback: int = LOOKBACK,
@@ -144,13 +144,15 @@ def _feed_indicators(spark: SparkSession, root: str, lookback: int = LOOKBACK,
 
 def trailing_candles(spark: SparkSession, root: str, lookback: int = LOOKBACK) -> DataFrame:
     """Each candle with its symbol's last ``lookback`` closes, highs, lows, volumes."""
-    frames = candle_frames(decode_candle_feed(spark, root), lookback)
+    frames = FR.trailing(decode_candle_feed(spark, root), lookback)
     return frames.select("symbol", "window_start", "closes", "highs", "lows", "volumes")
 
 
 def signal_warmup(spark: SparkSession, root: str, lookback: int = LOOKBACK) -> DataFrame:
     """Warm-up rows of each symbol's first ``lookback - 1`` candles."""
-    frames = candle_frames(decode_candle_feed(spark, root), lookback)
+    w = Window.partitionBy("symbol").orderBy("window_start")
+    frames = decode_candle_feed(spark, root).select(
+        "symbol", "window_start", F.row_number().over(w).alias("candle_number"))
     k = F.col("candle_number")
     return frames.filter(k < lookback).select(
         "symbol", "window_start", F.lit("WAIT").alias("signal"), F.lit(0.0).alias("confidence"),

@@ -93,7 +93,7 @@ def start_candle_job(spark: SparkSession, source: str, sink: str, checkpoint: st
 def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Signals of a candle stream: stateful trailing frames, then the same
     indicator and rule projections as batch jobs."""
-    frames = stream_frames(C.usable_candles(candles), lookback)
+    frames = I.with_summaries_from_arrays(stream_frames(C.usable_candles(candles), lookback), lookback)
     return R.signals(I.with_indicators(frames, lookback), lookback, now).select(*SIGNAL_COLUMNS)
 
 

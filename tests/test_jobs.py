@@ -24,3 +24,15 @@ def test_backfill_rewrites_only_touched_days(spark, sf001):
     assert _rows(J.read_candle_table(spark, table)) == after
     untouched = _rows(stored.filter(F.to_date("window_start") != F.lit("2024-03-05").cast("date")))
     assert set(untouched) <= set(after)
+
+
+def test_trades_to_signals_job_splits_large_symbols(spark, sf001):
+    base = tempfile.mkdtemp(prefix="chain-")
+    cols = ["symbol", "window_start", "signal", "confidence", "reason", "reasons", "indicators",
+            "current_price"]
+    want = _rows(B.trades_to_signals(spark, sf001).select(*cols))
+    J.run_trades_to_signals(spark, sf001, os.path.join(base, "c1"), os.path.join(base, "s1"))
+    J.run_trades_to_signals(spark, sf001, os.path.join(base, "c2"), os.path.join(base, "s2"),
+                            max_candles_per_task=500)
+    for out in ("s1", "s2"):
+        assert _rows(spark.read.parquet(os.path.join(base, out)).select(*cols)) == want

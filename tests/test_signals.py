@@ -44,7 +44,7 @@ def _case_candles(spark):
 
 def test_golden_cases(spark):
     sig = B.signals_from_candles(_case_candles(spark))
-    ind = I.with_indicators(FR.trailing(_case_candles(spark)))
+    ind = I.with_indicators(FR.frame_summaries(_case_candles(spark)))
     votes = {r.symbol: list(r.rules) for r in R.with_votes(ind.filter("candle_number = 10")).collect()}
     rows = {r.symbol: r for r in sig.filter(F.col("reasons").isNotNull()).collect()}
     waits = sig.filter(F.col("signal") == "WAIT").collect()
@@ -123,7 +123,11 @@ def test_indicators_match_model(spark, data_dir, table):
     for sym, cs in series.items():
         for k in range(10, len(cs) + 1):
             want[(sym, cs[k - 1]["window_start"])] = M.indicators(cs[k - 10:k])
-    ind = I.with_indicators(FR.trailing(B.decode_candle_feed(spark, root)), detail=True)
+    ind = I.with_indicators(FR.frame_summaries(B.decode_candle_feed(spark, root)), detail=True)
+    via_arrays = I.with_indicators(I.with_summaries_from_arrays(FR.trailing(B.decode_candle_feed(spark, root))),
+                                   detail=True)
+    cols = ["symbol", "window_start", *w_cols(want)]
+    assert ind.select(*cols).exceptAll(via_arrays.select(*cols)).count() == 0
     got = {(r.symbol, utc(r.window_start)): r.asDict() for r in ind.filter("candle_number >= 10").collect()}
     assert set(got) == set(want)
     for key, w in want.items():
@@ -131,13 +135,20 @@ def test_indicators_match_model(spark, data_dir, table):
             assert same_float(got[key][f], v), (key, f, got[key][f], v)
 
 
-def test_split_frames_equal_whole_symbol_frames(spark, sf001):
+def w_cols(want):
+    return sorted(next(iter(want.values())).keys())
+
+
+@pytest.mark.parametrize("build,cols", [
+    (FR.trailing, ["candle_number", "closes", "highs", "lows", "volumes"]),
+    (FR.frame_summaries, ["candle_number", *FR.SUMMARY_COLUMNS]),
+])
+def test_split_frames_equal_whole_symbol_frames(spark, sf001, build, cols):
     candles = B.ohlcv_10s(spark, sf001)
-    whole = FR.trailing(candles)
-    split = FR.trailing(candles, split="1 hour")
-    cols = ["symbol", "window_start", "candle_number", "closes", "highs", "lows", "volumes"]
-    assert whole.select(*cols).exceptAll(split.select(*cols)).count() == 0
-    assert split.select(*cols).exceptAll(whole.select(*cols)).count() == 0
+    cols = ["symbol", "window_start", *cols]
+    whole = build(candles).select(*cols)
+    split = build(candles, split="1 hour").select(*cols)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
 
 
 def test_trades_to_signals_properties(spark, sf001):
@@ -156,7 +167,7 @@ def test_trades_to_signals_properties(spark, sf001):
 
 def test_report_text(spark):
     sig = B.signals_from_candles(_case_candles(spark))
-    framed = FR.trailing(_case_candles(spark))
+    framed = FR.frame_summaries(_case_candles(spark))
     scored = R.signals(I.with_indicators(framed), keep=("open_price", "high_price", "low_price",
                                                         "close_price", "volume"))
     rep = {(r.symbol, r.window_start): r.report for r in R.report(scored).collect()}
