@@ -94,13 +94,13 @@ def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = T
             F.lit("malformed trade message at partition "), F.col("topic_partition").cast("string"),
             F.lit(" offset "), F.col("offset").cast("string"))))
     decoded = parsed.select("topic_partition", "offset", ok.alias("_ok"), *_decoded_columns())
-    # Copies of a message (same partition and offset) are identical rows, so
-    # a plain distinct removes them; with only grouping keys it stays a hash
-    # aggregate with a partial step before the shuffle.  Malformed messages
-    # are dropped after it: a filter before it would be pushed below the
-    # parse and evaluate it twice.
+    # Copies of a message (same partition and offset) are identical, so any
+    # one stands for it.  The de-duplication keys on partition and offset
+    # only: filters on the decoded fields (here and in callers) then stay
+    # above it instead of being pushed below the parse, which would evaluate
+    # the parse a second time.
     if dedupe:
-        decoded = decoded.distinct()
+        decoded = decoded.dropDuplicates(["topic_partition", "offset"])
     decoded = decoded.filter(F.col("_ok")).drop("_ok")
     return with_event_time(decoded)
 
