@@ -52,31 +52,39 @@ class TrailingFrames(StatefulProcessor):
         self.state = handle.getValueState("frame", STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        order = ["window_start"] + [c for c in _TIE_ORDER if c in batch.columns]
-        batch = batch.sort_values(order, kind="stable")
-        if self.state.exists():
-            taken, last, closes, highs, lows, volumes = self.state.get()
-            closes, highs, lows, volumes = (list(a) for a in (closes, highs, lows, volumes))
+        parts = list(rows)
+        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(batch) > 1:
+            order = ["window_start"] + [c for c in _TIE_ORDER if c in batch.columns]
+            batch = batch.sort_values(order, kind="stable")
+        saved = self.state.get()
+        if saved is not None:
+            taken, last, closes, highs, lows, volumes = saved
+            closes, highs, lows, volumes = list(closes), list(highs), list(lows), list(volumes)
             last = pd.Timestamp(last)
         else:
             taken, last, closes, highs, lows, volumes = 0, None, [], [], [], []
-        out = []
         n = self.lookback
-        for row in batch.itertuples(index=False):
-            start = pd.Timestamp(row.window_start)
+        out = {name: [] for name in _FRAME_FIELDS}
+        starts = batch["window_start"].tolist()
+        values = zip(starts, batch["close_price"].tolist(), batch["high_price"].tolist(),
+                     batch["low_price"].tolist(), batch["volume"].tolist())
+        symbol = batch["symbol"].iloc[0]
+        for start, close, high, low, volume in values:
+            start = pd.Timestamp(start)
             if last is not None and start <= last:
                 continue
             taken += 1
             last = start
-            closes = (closes + [float(row.close_price)])[-n:]
-            highs = (highs + [float(row.high_price)])[-n:]
-            lows = (lows + [float(row.low_price)])[-n:]
-            volumes = (volumes + [float(row.volume)])[-n:]
-            out.append((row.symbol, start, taken, list(closes), list(highs), list(lows), list(volumes)))
-        if out:
+            closes = (closes + [float(close)])[-n:]
+            highs = (highs + [float(high)])[-n:]
+            lows = (lows + [float(low)])[-n:]
+            volumes = (volumes + [float(volume)])[-n:]
+            for name, value in zip(_FRAME_FIELDS, (symbol, start, taken, closes, highs, lows, volumes)):
+                out[name].append(value)
+        if out["symbol"]:
             self.state.update((taken, last.to_pydatetime(), closes, highs, lows, volumes))
-            yield pd.DataFrame(out, columns=_FRAME_FIELDS)
+            yield pd.DataFrame(out)
 
     def close(self) -> None:
         pass
