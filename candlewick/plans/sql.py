@@ -22,10 +22,10 @@ FROM trade_ticks
 """
 
 
-def _ohlcv(width_us: int, order: str) -> str:
+def _ohlcv(width_us: int, order: str, trades: str = "trade_ticks") -> str:
     return f"""
 WITH t AS (
-    SELECT seq, symbol, price, size, {_EVENT_TIME} AS event_time FROM trade_ticks
+    SELECT seq, symbol, price, size, {_EVENT_TIME} AS event_time FROM {trades}
 ), b AS (
     SELECT *, make_timestamp(epoch_us(event_time) // {width_us} * {width_us}) AS window_start
     FROM t WHERE event_time IS NOT NULL
@@ -92,3 +92,112 @@ SELECT t.*
 FROM trade_ticks t
 WHERE t.symbol IN (SELECT symbol FROM universe WHERE in_preset AND asset_class = 'stock')
 """
+_STOCK_PRESET_TRADES = f"({SELECT_STOCK_PRESET})"
+
+
+def _signals(candles_sql: str, lookback: int = 10, short: int = 3) -> str:
+    """Signals over the candles of ``candles_sql``: usable candles numbered per
+    symbol, frames of ``lookback`` candles as lists, sums folded oldest first
+    with ``list_reduce``, rules, decision and the rounded indicator record.
+    ``timestamp`` (the evaluation wall clock) is not stated."""
+    n, s = lookback, short
+    usable = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in
+                          ("open_price", "high_price", "low_price", "close_price", "volume"))
+    return f"""
+WITH candles AS ({candles_sql}
+), u AS (
+    SELECT * FROM candles WHERE {usable}
+), f AS (
+    SELECT symbol, window_start, close_price,
+           row_number() OVER w AS k,
+           list(close_price) OVER wf AS closes,
+           list(high_price) OVER wf AS highs,
+           list(low_price) OVER wf AS lows,
+           list(volume) OVER wf AS volumes
+    FROM u
+    WINDOW w AS (PARTITION BY symbol ORDER BY window_start),
+           wf AS (PARTITION BY symbol ORDER BY window_start
+                  ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+), g AS (
+    SELECT *,
+           list_transform(range(1, {n}), lambda j: closes[j + 1] - closes[j]) AS changes
+    FROM f WHERE k >= {n}
+), i AS (
+    SELECT symbol, window_start, k, close_price,
+           list_reduce(closes[{n - s + 1}:{n}], lambda a, b: a + b) / {s} AS sma_short,
+           list_reduce(closes, lambda a, b: a + b) / {n} AS sma_long,
+           CASE WHEN closes[1] = 0 THEN NULL
+                ELSE (closes[{n}] - closes[1]) / closes[1] * 100.0 END AS momentum,
+           list_reduce(volumes[{n - s + 1}:{n}], lambda a, b: a + b) / {s} AS vol_recent,
+           list_reduce(volumes, lambda a, b: a + b) / {n} AS vol_avg,
+           list_reduce(list_transform(changes, lambda d: CASE WHEN d > 0 THEN d ELSE 0.0 END),
+                       lambda a, b: a + b) / {n - 1} AS avg_gain,
+           list_reduce(list_transform(changes, lambda d: CASE WHEN d > 0 THEN 0.0 ELSE abs(d) END),
+                       lambda a, b: a + b) / {n - 1} AS avg_loss,
+           list_max(highs) - list_min(lows) AS span,
+           closes[{n}] - list_min(lows) AS above_low
+    FROM g
+), r AS (
+    SELECT *,
+           100.0 - 100.0 / (1.0 + CASE WHEN avg_loss <> 0 THEN avg_gain / avg_loss ELSE 0.0 END) AS rsi,
+           CASE WHEN span > 0 THEN above_low / span ELSE 0.5 END AS price_position,
+           vol_recent > vol_avg * 1.2 AS volume_increase
+    FROM i
+), v AS (
+    SELECT *,
+           coalesce(sma_short > sma_long, false) AS r1,
+           coalesce(momentum > 0.5, false) AS r2,
+           coalesce(rsi < 30, false) AS r3,
+           coalesce(volume_increase AND momentum > 0, false) AS r4,
+           coalesce(sma_short < sma_long, false) AS r5,
+           coalesce(momentum < -0.5, false) AS r6,
+           coalesce(rsi > 70, false) AS r7,
+           coalesce(volume_increase AND momentum < 0, false) AS r8
+    FROM r
+), p AS (
+    SELECT *,
+           r1::INT + r2::INT + r3::INT + r4::INT AS bull,
+           r5::INT + r6::INT + r7::INT + r8::INT AS bear
+    FROM v
+), d AS (
+    SELECT *,
+           CASE WHEN bull >= 2 AND bull > bear THEN 'BUY'
+                WHEN bear >= 2 AND bear > bull THEN 'SELL' ELSE 'HOLD' END AS signal,
+           list_filter([
+               CASE WHEN r1 THEN 'SMA crossover bullish' END,
+               CASE WHEN r2 THEN 'Positive momentum (' || printf('%.2f', momentum) || '%)' END,
+               CASE WHEN r3 THEN 'RSI oversold (' || printf('%.1f', rsi) || ')' END,
+               CASE WHEN r4 THEN 'Volume confirming uptrend' END,
+               CASE WHEN r5 THEN 'SMA crossover bearish' END,
+               CASE WHEN r6 THEN 'Negative momentum (' || printf('%.2f', momentum) || '%)' END,
+               CASE WHEN r7 THEN 'RSI overbought (' || printf('%.1f', rsi) || ')' END,
+               CASE WHEN r8 THEN 'Volume confirming downtrend' END], lambda x: x IS NOT NULL) AS fired
+    FROM p
+)
+SELECT symbol, window_start, 'WAIT' AS signal, 0.0::DOUBLE AS confidence,
+       'Collecting data (' || k || '/{n})' AS reason, NULL::VARCHAR[] AS reasons,
+       NULL::STRUCT(sma_short DOUBLE, sma_long DOUBLE, momentum DOUBLE, rsi DOUBLE,
+                    price_position DOUBLE) AS indicators,
+       NULL::DOUBLE AS current_price
+FROM f WHERE k < {n}
+UNION ALL
+SELECT symbol, window_start, signal,
+       CASE signal WHEN 'BUY' THEN printf('%.2f', least(0.5 + 0.15 * bull, 0.95))::DOUBLE
+                   WHEN 'SELL' THEN printf('%.2f', least(0.5 + 0.15 * bear, 0.95))::DOUBLE
+                   ELSE 0.5 END AS confidence,
+       NULL AS reason,
+       CASE WHEN len(fired) > 0 THEN fired ELSE ['No clear trend detected'] END AS reasons,
+       struct_pack(sma_short := printf('%.4f', sma_short)::DOUBLE,
+                   sma_long := printf('%.4f', sma_long)::DOUBLE,
+                   momentum := printf('%.2f', momentum)::DOUBLE,
+                   rsi := printf('%.1f', rsi)::DOUBLE,
+                   price_position := printf('%.2f', price_position)::DOUBLE) AS indicators,
+       close_price AS current_price
+FROM d
+"""
+
+
+TRADES_TO_SIGNALS = _signals(OHLCV_10S)
+SIGNALS_HOURLY = _signals(OHLCV_1H)
+EVENT_TRADE_SIGNALS = _signals(EVENT_TRADE_CANDLES)
+STOCK_PRESET_SIGNALS = _signals(_ohlcv(10_000_000, "seq", _STOCK_PRESET_TRADES))
