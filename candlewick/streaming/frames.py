@@ -1,13 +1,22 @@
 """Per-symbol trailing frames on a stream, kept as state across micro-batches.
 
 Row frames over ``window_start`` are not available on streams, so a
-stateful processor keyed by symbol keeps the last N candles (closes, highs,
-lows, volumes), the number of candles taken so far and the latest window
-taken.  Each new candle yields its frame; the indicator and rule
+stateful processor keeps, for every symbol, the last N candles (closes,
+highs, lows, volumes), the number of candles taken so far and the latest
+window taken.  Each new candle yields its frame; the indicator and rule
 expressions that batch jobs use then apply unchanged.  Candles at or before
 the latest window already taken (replays, or arrivals out of order) are
 skipped and do not enter the state.  State has no expiry: a symbol's count
 and frame survive restarts, so no symbol warms up twice.
+
+State is keyed by a hash bucket of the symbol, not by the symbol itself.
+Every key a micro-batch touches costs a few calls between the Python worker
+and the state store, and a candle stream carries about one candle per
+symbol per batch, so keying by symbol would make that cost grow with the
+number of symbols.  A bucket holds the frames of its symbols in one value
+(each frame is at most N candles), and a batch touches at most ``buckets``
+keys.  The bucket count is part of the state layout: a query must restart
+from its checkpoint with the same count.
 """
 
 from __future__ import annotations
@@ -18,13 +27,15 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from candlewick.config import LOOKBACK
 from candlewick.schemas import FRAME
 
-STATE = StructType([
+SYMBOL_STATE = StructType([
+    StructField("symbol", StringType()),
     StructField("taken", LongType()),
     StructField("last_start", TimestampType()),
     StructField("closes", ArrayType(DoubleType())),
@@ -32,6 +43,10 @@ STATE = StructType([
     StructField("lows", ArrayType(DoubleType())),
     StructField("volumes", ArrayType(DoubleType())),
 ])
+STATE = StructType([StructField("symbols", ArrayType(SYMBOL_STATE))])
+
+# Number of state keys symbols are hashed into; fixed for the life of a checkpoint.
+FRAME_BUCKETS = 256
 
 # Ties among a micro-batch's candles for one window: first logged wins.
 _TIE_ORDER = ["log_time", "topic_partition", "offset"]
@@ -43,57 +58,59 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class TrailingFrames(StatefulProcessor):
-    """Stateful processor turning each symbol's candles into trailing frames."""
+    """Stateful processor turning each symbol's candles into trailing frames,
+    keyed by symbol bucket."""
 
     def __init__(self, lookback: int = LOOKBACK):
         self.lookback = lookback
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("frame", STATE)
+        self.state = handle.getValueState("frames", STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         parts = list(rows)
         batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(batch) > 1:
-            order = ["window_start"] + [c for c in _TIE_ORDER if c in batch.columns]
-            batch = batch.sort_values(order, kind="stable")
+        order = ["symbol", "window_start"] + [c for c in _TIE_ORDER if c in batch.columns]
+        batch = batch.sort_values(order, kind="stable")
         saved = self.state.get()
-        if saved is not None:
-            taken, last, closes, highs, lows, volumes = saved
-            closes, highs, lows, volumes = list(closes), list(highs), list(lows), list(volumes)
-            last = pd.Timestamp(last)
-        else:
-            taken, last, closes, highs, lows, volumes = 0, None, [], [], [], []
+        frames = {}
+        if saved is not None and saved[0]:
+            for f in saved[0]:
+                frames[f[0]] = [f[1], pd.Timestamp(f[2]), list(f[3]), list(f[4]), list(f[5]), list(f[6])]
         n = self.lookback
         out = {name: [] for name in _FRAME_FIELDS}
-        starts = batch["window_start"].tolist()
-        values = zip(starts, batch["close_price"].tolist(), batch["high_price"].tolist(),
+        values = zip(batch["symbol"].tolist(), batch["window_start"].tolist(),
+                     batch["close_price"].tolist(), batch["high_price"].tolist(),
                      batch["low_price"].tolist(), batch["volume"].tolist())
-        symbol = batch["symbol"].iloc[0]
-        for start, close, high, low, volume in values:
+        for symbol, start, close, high, low, volume in values:
             start = pd.Timestamp(start)
-            if last is not None and start <= last:
+            frame = frames.get(symbol)
+            if frame is None:
+                frame = frames[symbol] = [0, None, [], [], [], []]
+            elif frame[1] is not None and start <= frame[1]:
                 continue
-            taken += 1
-            last = start
-            closes = (closes + [float(close)])[-n:]
-            highs = (highs + [float(high)])[-n:]
-            lows = (lows + [float(low)])[-n:]
-            volumes = (volumes + [float(volume)])[-n:]
-            for name, value in zip(_FRAME_FIELDS, (symbol, start, taken, closes, highs, lows, volumes)):
+            frame[0] += 1
+            frame[1] = start
+            frame[2] = (frame[2] + [float(close)])[-n:]
+            frame[3] = (frame[3] + [float(high)])[-n:]
+            frame[4] = (frame[4] + [float(low)])[-n:]
+            frame[5] = (frame[5] + [float(volume)])[-n:]
+            for name, value in zip(_FRAME_FIELDS, (symbol, start, frame[0], *frame[2:])):
                 out[name].append(value)
         if out["symbol"]:
-            self.state.update((taken, last.to_pydatetime(), closes, highs, lows, volumes))
+            self.state.update(([(sym, f[0], f[1].to_pydatetime(), f[2], f[3], f[4], f[5])
+                                for sym, f in frames.items()],))
             yield pd.DataFrame(out)
 
     def close(self) -> None:
         pass
 
 
-def stream_frames(candles: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+def stream_frames(candles: DataFrame, lookback: int = LOOKBACK, buckets: int = FRAME_BUCKETS) -> DataFrame:
     """Trailing frames of a candle stream, one row per candle taken."""
     keep = ["symbol", "window_start", "close_price", "high_price", "low_price", "volume"]
     keep += [c for c in _TIE_ORDER if c in candles.columns]
-    return (candles.select(*keep).groupBy("symbol").transformWithStateInPandas(
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("_bucket")
+    return (candles.select(bucket, *keep).groupBy("_bucket").transformWithStateInPandas(
         statefulProcessor=TrailingFrames(lookback), outputStructType=FRAME,
         outputMode="Append", timeMode="None"))
