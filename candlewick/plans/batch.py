@@ -236,6 +236,14 @@ def trades_to_signals(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
     return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now)
 
 
+def signals_day_ranges(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
+                       lookback: int = LOOKBACK, now=None, split: str = "1 day") -> DataFrame:
+    """Trade history to signals with each symbol's candle series framed in
+    ``split`` ranges, the plan the signal job takes when one symbol has more
+    candles than a task should frame.  Same rows as :func:`trades_to_signals`."""
+    return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now, split=split)
+
+
 def signals_hourly(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Signals over hourly candles of the trade history."""
     return trades_to_signals(spark, root, HOURLY, lookback, now)
