@@ -30,15 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
     Uses ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder)
-    when the cluster names one.  Only when neither is set, as in local tests,
-    a fresh folder under the system temporary directory is created and
-    registered.
+    when the cluster names one.  Only when neither is set and Spark runs in
+    local mode, as in tests, a fresh folder under the system temporary
+    directory is created and registered; on a cluster a missing setting is
+    an error, because executors cannot share a machine-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="candlewick-ckpt-")
