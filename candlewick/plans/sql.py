@@ -95,11 +95,12 @@ WHERE t.symbol IN (SELECT symbol FROM universe WHERE in_preset AND asset_class =
 _STOCK_PRESET_TRADES = f"({SELECT_STOCK_PRESET})"
 
 
-def _signals(candles_sql: str, lookback: int = 10, short: int = 3) -> str:
-    """Signals over the candles of ``candles_sql``: usable candles numbered per
-    symbol, frames of ``lookback`` candles as lists, sums folded oldest first
-    with ``list_reduce``, rules, decision and the rounded indicator record.
-    ``timestamp`` (the evaluation wall clock) is not stated."""
+def _scored(candles_sql: str, lookback: int = 10, short: int = 3) -> str:
+    """CTEs over the candles of ``candles_sql``: ``f`` numbers usable candles
+    per symbol (``k``) with their frames of ``lookback`` candles as lists;
+    ``r`` holds the indicators of full frames, every sum folded oldest first
+    with ``list_reduce``; ``p`` adds the eight rule flags and each side's
+    points; ``d`` the decision and the fired reasons."""
     n, s = lookback, short
     usable = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in
                           ("open_price", "high_price", "low_price", "close_price", "volume"))
@@ -173,20 +174,29 @@ WITH candles AS ({candles_sql}
                CASE WHEN r7 THEN 'RSI overbought (' || printf('%.1f', rsi) || ')' END,
                CASE WHEN r8 THEN 'Volume confirming downtrend' END], lambda x: x IS NOT NULL) AS fired
     FROM p
-)
+)"""
+
+
+_CONFIDENCE = """CASE signal WHEN 'BUY' THEN printf('%.2f', least(0.5 + 0.15 * bull, 0.95))::DOUBLE
+                   WHEN 'SELL' THEN printf('%.2f', least(0.5 + 0.15 * bear, 0.95))::DOUBLE
+                   ELSE 0.5 END"""
+_REASONS = "CASE WHEN len(fired) > 0 THEN fired ELSE ['No clear trend detected'] END"
+
+
+def _signals(candles_sql: str, lookback: int = 10, short: int = 3) -> str:
+    """Signals over the candles of ``candles_sql``: warm-up rows, then the
+    decision, reasons and rounded indicator record of every full frame.
+    ``timestamp`` (the evaluation wall clock) is not stated."""
+    return _scored(candles_sql, lookback, short) + f"""
 SELECT symbol, window_start, 'WAIT' AS signal, 0.0::DOUBLE AS confidence,
-       'Collecting data (' || k || '/{n})' AS reason, NULL::VARCHAR[] AS reasons,
+       'Collecting data (' || k || '/{lookback})' AS reason, NULL::VARCHAR[] AS reasons,
        NULL::STRUCT(sma_short DOUBLE, sma_long DOUBLE, momentum DOUBLE, rsi DOUBLE,
                     price_position DOUBLE) AS indicators,
        NULL::DOUBLE AS current_price
-FROM f WHERE k < {n}
+FROM f WHERE k < {lookback}
 UNION ALL
-SELECT symbol, window_start, signal,
-       CASE signal WHEN 'BUY' THEN printf('%.2f', least(0.5 + 0.15 * bull, 0.95))::DOUBLE
-                   WHEN 'SELL' THEN printf('%.2f', least(0.5 + 0.15 * bear, 0.95))::DOUBLE
-                   ELSE 0.5 END AS confidence,
-       NULL AS reason,
-       CASE WHEN len(fired) > 0 THEN fired ELSE ['No clear trend detected'] END AS reasons,
+SELECT symbol, window_start, signal, {_CONFIDENCE} AS confidence,
+       NULL AS reason, {_REASONS} AS reasons,
        struct_pack(sma_short := printf('%.4f', sma_short)::DOUBLE,
                    sma_long := printf('%.4f', sma_long)::DOUBLE,
                    momentum := printf('%.2f', momentum)::DOUBLE,
@@ -197,7 +207,120 @@ FROM d
 """
 
 
+def _per_candle(candles_sql: str, columns: str) -> str:
+    """Indicator ``columns`` for every candle, null before a full frame."""
+    return _scored(candles_sql) + f"""
+SELECT f.symbol, f.window_start, {columns}
+FROM f LEFT JOIN r ON f.symbol = r.symbol AND f.window_start = r.window_start
+"""
+
+
 TRADES_TO_SIGNALS = _signals(OHLCV_10S)
 SIGNALS_HOURLY = _signals(OHLCV_1H)
 EVENT_TRADE_SIGNALS = _signals(EVENT_TRADE_CANDLES)
 STOCK_PRESET_SIGNALS = _signals(_ohlcv(10_000_000, "seq", _STOCK_PRESET_TRADES))
+
+
+def _wire_time(field: str) -> str:
+    return f"""CASE WHEN json_type(value, '$.{field}') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(value, '$.{field}'),
+                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?')
+            THEN try_cast(replace(json_extract_string(value, '$.{field}'), 'T', ' ') AS TIMESTAMP) END"""
+
+
+def _finite(field: str) -> str:
+    return f"""CASE WHEN json_type(value, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND NOT isnan(json_extract(value, '$.{field}')::DOUBLE)
+            THEN json_extract(value, '$.{field}')::DOUBLE END"""
+
+
+# Valid candle messages (one JSON object; string symbol; wire times; finite
+# JSON numbers), one per symbol and window, the first logged winning.
+DECODE_CANDLE_FEED = f"""
+WITH m AS (
+    SELECT log_time, topic_partition, "offset", value FROM candle_feed
+    WHERE coalesce(try(json_valid(value)), false) AND json_type(value) = 'OBJECT'
+), f AS (
+    SELECT log_time, topic_partition, "offset",
+           CASE WHEN json_type(value, '$.symbol') = 'VARCHAR'
+                THEN json_extract_string(value, '$.symbol') END AS symbol,
+           {_wire_time("window_start")} AS window_start,
+           {_wire_time("window_end")} AS window_end,
+           {_finite("open_price")} AS open_price,
+           {_finite("high_price")} AS high_price,
+           {_finite("low_price")} AS low_price,
+           {_finite("close_price")} AS close_price,
+           {_finite("volume")} AS volume,
+           CASE WHEN json_type(value, '$.trade_count') IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(json_extract(value, '$.trade_count') AS BIGINT) END AS trade_count
+    FROM m
+), v AS (
+    SELECT * FROM f
+    WHERE symbol IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
+      AND open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL
+      AND close_price IS NOT NULL AND volume IS NOT NULL
+)
+SELECT symbol, window_start,
+       arg_min(window_end, (log_time, topic_partition, "offset")) AS window_end,
+       arg_min(open_price, (log_time, topic_partition, "offset")) AS open_price,
+       arg_min(high_price, (log_time, topic_partition, "offset")) AS high_price,
+       arg_min(low_price, (log_time, topic_partition, "offset")) AS low_price,
+       arg_min(close_price, (log_time, topic_partition, "offset")) AS close_price,
+       arg_min(volume, (log_time, topic_partition, "offset")) AS volume,
+       arg_min(trade_count, (log_time, topic_partition, "offset")) AS trade_count
+FROM v
+GROUP BY symbol, window_start
+"""
+
+# Candle-topic queries: frames, indicators, votes and signals over the
+# decoded candle topic.
+TRAILING_CANDLES = _scored(DECODE_CANDLE_FEED) + """
+SELECT symbol, window_start, closes, highs, lows, volumes FROM f
+"""
+SIGNAL_WARMUP = _scored(DECODE_CANDLE_FEED) + """
+SELECT symbol, window_start, 'WAIT' AS signal, 0.0::DOUBLE AS confidence,
+       'Collecting data (' || k || '/10)' AS reason
+FROM f WHERE k < 10
+"""
+SMA = _per_candle(DECODE_CANDLE_FEED, "r.sma_short, r.sma_long")
+MOMENTUM = _per_candle(DECODE_CANDLE_FEED, "r.momentum")
+VOLUME_SURGE = _per_candle(DECODE_CANDLE_FEED, "r.vol_recent, r.vol_avg, r.volume_increase")
+RSI = _per_candle(DECODE_CANDLE_FEED, "r.avg_gain, r.avg_loss, r.rsi")
+PRICE_POSITION = _per_candle(DECODE_CANDLE_FEED, "r.price_position")
+CANDLE_INDICATORS = _per_candle(
+    DECODE_CANDLE_FEED, "r.sma_short, r.sma_long, r.momentum, r.volume_increase, r.rsi, r.price_position")
+SIGNAL_VOTES = _scored(DECODE_CANDLE_FEED) + """
+SELECT symbol, window_start,
+       list_filter([CASE WHEN r1 THEN 1 END, CASE WHEN r2 THEN 2 END, CASE WHEN r3 THEN 3 END,
+                    CASE WHEN r4 THEN 4 END, CASE WHEN r5 THEN 5 END, CASE WHEN r6 THEN 6 END,
+                    CASE WHEN r7 THEN 7 END, CASE WHEN r8 THEN 8 END],
+                   lambda x: x IS NOT NULL) AS rules,
+       bull AS bullish_points, bear AS bearish_points
+FROM p
+"""
+SIGNAL_DECISION = _scored(DECODE_CANDLE_FEED) + f"""
+SELECT symbol, window_start, signal, {_CONFIDENCE} AS confidence FROM d
+"""
+SIGNAL_REASONS = _scored(DECODE_CANDLE_FEED) + f"""
+SELECT symbol, window_start, {_REASONS} AS reasons FROM d
+"""
+SIGNAL_GENERATION = _signals(DECODE_CANDLE_FEED)
+LATEST_SIGNALS = f"""
+SELECT * FROM ({SIGNAL_GENERATION})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) = 1
+"""
+
+# Decoded topic candles with the trade-history candles upserted by key.
+CANDLE_BACKFILL_MERGE = f"""
+WITH target AS ({DECODE_CANDLE_FEED}
+), source AS ({OHLCV_10S}
+)
+SELECT symbol, window_start, window_end, open_price, high_price, low_price, close_price,
+       volume, trade_count
+FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.symbol = t.symbol AND s.window_start = t.window_start)
+UNION ALL
+SELECT symbol, window_start, window_end, open_price, high_price, low_price, close_price,
+       volume, trade_count
+FROM source
+"""
