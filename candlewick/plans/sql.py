@@ -25,7 +25,7 @@ FROM trade_ticks
 def _ohlcv(width_us: int, order: str, trades: str = "trade_ticks") -> str:
     return f"""
 WITH t AS (
-    SELECT seq, symbol, price, size, {_EVENT_TIME} AS event_time FROM {trades}
+    SELECT *, {_EVENT_TIME} AS event_time FROM {trades}
 ), b AS (
     SELECT *, make_timestamp(epoch_us(event_time) // {width_us} * {width_us}) AS window_start
     FROM t WHERE event_time IS NOT NULL
@@ -221,6 +221,11 @@ EVENT_TRADE_SIGNALS = _signals(EVENT_TRADE_CANDLES)
 STOCK_PRESET_SIGNALS = _signals(_ohlcv(10_000_000, "seq", _STOCK_PRESET_TRADES))
 
 
+# The message text when it is exactly one JSON object, else null, so field
+# extraction never meets malformed text whatever order DuckDB evaluates in.
+_GUARDED = "CASE WHEN coalesce(try(json_type(value)), '') = 'OBJECT' THEN value END"
+
+
 def _wire_time(field: str) -> str:
     return f"""CASE WHEN json_type(value, '$.{field}') = 'VARCHAR'
                  AND regexp_full_match(json_extract_string(value, '$.{field}'),
@@ -238,8 +243,7 @@ def _finite(field: str) -> str:
 # JSON numbers), one per symbol and window, the first logged winning.
 DECODE_CANDLE_FEED = f"""
 WITH m AS (
-    SELECT log_time, topic_partition, "offset", value FROM candle_feed
-    WHERE coalesce(try(json_valid(value)), false) AND json_type(value) = 'OBJECT'
+    SELECT log_time, topic_partition, "offset", {_GUARDED} AS value FROM candle_feed
 ), f AS (
     SELECT log_time, topic_partition, "offset",
            CASE WHEN json_type(value, '$.symbol') = 'VARCHAR'
@@ -324,3 +328,93 @@ SELECT symbol, window_start, window_end, open_price, high_price, low_price, clos
        volume, trade_count
 FROM source
 """
+
+
+def _text(field: str) -> str:
+    return (f"CASE WHEN json_type(value, '$.{field}') = 'VARCHAR' "
+            f"THEN json_extract_string(value, '$.{field}') END")
+
+
+def _number_or_text(field: str) -> str:
+    text = f"regexp_replace(json_extract_string(value, '$.{field}'), '^\\s+|\\s+$', '', 'g')"
+    return f"""CASE WHEN json_type(value, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 THEN json_extract(value, '$.{field}')::DOUBLE
+                 WHEN json_type(value, '$.{field}') = 'VARCHAR'
+                      AND regexp_full_match({text}, '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 THEN {text}::DOUBLE END"""
+
+
+# Well-formed trade messages, one row per partition and offset.
+DECODE_TRADE_FEED = f"""
+WITH m AS (
+    SELECT topic_partition, "offset", any_value(value) AS value FROM trade_feed
+    GROUP BY topic_partition, "offset"
+), o AS (
+    SELECT topic_partition, "offset", {_GUARDED} AS value FROM m
+), d AS (
+    SELECT topic_partition, "offset", {_text("symbol")} AS symbol,
+           {_number_or_text("price")} AS price, {_number_or_text("size")} AS size,
+           {_text("exchange")} AS exchange, {_text("timestamp")} AS "timestamp",
+           {_text("ingestion_time")} AS ingestion_time
+    FROM o WHERE value IS NOT NULL
+)
+SELECT *, {_EVENT_TIME} AS event_time FROM d
+"""
+
+# The candle job over the trade topic: arrival order is (partition, offset).
+CANDLE_AGGREGATION = _ohlcv(
+    10_000_000, '(topic_partition, "offset")',
+    f"""(SELECT topic_partition, "offset", symbol, price, size, "timestamp"
+         FROM ({DECODE_TRADE_FEED}) WHERE symbol IS NOT NULL)""")
+FEED_TO_SIGNALS = _signals(CANDLE_AGGREGATION)
+
+_NOT_ONE_OBJECT = "coalesce(try(json_type(value)), '') <> 'OBJECT'"
+
+# Trade messages that yield no trade: malformed, else no symbol, else no event time.
+TRADE_FEED_REJECTS = f"""
+WITH m AS (
+    SELECT topic_partition, "offset", any_value(key) AS key, any_value(value) AS value
+    FROM trade_feed GROUP BY topic_partition, "offset"
+), g AS (
+    SELECT topic_partition, "offset", key, value AS raw, {_GUARDED} AS value FROM m
+), d AS (
+    SELECT topic_partition, "offset", key, raw AS value,
+           {_text("symbol")} AS symbol, {_text("timestamp")} AS "timestamp"
+    FROM g WHERE value IS NOT NULL
+), t AS (
+    SELECT *, {_EVENT_TIME} AS event_time FROM d
+)
+SELECT topic_partition, "offset", key, value, 'malformed' AS reason FROM m WHERE {_NOT_ONE_OBJECT}
+UNION ALL
+SELECT topic_partition, "offset", key, value,
+       CASE WHEN symbol IS NULL THEN 'no_symbol' ELSE 'no_time' END AS reason
+FROM t WHERE symbol IS NULL OR event_time IS NULL
+"""
+
+# Candle messages the signal job cannot use: malformed, else incomplete.
+CANDLE_FEED_REJECTS = f"""
+WITH m AS (
+    SELECT topic_partition, "offset", any_value(value) AS value
+    FROM candle_feed GROUP BY topic_partition, "offset"
+), g AS (
+    SELECT topic_partition, "offset", value AS raw, {_GUARDED} AS value FROM m
+), f AS (
+    SELECT topic_partition, "offset", raw AS value,
+           CASE WHEN json_type(value, '$.symbol') = 'VARCHAR'
+                THEN json_extract_string(value, '$.symbol') END AS symbol,
+           {_wire_time("window_start")} AS window_start,
+           {_wire_time("window_end")} AS window_end,
+           {_finite("open_price")} AS open_price,
+           {_finite("high_price")} AS high_price,
+           {_finite("low_price")} AS low_price,
+           {_finite("close_price")} AS close_price,
+           {_finite("volume")} AS volume
+    FROM g WHERE value IS NOT NULL
+)
+SELECT topic_partition, "offset", value, 'malformed' AS reason FROM m WHERE {_NOT_ONE_OBJECT}
+UNION ALL
+SELECT topic_partition, "offset", value, 'incomplete' AS reason
+FROM f
+WHERE symbol IS NULL OR window_start IS NULL OR window_end IS NULL OR open_price IS NULL
+   OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL OR volume IS NULL
+"""
