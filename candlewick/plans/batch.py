@@ -272,13 +272,14 @@ def preset_signals(spark: SparkSession, root: str, mode: str = S.STOCK, lookback
 def latest_signals(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Each symbol's signal for its most recent valid candle.
 
-    An aggregate keeps, per symbol, the row with the greatest window, so a
-    symbol's rows are pre-reduced on every task before the shuffle.
+    Signals come out of the frame step partitioned by symbol and ordered by
+    window, so the latest row is the one with no next row in that order:
+    the same window specification, with no further shuffle or sort.
     """
     sig = signal_generation(spark, root, lookback, now)
-    row = F.struct(*[F.col(c) for c in SIGNAL_COLUMNS if c != "symbol"])
-    return (sig.groupBy("symbol").agg(F.max_by(row, F.col("window_start")).alias("_s"))
-            .select("symbol", *[F.col(f"_s.{c}").alias(c) for c in SIGNAL_COLUMNS if c != "symbol"]))
+    w = Window.partitionBy("symbol").orderBy("window_start")
+    return (sig.withColumn("_next", F.lead("window_start").over(w))
+            .filter(F.col("_next").isNull()).drop("_next"))
 
 
 def signal_report(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:
