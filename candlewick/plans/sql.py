@@ -1,9 +1,13 @@
 """Reference SQL (DuckDB dialect) for the queries plain SQL can state.
 
-Each constant computes the same rows as the query function of the same name
-in :mod:`candlewick.plans.batch`, over tables registered as views under
-their names.  Tests run both and compare; the SQL is an independent
-statement of the result, not a second implementation to run in production.
+Each public constant computes the rows of one query function in
+:mod:`candlewick.plans.batch`, over tables registered as views under their
+names: usually the function of the same name; ``SELECT_STOCK_PRESET`` and
+``STOCK_PRESET_SIGNALS`` state ``select_symbols`` and ``preset_signals``
+with the default stock preset.  Signal statements leave out ``timestamp``,
+the evaluation wall clock.  Tests run both and compare; the SQL is an
+independent statement of the result, not a second implementation to run in
+production.
 """
 
 # Event time of trade_ticks.timestamp: leading date, time and up to three
