@@ -36,3 +36,14 @@ def test_trades_to_signals_job_splits_large_symbols(spark, sf001):
                             max_candles_per_task=500)
     for out in ("s1", "s2"):
         assert _rows(spark.read.parquet(os.path.join(base, out)).select(*cols)) == want
+
+
+def test_signal_replay_job_splits_large_symbols(spark, sf001):
+    base = tempfile.mkdtemp(prefix="replay-")
+    cols = ["symbol", "window_start", "signal", "confidence", "reason", "reasons", "indicators",
+            "current_price"]
+    want = _rows(B.signal_generation(spark, sf001).select(*cols))
+    J.run_signal_replay(spark, sf001, os.path.join(base, "s1"))
+    J.run_signal_replay(spark, sf001, os.path.join(base, "s2"), max_candles_per_task=5)
+    for out in ("s1", "s2"):
+        assert _rows(spark.read.parquet(os.path.join(base, out)).select(*cols)) == want
