@@ -1,9 +1,11 @@
-"""Properties of the signal chain over generated candle series.
+"""Properties of candles and signals over generated input.
 
-Series are generated for a few symbols with gaps in time, flat runs, zero
-closes and repeated values, which are where summation order, the no-loss
-RSI rule and the null momentum matter.  The chain must equal the plain
-Python model, and must not depend on how its input is partitioned.
+Candle series are generated for a few symbols with gaps in time, flat runs,
+zero closes and repeated values, which are where summation order, the
+no-loss RSI rule and the null momentum matter.  Trades are generated with
+null and NaN prices, null sizes, shared timestamps and arrival orders that
+disagree with event time.  Results must equal plain Python models and must
+not depend on how the input is partitioned.
 """
 
 import datetime as dt
@@ -11,6 +13,8 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from candlewick.operators import candles as C
+from candlewick.operators import trades as T
 from candlewick.plans import batch as B
 from candlewick.schemas import SIGNAL_COLUMNS
 from tests import models as M
@@ -67,3 +71,64 @@ def test_signals_do_not_depend_on_partitioning(spark, universe, parts):
     one = B.signals_from_candles(_frame(spark, rows).coalesce(1)).select(*cols)
     many = B.signals_from_candles(_frame(spark, rows).repartition(parts)).select(*cols)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+trade_prices = st.one_of(st.none(), st.just(float("nan")), st.integers(1, 400).map(lambda i: i / 4))
+trade_sizes = st.one_of(st.none(), st.integers(1, 50).map(float))
+trade_rows = st.lists(st.tuples(st.sampled_from(["AAA", "BBB/USD"]), st.integers(0, 45_000),
+                                trade_prices, trade_sizes), min_size=1, max_size=40)
+TRADE_SCHEMA = "seq long, symbol string, price double, size double, timestamp string"
+
+
+def _trade_frame(spark, trades):
+    rows = []
+    for seq, (symbol, ms, price, size) in enumerate(trades):
+        text = (BASE + dt.timedelta(milliseconds=ms)).strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00"
+        rows.append((seq, symbol, price, size, text))
+    return spark.createDataFrame(rows, TRADE_SCHEMA)
+
+
+def _nan_max(xs):
+    return float("nan") if any(x != x for x in xs) else max(xs)
+
+
+def _nan_min(xs):
+    numbers = [x for x in xs if x == x]
+    return min(numbers) if numbers else float("nan")
+
+
+def _candle_model(trades):
+    """OHLCV by plain iteration: arrival order is the list order; NaN ranks
+    above every number; null prices and sizes are skipped but counted."""
+    groups = {}
+    for seq, (symbol, ms, price, size) in enumerate(trades):
+        start = M.floor_window(BASE + dt.timedelta(milliseconds=ms), 10)
+        groups.setdefault((symbol, start), []).append((seq, price, size))
+    out = {}
+    for key, group in groups.items():
+        priced = [p for _, p, _ in sorted(group) if p is not None]
+        sizes = [s for _, _, s in group if s is not None]
+        out[key] = (priced[0] if priced else None, _nan_max(priced) if priced else None,
+                    _nan_min(priced) if priced else None, priced[-1] if priced else None,
+                    sum(sizes) if sizes else None, len(group))
+    return out
+
+
+def _same(a, b):
+    return all((x is None and y is None) or (x is not None and y is not None and
+                                             (x == y or (x != x and y != y)))
+               for x, y in zip(a, b))
+
+
+@SETTINGS
+@given(trades=trade_rows, parts=st.integers(1, 5))
+def test_candles_equal_model_under_any_partitioning(spark, trades, parts):
+    df = T.with_event_time(_trade_frame(spark, trades).repartition(parts))
+    got = {(r.symbol, r.window_start.replace(tzinfo=UTC)):
+           (r.open_price, r.high_price, r.low_price, r.close_price, r.volume, r.trade_count)
+           for r in C.ohlcv(df, "10 seconds").collect()}
+    want = _candle_model(trades)
+    assert set(got) == set(want)
+    for key, w in want.items():
+        assert _same(got[key], w), (key, got[key], w)
+    assert sum(v[5] for v in got.values()) == len(trades)
