@@ -4,11 +4,14 @@ Candle series are generated for a few symbols with gaps in time, flat runs,
 zero closes and repeated values, which are where summation order, the
 no-loss RSI rule and the null momentum matter.  Trades are generated with
 null and NaN prices, null sizes, shared timestamps and arrival orders that
-disagree with event time.  Results must equal plain Python models and must
-not depend on how the input is partitioned.
+disagree with event time.  Candle messages are generated with quoted, null,
+NaN, missing and wrongly typed fields, replays logged in any order, and
+text around or after the object.  Results must equal plain Python models
+and must not depend on how the input is partitioned.
 """
 
 import datetime as dt
+import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -132,3 +135,65 @@ def test_candles_equal_model_under_any_partitioning(spark, trades, parts):
     for key, w in want.items():
         assert _same(got[key], w), (key, got[key], w)
     assert sum(v[5] for v in got.values()) == len(trades)
+
+
+# Candle message parts, made up for the test: valid values next to quoted,
+# null, NaN, missing and wrongly typed ones, and texts around the object.
+MISSING = object()
+field_values = {
+    "symbol": st.sampled_from(["AAA", "AAA", "b/USD", 5, None, MISSING]),
+    "window_start": st.sampled_from(["2024-03-01T10:00:00", "2024-03-01T10:00:10",
+                                     "2024-03-01T10:00:00.5", "2024-03-01 10:00:00",
+                                     "2024-02-30T10:00:00", None, MISSING]),
+    "window_end": st.sampled_from(["2024-03-01T10:00:10", "2024-03-01T10:00:20.250", 17, MISSING]),
+    "price": st.sampled_from([1.5, 2, 0, "1.5", None, float("nan"), True, MISSING]),
+    "trade_count": st.sampled_from([3, 3.0, "3", None, 2**70, MISSING]),
+}
+wrappers = st.sampled_from(["{}", " \n{} \t", "{} junk", "[{}]", "{}{}", "{}]", "trunc", "none"])
+
+
+@st.composite
+def candle_messages(draw):
+    fields = {name: draw(strategy) for name, strategy in field_values.items()}
+    body = {"symbol": fields["symbol"], "window_start": fields["window_start"],
+            "window_end": fields["window_end"]}
+    for name in ("open_price", "high_price", "low_price", "close_price", "volume"):
+        body[name] = fields["price"] if draw(st.booleans()) else 2.5
+    body["trade_count"] = fields["trade_count"]
+    if draw(st.booleans()):
+        body["extra"] = [1, {"x": None}]
+    text = json.dumps({k: v for k, v in body.items() if v is not MISSING})
+    wrapper = draw(wrappers)
+    if wrapper == "none":
+        return None
+    if wrapper == "trunc":
+        return text[: len(text) // 2]
+    return wrapper.replace("{}", text)
+
+
+@SETTINGS
+@given(values=st.lists(candle_messages(), min_size=1, max_size=12),
+       logged=st.lists(st.integers(0, 3), min_size=12, max_size=12))
+def test_candle_decoding_equals_model(spark, values, logged):
+    rows = [(0, i, BASE + dt.timedelta(seconds=logged[i]), v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic_partition int, offset long, log_time timestamp, "
+                                           "value string")
+    best, rejects = {}, {}
+    for partition, offset, log_time, value in rows:
+        status, candle = M.decode_candle(value)
+        if status != "ok":
+            rejects[(partition, offset)] = status
+            continue
+        key = (candle["symbol"], candle["window_start"])
+        order = (log_time, partition, offset)
+        if key not in best or order < best[key][0]:
+            best[key] = (order, candle)
+    got_rejects = {(r.topic_partition, r.offset): r.reason for r in C.candle_rejects(messages).collect()}
+    assert got_rejects == rejects
+    got = {(r.symbol, r.window_start.replace(tzinfo=UTC)): r for r in C.decode_candles(messages).collect()}
+    assert set(got) == set(best)
+    for key, (_, candle) in best.items():
+        g = got[key]
+        assert g.window_end.replace(tzinfo=UTC) == candle["window_end"]
+        for name in ("open_price", "high_price", "low_price", "close_price", "volume", "trade_count"):
+            assert getattr(g, name) == candle[name], (key, name)
