@@ -4,9 +4,9 @@ Candle series are generated for a few symbols with gaps in time, flat runs,
 zero closes and repeated values, which are where summation order, the
 no-loss RSI rule and the null momentum matter.  Trades are generated with
 null and NaN prices, null sizes, shared timestamps and arrival orders that
-disagree with event time.  Candle messages are generated with quoted, null,
-NaN, missing and wrongly typed fields, replays logged in any order, and
-text around or after the object.  Results must equal plain Python models
+disagree with event time.  Candle and trade messages are generated with
+quoted, null, NaN, missing and wrongly typed fields, replays and copies,
+and text around or after the object.  Results must equal plain Python models
 and must not depend on how the input is partitioned.
 """
 
@@ -197,3 +197,50 @@ def test_candle_decoding_equals_model(spark, values, logged):
         assert g.window_end.replace(tzinfo=UTC) == candle["window_end"]
         for name in ("open_price", "high_price", "low_price", "close_price", "volume", "trade_count"):
             assert getattr(g, name) == candle[name], (key, name)
+
+
+# Trade message parts, made up for the test.
+trade_field_values = {
+    "symbol": st.sampled_from(["AAA", "b/USD", 7, None, MISSING]),
+    "price": st.sampled_from([1.25, 3, " 2.5 ", "2.5x", "", None, float("nan"), False, MISSING]),
+    "size": st.sampled_from([100, 0.5, "1e2", [1], None, MISSING]),
+    "exchange": st.sampled_from(["Q", "", 1, MISSING]),
+    "timestamp": st.sampled_from(["2024-03-01T10:00:01.123456+00:00", "2024-03-01T10:00:01",
+                                  "2024-03-01 10:00:09.9999", "01/03/2024", None, MISSING]),
+    "ingestion_time": st.sampled_from(["2024-03-01T10:00:02", None, MISSING]),
+}
+
+
+@st.composite
+def trade_messages(draw):
+    body = {name: draw(strategy) for name, strategy in trade_field_values.items()}
+    text = json.dumps({k: v for k, v in body.items() if v is not MISSING})
+    wrapper = draw(wrappers)
+    if wrapper == "none":
+        return None
+    if wrapper == "trunc":
+        return text[: len(text) // 2]
+    return wrapper.replace("{}", text)
+
+
+@SETTINGS
+@given(values=st.lists(trade_messages(), min_size=1, max_size=12))
+def test_trade_decoding_equals_model(spark, values):
+    rows = [(i % 2, i, v) for i, v in enumerate(values)]
+    # Each message arrives twice: copies share partition and offset.
+    messages = spark.createDataFrame(rows + rows, "topic_partition int, offset long, value string")
+    want = {}
+    for partition, offset, value in rows:
+        trade = M.decode_trade(value)
+        if trade is not None:
+            want[(partition, offset)] = trade
+    got = {(r.topic_partition, r.offset): r for r in T.decode_trades(messages).collect()}
+    assert set(got) == set(want)
+    for key, trade in want.items():
+        g = got[key]
+        for name in ("symbol", "exchange", "timestamp", "ingestion_time"):
+            assert getattr(g, name) == trade[name], (key, name)
+        for name in ("price", "size"):
+            a, b = getattr(g, name), trade[name]
+            assert (a is None and b is None) or a == b or (a != a and b != b), (key, name)
+        assert (g.event_time.replace(tzinfo=UTC) if g.event_time else None) == trade["event_time"]
