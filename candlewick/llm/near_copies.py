@@ -8,8 +8,8 @@ bucket.  Links are confirmed on the complete shingle sets.
 A large bucket is never expanded into all its pairs.  Equal sets are one vertex.
 Each bucket first compares its members with one leader.  Jaccard distance obeys
 the triangle inequality, so the two distances to the leader rule out most other
-pairs; only pairs that are still in different components and cannot be ruled out
-are compared in a second step.
+pairs.  What is then still in different components is compared block by block,
+as matrix products that return links only.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 64
 BAND_VALUES = 5  # 25 bands: a pair of similarity 0.85 shares one with probability 1 - 4e-7
 SIMILARITY_PERCENT = 85
+BLOCK_ROWS = 128  # documents of one leader in a block
 
 _random = np.random.default_rng(5)
 _FLIP = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
@@ -118,20 +119,18 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
                  .agg(F.min(F.struct("id", "bands")).alias("least"))
                  .select("set_a", "set_b", "n_shingles", F.col("least.id").alias("vertex"),
                          F.col("least.bands").alias("bands")), "sets")
-    members = sets.select(F.explode("bands").alias("bucket"), "vertex", "n_shingles")
+    members = sets.select(F.explode("bands").alias("bucket"), "vertex")
     leaders = (members.groupBy("bucket").agg(F.min("vertex").alias("leader"), F.max("vertex").alias("other"))
                .where("leader <> other").select("bucket", "leader"))
-    members = stage(members.join(leaders, "bucket"), "buckets")
-
-    stars = stage(members.where("vertex <> leader")
+    stars = stage(members.join(leaders, "bucket").where("vertex <> leader")
                   .select(F.col("leader").alias("a"), F.col("vertex").alias("b")).distinct(), "stars")
     wanted = stars.select(F.col("a").alias("id")).unionByName(stars.select(F.col("b").alias("id"))).distinct()
     texts = stage(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), "texts")
     compared = stage(_compare(stars, texts), "compared")
     links = compared.where("linked").select("a", "b")
 
-    rest = _undecided(members, compared, components(links))
-    more = _compare(rest, texts).where("linked").select("a", "b")
+    groups = components(links)
+    more = stage(_cross_links(compared, groups, texts), "cross-links")
     groups = components(links.unionByName(more))
 
     named = (sets.select("set_a", "set_b", "n_shingles", "vertex")
@@ -143,31 +142,66 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _undecided(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a bucket that may be links although neither is the leader.
+def _cross_links(compared: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of a bucket that the comparison with its leader left open.
 
-    Left out are pairs already in one component, pairs whose distances to the
-    leader differ by more than the distance of a link, and pairs whose sizes
-    alone keep them apart.
+    Members that share a leader are dealt into blocks, and each pair of blocks is
+    compared in one task as a matrix product, so that no table of pairs arises.
+    """
+    placed = stage(compared.select(F.col("a").alias("leader"), F.col("b").alias("vertex"), "similarity")
+                   .join(groups.withColumnRenamed("id", "vertex"), "vertex", "left")
+                   .withColumn("component", F.coalesce("component", "vertex")), "placed")
+    mixed = (placed.groupBy("leader").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                          F.max("component").alias("high"))
+             .where("low <> high").select("leader", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
+    cells = (placed.join(mixed, "leader").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("leader", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                     "vertex", "component", "similarity"))
+    return (cells.join(texts.withColumnRenamed("id", "vertex"), "vertex").groupBy("leader", "i", "j")
+            .applyInArrow(_links_in_cell, "a long, b long").distinct())
+
+
+def _links_in_cell(cell: pa.Table) -> pa.Table:
+    """Links between different components among a few hundred documents with the same leader.
+
+    Pairs whose distances to the leader differ by more than the distance of a
+    link are passed over: by the triangle inequality they are none.
     """
-    placed = (members.join(groups.withColumnRenamed("id", "vertex"), "vertex", "left")
-              .withColumn("component", F.coalesce("component", "vertex"))
-              .join(compared.select(F.col("a").alias("leader"), F.col("b").alias("vertex"), "similarity"),
-                    ["leader", "vertex"], "left")
-              .select("bucket", "vertex", "n_shingles", "component",
-                      (F.col("vertex") == F.col("leader")).alias("leads"), "similarity"))
-    home = placed.where("leads").select("bucket", F.col("component").alias("home"))
-    placed = stage(placed.where("not leads").join(home, "bucket"), "placed")
-    outside = placed.where("component <> home").select(
-        "bucket", F.col("vertex").alias("v"), F.col("n_shingles").alias("n"), F.col("component").alias("c"),
-        F.col("similarity").alias("s"))
-    least = SIMILARITY_PERCENT / 100
-    return (outside.join(placed, "bucket").where(
-        (F.col("component") != F.col("c"))
-        & ((F.col("component") == F.col("home")) | (F.col("vertex") > F.col("v")))
-        & (F.abs(F.col("similarity") - F.col("s")) <= 1 - least + 1e-9)
-        & (F.least("n", "n_shingles") >= least * F.greatest("n", "n_shingles") - 1e-6))
-        .select(F.least("v", "vertex").alias("a"), F.greatest("v", "vertex").alias("b")).distinct())
+    component = cell.column("component").to_numpy()
+    similarity = cell.column("similarity").to_numpy()
+    open_pairs = ((component[:, None] != component)
+                  & (np.abs(similarity[:, None] - similarity) <= 1 - SIMILARITY_PERCENT / 100 + 1e-9))
+    rows = np.flatnonzero(open_pairs.any(1))
+    vertices = cell.column("vertex").to_numpy()[rows]
+    found = np.zeros((0, 2), np.int64)
+    if len(rows):
+        hashes, offsets = shingle_sets(cell.column("text").combine_chunks().take(pa.array(rows)))
+        sizes = np.diff(offsets)
+        common = common_counts(hashes, offsets)
+        linked = common * 100 >= (sizes[:, None] + sizes - common) * SIMILARITY_PERCENT
+        a, b = np.nonzero(np.triu(linked & open_pairs[np.ix_(rows, rows)], 1))
+        found = np.sort(np.stack([vertices[a], vertices[b]], 1), 1)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def common_counts(hashes: np.ndarray, offsets: np.ndarray, width: int = 8192) -> np.ndarray:
+    """Number of shingles that each two of the sets share."""
+    n = len(offsets) - 1
+    _, column, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    row = np.repeat(np.arange(n), np.diff(offsets))[shared[column]]
+    column = (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((n, n), np.int64)
+    for low in range(0, int(shared.sum()), width):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        holds = np.zeros((n, width), np.float32)
+        holds[row[part], column[part] - low] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
 
 
 def without_near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

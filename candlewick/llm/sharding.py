@@ -41,11 +41,12 @@ def slot_loads(records: DataFrame, shards: int) -> DataFrame:
     ``part`` is -1 for a whole slot.  The table has at most
     ``SLOTS + shards * PARTS`` rows, however many records there are.
     """
-    fine = records.groupBy("slot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows"))
+    totals = records.groupBy("slot").agg(F.sum("size").alias("bytes"))
     share = F.sum("bytes").over(Window.partitionBy()) / shards
-    heavy = F.sum("bytes").over(Window.partitionBy("slot")) > F.col("share")
-    return (fine.withColumn("share", share).withColumn("part", F.when(heavy, F.col("part")).otherwise(-1))
-            .groupBy("slot", "part").agg(F.sum("bytes").alias("bytes"), F.sum("n_rows").alias("n_rows")))
+    heavy = totals.select("slot", (F.col("bytes") > share).alias("heavy"))
+    return (records.join(F.broadcast(heavy), "slot")
+            .groupBy("slot", F.when(F.col("heavy"), F.col("part")).otherwise(-1).alias("part"))
+            .agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows")))
 
 
 def assign_slots(loads: DataFrame, shards: int, previous: DataFrame | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def shard(documents: DataFrame, shards: int, previous: DataFrame | None = None,
 def with_shard(documents: DataFrame, shards: int, previous: DataFrame | None = None, *, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
     """The documents with their ``shard``, which replaces a column of that name; texts are not shuffled."""
-    keys = keyed_records(documents, id_column, text_column).select("slot", "part", "size")
+    keys = stage(keyed_records(documents, id_column, text_column).select("slot", "part", "size"), "records")
     slot_map = stage(assign_slots(slot_loads(keys, shards), shards, previous), "slot-map")
     text = F.coalesce(documents[text_column], F.lit(""))
     placed = documents.join(F.broadcast(slot_map), (slot_of(text) == slot_map["slot"]) & (
