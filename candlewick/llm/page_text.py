@@ -121,7 +121,7 @@ class Layout:
     def put(self, line: str) -> None:
         if self.blank and self.lines:
             self.lines.append("")
-        lead = " " * max(self.indent - len(self.marker), 0) + self.marker
+        lead = " " * max(self.indent - 2 * bool(self.marker), 0) + self.marker
         self.lines.append(lead + line)
         self.blank, self.marker = False, ""
 
