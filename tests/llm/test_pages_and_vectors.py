@@ -101,8 +101,8 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(150, 5)).round(1)
     vectors[100:] = vectors[3]  # many ties
-    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
-    odd = [(200, None), (201, []), (202, [1.0, None, 0, 0, 0]), (203, [float("nan")] * 5), (204, [float("inf")] * 5)]
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
+    odd = [(200, None), (201, []), (202, [1.0, None, 0.0, 0.0, 0.0]), (203, [float("nan")] * 5), (204, [float("inf")] * 5)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     found = {}
     for r in nearest.nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
