@@ -61,6 +61,19 @@ def _order_key(trades: DataFrame, order_by: str | Sequence[str] | Column) -> Col
     return packed if packed is not None else F.struct(*[F.col(n) for n in names])
 
 
+def _steady_sum(name: str) -> Column:
+    """Sum of a double column that does not depend on the order of its rows.
+
+    Each value is split at 2^-20.  The upper parts are multiples of it and add
+    up exactly; the lower parts are so small that their rounding does not reach
+    the total.  Values from 2^32 on are added as they are.
+    """
+    value, unit = F.col(name), float(1 << 20)
+    upper = F.when(F.abs(value) < float(1 << 32), F.rint(value * unit) / unit).otherwise(value)
+    lower = F.when(F.abs(value) < float(1 << 32), value - upper).otherwise(0.0)
+    return F.sum(upper) + F.sum(lower)
+
+
 def _measures(trades: DataFrame, order_by) -> list[Column]:
     key = _order_key(trades, order_by)
     price = F.col("price")
@@ -70,7 +83,7 @@ def _measures(trades: DataFrame, order_by) -> list[Column]:
         F.max(price).alias("high_price"),
         F.min(price).alias("low_price"),
         F.max_by(price, priced_key).alias("close_price"),
-        F.sum("size").alias("volume"),
+        _steady_sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
     ]
 

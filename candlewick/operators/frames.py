@@ -18,16 +18,15 @@ summarised by a handful of columns from which every indicator follows:
 ==============  =====================================================
 
 Every sum adds its terms oldest first, starting from 0.  Batch frames are
-window functions over ``(symbol)`` ordered by ``window_start``; Spark
-re-aggregates a sliding row frame from its oldest row each time it moves,
-which is exactly that fold.  Streams keep the last N candles as state and
-fold the same terms (:func:`candlewick.operators.indicators.summaries_from_arrays`).
-
-With ``split`` set, each symbol's series is cut into time ranges that are
-framed independently: the N-1 candles before each range are copied into it
-as context, and candle numbers are offset by the counts of earlier ranges.
-Then no task holds a whole symbol, which keeps a symbol with a large share
-of the candles from becoming one long task.
+window functions; Spark re-aggregates a sliding row frame from its oldest row
+each time it moves, which is exactly that fold.  Streams keep the last N
+candles as state and fold the same terms
+(:func:`candlewick.operators.indicators.summaries_from_arrays`).
+
+Each symbol's series is cut into time ranges that are framed independently:
+the candles just before a range are copied into it as context, with the number
+of candles before them.  So no task holds a whole symbol, however long its
+history or large its share of the candles.
 """
 
 from __future__ import annotations
@@ -75,93 +74,61 @@ def _with_change(df: DataFrame, w: WindowSpec) -> DataFrame:
     return df.withColumn("_change", F.col("close_price") - F.lag("close_price", 1).over(w))
 
 
-# Candles one task frames comfortably; a symbol with more is framed in ranges.
-MAX_CANDLES_PER_TASK = 2_000_000
-SPLIT_WIDTHS = ["1 day", "1 hour"]
+# Width of the time ranges that are framed one by one: 8,640 ten-second candles.
+RANGE_WIDTH = "1 day"
+RANGE_CANDLES = 8_640
 
 
-def choose_split(candles: DataFrame, max_per_task: int = MAX_CANDLES_PER_TASK) -> str | None:
-    """``None`` when every symbol has at most ``max_per_task`` candles, else
-    the widest range width that brings every (symbol, range) under it.
-
-    One aggregate over the candles (best on a stored candle table, where it
-    reads only the symbol and window columns); only a single number per
-    width reaches the driver.
-    """
-    from candlewick.operators.candles import width_micros
-
-    largest = candles.groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_per_task:
-        return None
-    micros = F.unix_micros("window_start")
-    for width in SPLIT_WIDTHS:
-        w = width_micros(width)
-        per_range = (candles.groupBy("symbol", (micros - F.pmod(micros, F.lit(w))).alias("_r")).count()
-                     .agg(F.max("count")).first()[0] or 0)
-        if per_range <= max_per_task:
-            return width
-    return SPLIT_WIDTHS[-1]
-
-
-def trailing(candles: DataFrame, lookback: int = LOOKBACK, split: str | None = None) -> DataFrame:
+def trailing(candles: DataFrame, lookback: int = LOOKBACK, split: str = RANGE_WIDTH) -> DataFrame:
     """Add ``candle_number`` and the arrays ``closes``, ``highs``, ``lows`` and
     ``volumes`` of the last ``lookback`` candles (oldest first)."""
     return _framed(candles, lookback, SHORT_WINDOW, split, _array_columns, changes=False)
 
 
 def frame_summaries(candles: DataFrame, lookback: int = LOOKBACK, short: int = SHORT_WINDOW,
-                    split: str | None = None) -> DataFrame:
+                    split: str = RANGE_WIDTH) -> DataFrame:
     """Add ``candle_number`` and the frame summary columns to every candle."""
     return _framed(candles, lookback, short, split, _summary_columns, changes=True)
 
 
-def _framed(candles: DataFrame, lookback: int, short: int, split: str | None,
-            columns: Callable[[WindowSpec, int, int], list[Column]], changes: bool) -> DataFrame:
-    if lookback < 1:
-        raise ValueError("lookback must be at least 1")
-    if split is None:
-        w = Window.partitionBy("symbol").orderBy("window_start")
-        base = _with_change(candles, w) if changes else candles
-        out = base.select("*", F.row_number().over(w).cast("long").alias("candle_number"),
-                          *columns(w, lookback, short))
-        return out.drop("_change")
-    return _split_framed(candles, lookback, short, split, columns, changes)
+def range_width(width: str) -> str:
+    """The range that holds ``RANGE_CANDLES`` candles of a width."""
+    amount, unit = width.split()
+    return f"{int(amount) * RANGE_CANDLES} {unit}"
 
 
-def _split_framed(candles: DataFrame, lookback: int, short: int, split: str,
-                  columns, changes: bool) -> DataFrame:
+def _framed(candles: DataFrame, lookback: int, short: int, split: str,
+            columns: Callable[[WindowSpec, int, int], list[Column]], changes: bool) -> DataFrame:
     from candlewick.operators.candles import width_micros
 
-    width = width_micros(split)
+    if lookback < 1:
+        raise ValueError("lookback must be at least 1")
+    carried = max(lookback, short, 2) - 1
     micros = F.unix_micros("window_start")
-    ranged = candles.withColumn("_range", (micros - F.pmod(micros, F.lit(width))))
-    in_range = Window.partitionBy("symbol", "_range").orderBy("window_start")
-    ranked = ranged.select("*", F.row_number().over(in_range).alias("_pos"),
-                           F.count(F.lit(1)).over(Window.partitionBy("symbol", "_range")).alias("_n"))
-    # Candle counts per range and the number of candles before each range:
-    # one row per symbol and range, a small table.
-    counts = ranked.groupBy("symbol", "_range").agg(F.max("_n").alias("_n"))
-    before = Window.partitionBy("symbol").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("symbol", "_range",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    numbered = ranked.join(offsets, ["symbol", "_range"])
-    numbered = numbered.withColumn("candle_number", (F.col("_before") + F.col("_pos")).cast("long"))
-    carried = lookback - 1
-    if carried == 0:
-        both = numbered.withColumn("_context", F.lit(False))
-    else:
-        # Each range needs the lookback-1 candles numbered just before its first.
-        need = offsets.filter(F.col("_before") > 0).select(
-            "symbol", F.col("_range").alias("_target"),
-            F.explode(F.sequence(F.greatest(F.col("_before") - (carried - 1), F.lit(1)),
-                                 F.col("_before"))).alias("candle_number"))
-        tails = numbered.filter(F.col("_n") - F.col("_pos") < carried)
-        context = (tails.join(need, ["symbol", "candle_number"])
-                   .withColumn("_range", F.col("_target")).drop("_target")
-                   .withColumn("_context", F.lit(True)))
-        both = numbered.withColumn("_context", F.lit(False)).unionByName(context)
-    w = Window.partitionBy("symbol", "_range").orderBy("window_start")
+    ranged = candles.withColumn("_range", F.floor(micros / F.lit(width_micros(split))).cast("long"))
+    keys = ["symbol", "_range"]
+    last = Window.partitionBy(*keys).orderBy(F.desc("window_start"))
+    row = F.struct("window_start", *FRAME_ARRAYS.values())
+    tails = (ranged.select(*keys, row.alias("_candle"), F.row_number().over(last).alias("_k"),
+                           F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"))
+             .filter(F.col("_k") <= carried)
+             .groupBy(*keys, "_n").agg(F.sort_array(F.collect_list("_candle"), asc=False).alias("_tail")))
+    # One row per symbol and range.  Each earlier range has at least one candle,
+    # so as many ranges as candles to carry are enough.
+    series = Window.partitionBy("symbol").orderBy(F.desc("_range"))
+    before = F.flatten(F.collect_list("_tail").over(series.rowsBetween(1, carried)))
+    context = (tails.select(
+        *keys, F.slice(before, 1, carried).alias("_before"),
+        F.sum("_n").over(series.rowsBetween(1, Window.unboundedFollowing)).alias("_earlier"))
+        .select(*keys, (F.col("_earlier") - F.size("_before")).alias("_skipped"),
+                F.explode("_before").alias("_c")))
+    own = ranged.withColumns({"_context": F.lit(False), "_skipped": F.lit(None).cast("long")})
+    context = context.select(*keys, F.lit(True).alias("_context"), "_skipped",
+                             *[F.col("_c")[c].alias(c) for c in ("window_start", *FRAME_ARRAYS.values())])
+    both = own.unionByName(context, allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy("window_start")
     base = _with_change(both, w) if changes else both
-    framed = base.select("*", *columns(w, lookback, short))
-    return (framed.filter(~F.col("_context"))
-            .drop("_range", "_pos", "_n", "_before", "_context", "_change"))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    number = F.row_number().over(w) + F.coalesce(F.max("_skipped").over(so_far), F.lit(0))
+    framed = base.select("*", number.cast("long").alias("candle_number"), *columns(w, lookback, short))
+    return framed.filter(~F.col("_context")).drop("_range", "_context", "_skipped", "_change")

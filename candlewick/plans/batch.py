@@ -131,7 +131,7 @@ def event_trade_candles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- frames and indicators
 
-def candle_frames(candles: DataFrame, lookback: int = LOOKBACK, split: str | None = None) -> DataFrame:
+def candle_frames(candles: DataFrame, lookback: int = LOOKBACK, split: str = FR.RANGE_WIDTH) -> DataFrame:
     """Candles with their frame summaries (see :mod:`candlewick.operators.frames`)."""
     return FR.frame_summaries(candles, lookback, split=split)
 
@@ -219,7 +219,7 @@ def signal_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signals_from_candles(candles: DataFrame, lookback: int = LOOKBACK, now=None,
-                         split: str | None = None) -> DataFrame:
+                         split: str = FR.RANGE_WIDTH) -> DataFrame:
     """The signal chain over candles: drop unusable ones, frame, score."""
     frames = candle_frames(C.usable_candles(candles), lookback, split)
     return R.signals(I.with_indicators(frames, lookback), lookback, now).select(*SIGNAL_COLUMNS)
@@ -233,14 +233,14 @@ def signal_generation(spark: SparkSession, root: str, lookback: int = LOOKBACK,
 def trades_to_signals(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
                       lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Trade history to candles to signals."""
-    return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now)
+    return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now,
+                                split=FR.range_width(width))
 
 
 def signals_day_ranges(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
                        lookback: int = LOOKBACK, now=None, split: str = "1 day") -> DataFrame:
-    """Trade history to signals with each symbol's candle series framed in
-    ``split`` ranges, the plan the signal job takes when one symbol has more
-    candles than a task should frame.  Same rows as :func:`trades_to_signals`."""
+    """Trade history to signals with frames cut at ``split`` ranges of the
+    caller's choice.  Same rows as :func:`trades_to_signals`."""
     return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now, split=split)
 
 
@@ -257,7 +257,7 @@ def feed_to_signals(spark: SparkSession, root: str, lookback: int = LOOKBACK, no
 
 def event_trade_signals(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Signals over hourly candles of the events table read as trades."""
-    return signals_from_candles(event_trade_candles(spark, root), lookback, now)
+    return signals_from_candles(event_trade_candles(spark, root), lookback, now, split=FR.range_width(HOURLY))
 
 
 def preset_signals(spark: SparkSession, root: str, mode: str = S.STOCK, lookback: int = LOOKBACK,
@@ -272,14 +272,13 @@ def preset_signals(spark: SparkSession, root: str, mode: str = S.STOCK, lookback
 def latest_signals(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Each symbol's signal for its most recent valid candle.
 
-    Signals come out of the frame step partitioned by symbol and ordered by
-    window, so the latest row is the one with no next row in that order:
-    the same window specification, with no further shuffle or sort.
+    Only each symbol's last ``lookback`` candles are framed and scored: they
+    hold all that its latest signal depends on.
     """
-    sig = signal_generation(spark, root, lookback, now)
-    w = Window.partitionBy("symbol").orderBy("window_start")
-    return (sig.withColumn("_next", F.lead("window_start").over(w))
-            .filter(F.col("_next").isNull()).drop("_next"))
+    latest = Window.partitionBy("symbol").orderBy(F.desc("window_start"))
+    candles = C.usable_candles(decode_candle_feed(spark, root)).withColumn("_age", F.row_number().over(latest))
+    board = signals_from_candles(candles.filter(F.col("_age") <= lookback).drop("_age"), lookback, now)
+    return board.withColumn("_age", F.row_number().over(latest)).filter(F.col("_age") == 1).drop("_age")
 
 
 def signal_report(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:

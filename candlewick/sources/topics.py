@@ -54,6 +54,19 @@ def read_topic(spark: SparkSession, source: str, *, fmt: str = "parquet", stream
     return spark.read.schema(schemas.MESSAGE).parquet(source)
 
 
+def as_messages(rows: DataFrame) -> DataFrame:
+    """Give messages for a topic folder what a broker would: a partition, an offset and a log time.
+
+    Readers tell copies of a message by partition and offset, and order trades
+    by them.  The offset is ``seq`` where the rows have one; other messages,
+    such as candles, are told apart by their content.  Columns that are
+    already there stay.
+    """
+    offset = F.col("seq") if "seq" in rows.columns else F.xxhash64("value").bitwiseAND(F.lit((1 << 63) - 1))
+    made = {"topic_partition": F.lit(0), "offset": offset, "log_time": F.current_timestamp()}
+    return rows.withColumns({name: c for name, c in made.items() if name not in rows.columns})
+
+
 def write_topic(messages: DataFrame, target: str, *, fmt: str = "parquet", mode: str = "append",
                 options: dict | None = None, order_by: list[str] | None = None) -> None:
     """Publish ``key``/``value`` rows (extra columns are kept in files).
@@ -70,4 +83,4 @@ def write_topic(messages: DataFrame, target: str, *, fmt: str = "parquet", mode:
             writer = writer.option(k, v)
         writer.save()
         return
-    messages.write.mode(mode).parquet(target)
+    as_messages(messages).write.mode(mode).parquet(target)

@@ -1,47 +1,38 @@
 """How many trades a running candle job dropped as late, per symbol.
 
-Spark reports the total (``numRowsDroppedByWatermark``) and the watermark
-each micro-batch ran with.  Given which micro-batch read each trade, the
-dropped trades are exactly those whose window had ended at or before their
-micro-batch's watermark; counting them per symbol sizes the loss a batch
-backfill must repair.
+A window that the job has closed holds all trades it did not drop.  So the
+dropped trades of a window are those in the topic less those counted in its
+candle, which sizes the loss a batch backfill must repair.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.config import CANDLE_WIDTH
 
 
-def batch_watermarks(spark: SparkSession, progress) -> DataFrame:
-    """``(batch, watermark)`` for the micro-batches that read data, numbered
-    0, 1, ... in order, from a query's progress reports."""
-    rows = []
-    for p in sorted(progress, key=lambda p: p["batchId"]):
-        if p.get("numInputRows", 0) <= 0:
-            continue
-        wm = (p.get("eventTime") or {}).get("watermark")
-        ts = dt.datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc) if wm else None
-        rows.append((len(rows), ts))
-    return spark.createDataFrame(rows, "batch int, watermark timestamp")
-
-
-def reported_drops(progress) -> int:
-    """Total rows Spark's stateful operators dropped as late."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for p in progress for op in p.get("stateOperators", []))
-
-
-def dropped_per_symbol(trades: DataFrame, watermarks: DataFrame, width: str = CANDLE_WIDTH) -> DataFrame:
-    """``(symbol, dropped)`` for symbols with at least one trade whose window
-    ended at or before the watermark of the micro-batch (``batch``) that read it.
-    The watermark table has one row per micro-batch and is broadcast."""
-    timed = (trades.filter(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
-             .withColumn("window_end", F.window("event_time", width).end))
-    late = (timed.join(F.broadcast(watermarks), "batch")
-            .filter(F.col("window_end") <= F.col("watermark")))
-    return late.groupBy("symbol").agg(F.count(F.lit(1)).alias("dropped"))
+def last_watermark(progress) -> dt.datetime | None:
+    """The watermark of a query's latest progress report."""
+    text = ((progress or {}).get("eventTime") or {}).get("watermark")
+    return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc) if text else None
+
+
+def dropped_per_symbol(trades: DataFrame, candles: DataFrame, watermark: dt.datetime | None,
+                       width: str = CANDLE_WIDTH) -> DataFrame:
+    """``(symbol, dropped)`` for symbols with dropped trades.
+
+    ``trades`` are all trades the job has read and ``candles`` those it has
+    emitted.  A window without a candle is still open if it ends after the
+    ``watermark``; otherwise all its trades were dropped.
+    """
+    read = (trades.filter(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+            .groupBy("symbol", F.window("event_time", width).alias("w")).agg(F.count(F.lit(1)).alias("n"))
+            .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("end"), "n"))
+    joined = read.join(candles.select("symbol", "window_start", "trade_count"), ["symbol", "window_start"], "left")
+    closed = F.col("trade_count").isNotNull() | (F.col("end") <= F.lit(watermark))
+    dropped = F.sum(F.when(closed, F.col("n") - F.coalesce("trade_count", F.lit(0))))
+    return joined.groupBy("symbol").agg(dropped.alias("dropped")).filter(F.col("dropped") > 0)

@@ -11,6 +11,7 @@ is there and stops, for replays and tests.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from candlewick.operators import rules as R
 from candlewick.operators import symbols as S
 from candlewick.operators import trades as T
 from candlewick.schemas import SIGNAL_COLUMNS, TRADE
-from candlewick.sources.topics import read_topic
+from candlewick.sources.topics import as_messages, read_topic
 from candlewick.streaming.frames import stream_frames
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,7 +88,7 @@ def start_candle_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     plus ``key`` and ``value``) appended to ``sink``."""
     candles = trade_candle_stream(spark, source, fmt=fmt, width=width, delay=delay, on_error=on_error,
                                   options=options, max_files_per_trigger=max_files_per_trigger)
-    return _start(C.encode_candles(candles, keep_candle=True), sink, checkpoint, trigger, "candles")
+    return _start(as_messages(C.encode_candles(candles, keep_candle=True)), sink, checkpoint, trigger, "candles")
 
 
 def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None) -> DataFrame:
@@ -135,7 +136,9 @@ def latest_published(spark: SparkSession, source: str):
     from candlewick import schemas
     try:
         row = spark.read.schema(schemas.MESSAGE).parquet(source).agg(F.max("log_time")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0]
 
@@ -171,4 +174,4 @@ def start_ingest_job(spark: SparkSession, source: str, universe: DataFrame, sink
     chosen = S.select_symbols(trades, universe=universe, mode=mode)
     stamped = T.stamp_ingestion(chosen.select("seq", *T.TRADE_FIELDS))
     messages = T.encode_trades(stamped).select("seq", "key", "value")
-    return _start(messages, sink, checkpoint, trigger, "ingest")
+    return _start(as_messages(messages), sink, checkpoint, trigger, "ingest")

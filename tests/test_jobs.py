@@ -32,8 +32,7 @@ def test_trades_to_signals_job_splits_large_symbols(spark, sf001):
             "current_price"]
     want = _rows(B.trades_to_signals(spark, sf001).select(*cols))
     J.run_trades_to_signals(spark, sf001, os.path.join(base, "c1"), os.path.join(base, "s1"))
-    J.run_trades_to_signals(spark, sf001, os.path.join(base, "c2"), os.path.join(base, "s2"),
-                            max_candles_per_task=500)
+    J.run_trades_to_signals(spark, sf001, os.path.join(base, "c2"), os.path.join(base, "s2"))
     for out in ("s1", "s2"):
         assert _rows(spark.read.parquet(os.path.join(base, out)).select(*cols)) == want
 
@@ -44,6 +43,49 @@ def test_signal_replay_job_splits_large_symbols(spark, sf001):
             "current_price"]
     want = _rows(B.signal_generation(spark, sf001).select(*cols))
     J.run_signal_replay(spark, sf001, os.path.join(base, "s1"))
-    J.run_signal_replay(spark, sf001, os.path.join(base, "s2"), max_candles_per_task=5)
+    J.run_signal_replay(spark, sf001, os.path.join(base, "s2"))
     for out in ("s1", "s2"):
         assert _rows(spark.read.parquet(os.path.join(base, out)).select(*cols)) == want
+
+
+def test_each_job_reads_the_topic_the_one_before_wrote(spark, tmp_path):
+    """Every published trade reaches its candle, and late trades are counted per symbol."""
+    import datetime as dt
+
+    from candlewick.operators import trades as T
+    from candlewick.sources.topics import write_topic
+    from candlewick.streaming import audit
+    from candlewick.streaming import jobs as live
+
+    def trade(seq, symbol, second):  # made-up trades
+        at = dt.datetime(2024, 3, 4, 15) + dt.timedelta(seconds=second)
+        return seq, symbol, 1.0 + seq, 1.0, "V", at.isoformat(), at.isoformat()
+
+    topic, out, ckpt = (str(tmp_path / name) for name in ("raw", "candles", "ckpt"))
+    columns = ["seq", *T.TRADE_FIELDS]
+    types = "seq long, symbol string, price double, size double, exchange string, timestamp string, ingestion_time string"
+    parts = [[trade(1, "A", 1), trade(2, "B", 2), trade(3, "A", 3)], [trade(4, "A", 40)], [trade(5, "A", 80)],
+             [trade(6, "B", 4), trade(7, "B", 5), trade(8, "A", 120)]]
+    query = None
+    for part in parts:  # one micro-batch each
+        rows = spark.createDataFrame(part, types)
+        write_topic(T.encode_trades(rows.select(columns)), topic)
+        query = live.start_candle_job(spark, topic, out, ckpt, trigger={"availableNow": True})
+        query.awaitTermination()
+    candles = spark.read.parquet(out)
+    first = candles.where("symbol = 'A'").orderBy("window_start").first()
+    assert (first.trade_count, first.open_price, first.close_price) == (2, 2.0, 4.0)
+    assert live.latest_published(spark, out) is not None and live.latest_published(spark, out + "-none") is None
+    messages = T.decode_trades(spark.read.parquet(topic))
+    dropped = audit.dropped_per_symbol(messages, candles, audit.last_watermark(query.lastProgress))
+    assert [tuple(r) for r in dropped.collect()] == [("B", 2)]
+
+
+def test_volume_does_not_depend_on_partitioning(spark, sf001):
+    from candlewick.operators import candles as C
+    from candlewick.operators import trades as T
+    from candlewick.sources.tables import read_table
+
+    trades = T.with_event_time(read_table(spark, sf001, "trade_ticks"))
+    one, seven = (C.ohlcv(trades.repartition(n), "1 hour") for n in (1, 7))
+    assert one.exceptAll(seven).count() == 0 and seven.exceptAll(one).count() == 0

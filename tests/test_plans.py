@@ -11,13 +11,16 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_trades_to_signals_has_two_exchanges_and_no_python(spark, sf001):
+def test_trades_to_signals_frames_in_ranges_without_python(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(B.trades_to_signals(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 2
+    # Candles are made for the frames and for the context carried between ranges; both shuffle by range,
+    # and only one row per symbol and range is shuffled by symbol.
+    assert plan.count("Exchange hashpartitioning(symbol") == 5
+    assert plan.count("_range") > 0 and plan.count("SinglePartition") == 0
     assert "SortAggregate" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
@@ -29,9 +32,9 @@ def test_candle_scan_reads_only_needed_columns(spark, sf001):
     assert "seq" in read and "timestamp" in read
 
 
-def test_preset_is_pushed_to_the_scan(spark, sf001):
+def test_preset_is_a_semi_join_on_the_universe(spark, sf001):
     plan = _plan(B.select_symbols(spark, sf001, "stock"))
-    assert "PushedFilters: [IsNotNull(symbol), In(symbol" in plan or "PushedFilters: [In(symbol" in plan
+    assert "LeftSemi" in plan and "PushedFilters: [IsNotNull(in_preset)" in plan
 
 
 def test_event_order_candles_stay_hash_aggregates(spark, sf001):
