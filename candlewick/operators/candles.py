@@ -240,13 +240,13 @@ def merge_candles(target: DataFrame, source: DataFrame, start=None, end=None) ->
     ``source`` is first limited to windows in ``[start, end)`` when given.
     Keys held by the source take the source row in every column; other
     target rows are kept unchanged.  Applying the same source twice gives
-    the same table.  Expressed as an anti join plus a union, so the output
-    needs no further shuffle.
+    the same table.  One full outer join, so both sides are computed once.
     """
     if start is not None:
         source = source.filter(F.col("window_start") >= F.lit(start).cast("timestamp"))
     if end is not None:
         source = source.filter(F.col("window_start") < F.lit(end).cast("timestamp"))
-    source = source.select(*CANDLE_COLUMNS)
-    kept = target.select(*CANDLE_COLUMNS).join(source.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(source)
+    rest = [c for c in CANDLE_COLUMNS if c not in KEY]
+    stored, fresh = (side.select(*KEY, F.struct(*rest).alias(name)) for side, name in ((target, "_old"), (source, "_new")))
+    row = F.coalesce("_new", "_old")
+    return stored.join(fresh, KEY, "full_outer").select(*KEY, *[row[c].alias(c) for c in rest])

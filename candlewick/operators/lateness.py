@@ -3,59 +3,42 @@
 The watermark a trade meets is the latest event time among all trades that
 arrived before it (lower ``seq``, over all symbols) minus the delay.  That is
 a running maximum in arrival order over the whole table.  It is computed as
-a distributed prefix scan: ``seq`` is cut into ranges of about equal size
-(from approximate quantiles), each range's maximum is taken in one
-aggregate, maxima of earlier ranges are combined in a table with one row per
+a distributed prefix scan: ``seq`` is cut into ranges of ``RANGE_SIZE``
+numbers, each range's maximum is taken in one aggregate, maxima of earlier ranges are combined in a table with one row per
 range, and running maxima are taken inside each range.  No task ever holds
 more than one range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.config import CANDLE_WIDTH, WATERMARK_DELAY
 
 
-def _bucket(value: Column, bounds: list[float]) -> Column:
-    """Index of the range ``value`` falls in, by binary search over ``bounds``."""
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(bounds[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-    return node(0, len(bounds))
-
-
-def arrival_ranges(df: DataFrame, order_col: str, ranges: int) -> Column:
-    """A column numbering about-equal ranges of ``order_col``, in order."""
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    return _bucket(F.col(order_col).cast("double"), bounds)
+# Numbers of ``seq`` in one range: what one task orders at most.
+RANGE_SIZE = 250_000
 
 
 def with_watermark_seen(trades: DataFrame, delay: str = WATERMARK_DELAY, order_col: str = "seq",
-                        time_col: str = "event_time", ranges: int | None = None) -> DataFrame:
+                        time_col: str = "event_time", range_size: int = RANGE_SIZE) -> DataFrame:
     """Add ``watermark``: latest ``time_col`` among rows earlier in
     ``order_col``, minus ``delay``; null for the first row."""
-    spark = trades.sparkSession
-    if ranges is None:
-        ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = trades.withColumn("_range", arrival_ranges(trades, order_col, ranges))
+    ranged = trades.withColumn("_range", F.floor(F.col(order_col) / F.lit(range_size)).cast("long"))
     per_range = ranged.groupBy("_range").agg(F.max(time_col).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range: a bounded, small table, broadcast to every task.
+    # One row per range, so this single ordered pass is short even over a very long history.
     prior = per_range.select("_range", F.max("_range_max").over(earlier).alias("_prior"))
     inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("_prior"), F.max(time_col).over(inside))
-    return (ranged.join(F.broadcast(prior), "_range")
+    return (ranged.join(prior, "_range")
             .withColumn("watermark", seen - F.expr(f"interval {delay}"))
             .drop("_range", "_prior"))
 
 
 def late_trades(trades: DataFrame, width: str = CANDLE_WIDTH, delay: str = WATERMARK_DELAY,
-                order_col: str = "seq", ranges: int | None = None) -> DataFrame:
+                order_col: str = "seq", range_size: int = RANGE_SIZE) -> DataFrame:
     """Trades whose window had closed under the watermark when they arrived.
 
     A trade is late when ``window_end`` (its event time floored to the
@@ -65,7 +48,7 @@ def late_trades(trades: DataFrame, width: str = CANDLE_WIDTH, delay: str = WATER
     timed = (trades.filter(F.col("event_time").isNotNull())
              .select(order_col, "symbol", "event_time",
                      F.window("event_time", width).end.alias("window_end")))
-    seen = with_watermark_seen(timed, delay, order_col, ranges=ranges)
+    seen = with_watermark_seen(timed, delay, order_col, range_size=range_size)
     late = seen.filter(F.col("window_end") <= F.col("watermark"))
     lateness = F.floor((F.unix_micros("watermark") - F.unix_micros("event_time")) / 1000)
     return late.select(order_col, "symbol", "event_time", "window_end", "watermark",

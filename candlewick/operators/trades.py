@@ -71,7 +71,8 @@ def _decoded_columns() -> list[Column]:
             text("timestamp"), text("ingestion_time")]
 
 
-def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = True) -> DataFrame:
+def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = True,
+                  keep_value: bool = False) -> DataFrame:
     """Typed trades from trade messages, one row per distinct message.
 
     A message is malformed unless its value is exactly one JSON object.  In
@@ -82,6 +83,7 @@ def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = T
     Copies of one message (same partition and offset) count once; a message
     sent again at another offset is a second row.  Streams pass
     ``dedupe=False`` and remove copies with a watermark-bounded step instead.
+    ``keep_value`` keeps the message text as ``value``.
     """
     if on_error not in (STRICT, LENIENT):
         raise ValueError(f"on_error must be {STRICT!r} or {LENIENT!r}")
@@ -93,7 +95,8 @@ def decode_trades(messages: DataFrame, on_error: str = LENIENT, dedupe: bool = T
         ok = F.when(ok, ok).otherwise(F.raise_error(F.concat(
             F.lit("malformed trade message at partition "), F.col("topic_partition").cast("string"),
             F.lit(" offset "), F.col("offset").cast("string"))))
-    decoded = parsed.select("topic_partition", "offset", ok.alias("_ok"), *_decoded_columns())
+    kept = ["value"] if keep_value else []
+    decoded = parsed.select("topic_partition", "offset", *kept, ok.alias("_ok"), *_decoded_columns())
     # Copies of a message (same partition and offset) are identical, so any
     # one stands for it.  The de-duplication keys on partition and offset
     # only: filters on the decoded fields (here and in callers) then stay

@@ -15,6 +15,7 @@ from candlewick.operators import events as E
 from candlewick.operators import frames as FR
 from candlewick.operators import indicators as I
 from candlewick.operators import lateness as L
+from candlewick.operators import outcomes as O
 from candlewick.operators import rules as R
 from candlewick.operators import symbols as S
 from candlewick.operators import trades as T
@@ -287,3 +288,18 @@ def signal_report(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=
     candle = tuple(c for c in CANDLE_COLUMNS if c not in ("symbol", "window_start"))
     scored = R.signals(I.with_indicators(frames, lookback), lookback, now, keep=candle)
     return R.report(scored)
+
+
+# ---------------------------------------------------------------- what signals were worth
+
+def signal_backtest(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
+                    lookback: int = LOOKBACK) -> DataFrame:
+    """The positions that following the signals over the trade history would have taken."""
+    candles = C.usable_candles(C.ohlcv(_trades(spark, root), width))
+    frames = candle_frames(candles, lookback, FR.range_width(width))
+    return O.positions(R.signals(I.with_indicators(frames, lookback), lookback, keep=("candle_number",)))
+
+
+def rule_outcomes(spark: SparkSession, root: str, horizon: int = O.HORIZON) -> DataFrame:
+    """How often each rule fired over the candle topic, and how the price moved afterwards."""
+    return O.rule_outcomes(_feed_indicators(spark, root), horizon)

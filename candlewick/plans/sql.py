@@ -422,3 +422,36 @@ FROM f
 WHERE symbol IS NULL OR window_start IS NULL OR window_end IS NULL OR open_price IS NULL
    OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL OR volume IS NULL
 """
+
+# Positions opened at a BUY when none is open and closed at the next SELL.
+SIGNAL_BACKTEST = f"""
+WITH s AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS k FROM ({TRADES_TO_SIGNALS})
+), t AS (
+    SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY k) AS before,
+           min(CASE WHEN signal = 'SELL' THEN k END) OVER (
+               PARTITION BY symbol ORDER BY k ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS exit_k
+    FROM s WHERE signal IN ('BUY', 'SELL')
+)
+SELECT t.symbol, t.window_start AS entry_window, t.current_price AS entry_price,
+       x.window_start AS exit_window, x.current_price AS exit_price, x.k - t.k AS candles_held,
+       CASE WHEN t.current_price <> 0
+            THEN (x.current_price - t.current_price) / t.current_price * 100 END AS return_pct
+FROM t LEFT JOIN s x ON x.symbol = t.symbol AND x.k = t.exit_k
+WHERE t.signal = 'BUY' AND t.before IS DISTINCT FROM 'BUY'
+"""
+
+# Each rule's firings against the close ten candles later.
+RULE_OUTCOMES = _scored(DECODE_CANDLE_FEED) + """, o AS (
+    SELECT p.*, CASE WHEN p.close_price <> 0
+                     THEN (n.close_price - p.close_price) / p.close_price * 100 END AS change
+    FROM p LEFT JOIN f n ON n.symbol = p.symbol AND n.k = p.k + 10
+), q AS (
+    SELECT unnest(range(1, 9)) AS rule, unnest([r1, r2, r3, r4, r5, r6, r7, r8]) AS hit, change FROM o
+)
+SELECT rule::INT AS rule, count(*) FILTER (WHERE hit) AS fired,
+       count(change) FILTER (WHERE hit) AS judged,
+       count(*) FILTER (WHERE hit AND CASE WHEN rule <= 4 THEN change > 0 ELSE change < 0 END) AS hits,
+       avg(change) FILTER (WHERE hit) AS mean_change
+FROM q GROUP BY rule
+"""

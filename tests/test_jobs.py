@@ -89,3 +89,40 @@ def test_volume_does_not_depend_on_partitioning(spark, sf001):
     trades = T.with_event_time(read_table(spark, sf001, "trade_ticks"))
     one, seven = (C.ohlcv(trades.repartition(n), "1 hour") for n in (1, 7))
     assert one.exceptAll(seven).count() == 0 and seven.exceptAll(one).count() == 0
+
+
+def test_backfilled_table_equals_merge(spark, sf001):
+    table = J.candle_backfill_table(spark, sf001)
+    assert table.where("day != to_date(window_start)").count() == 0
+    assert _rows(table.drop("day")) == _rows(B.candle_backfill_merge(spark, sf001))
+
+
+def test_trade_history_is_the_same_loaded_at_once_or_in_pieces(spark, odd, tmp_path):
+    from candlewick.sources.tables import read_table
+
+    def content(df):
+        return sorted(repr(tuple(r)) for r in df.collect())  # as text, since a NaN price equals nothing
+
+    feed = read_table(spark, odd, "trade_feed")
+    middle = feed.groupBy("topic_partition").agg(F.expr("percentile_approx(offset, 0.5)").alias("middle"))
+    halves = feed.join(middle, "topic_partition")
+    table, rejects = str(tmp_path / "history"), str(tmp_path / "rejects")
+    for part in ("offset <= middle", "offset > middle", "offset > middle"):
+        J.load_trade_history(spark, halves.where(part).drop("middle"), table, rejects)
+    whole = J.trade_history_load(spark, odd)
+    pieces = spark.read.schema(J.TRADE_HISTORY).parquet(table).select(*whole.columns)
+    assert whole.count() > 0 and content(pieces) == content(whole)
+    assert content(spark.read.parquet(rejects)) == content(B.trade_feed_rejects(spark, odd))
+    # One row for each text sent to a partition.
+    sent = B.decode_trade_feed(spark, odd).where("symbol is not null and event_time is not null")
+    texts = feed.dropDuplicates(["topic_partition", "offset"]).join(sent, ["topic_partition", "offset"], "left_semi")
+    assert whole.count() == texts.select("topic_partition", "value").distinct().count()
+
+
+def test_late_trades_do_not_depend_on_the_ranges(spark, sf001):
+    from candlewick.operators import lateness as L
+    from candlewick.operators import trades as T
+    from candlewick.sources.tables import read_table
+
+    trades = T.with_event_time(read_table(spark, sf001, "trade_ticks"))
+    assert _rows(L.late_trades(trades, range_size=1000)) == _rows(L.late_trades(trades))

@@ -48,3 +48,7 @@ def test_json_parse_appears_once_per_message(spark, sf001):
                   B.candle_feed_rejects, B.trade_feed_rejects):
         text = _optimized(query(spark, sf001))
         assert text.count("parseJson(concat([, value") == 1, query.__name__
+
+
+def test_merge_builds_candles_once(spark, sf001):
+    assert _plan(B.candle_backfill_merge(spark, sf001)).count("trade_ticks.parquet") == 1
