@@ -160,13 +160,14 @@ def signals(indicators: DataFrame, lookback: int = LOOKBACK, now=None,
     )
 
 
-def report(candles_with_signals: DataFrame) -> DataFrame:
+def report(candles_with_signals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The text block the signal job prints for each candle and its signal.
 
     Line 1: the candle (prices to 4 places, volume to 2).  Line 2: mark,
     signal and whole-percent confidence.  WAIT rows stop there.  Then one
     line per reason, and a line with the rounded RSI and momentum and both
-    moving averages to 4 places.  Lines are joined by line feeds.
+    moving averages to 4 places.  Lines are joined by line feeds.  ``keep``
+    names input columns to carry along.
     """
     sig = F.col("signal")
     mark = F.lit(WAIT_MARK)
@@ -193,5 +194,5 @@ def report(candles_with_signals: DataFrame) -> DataFrame:
         F.when(F.size("reasons") > 0,
                F.concat(F.array_join(reason_lines, "\n"), F.lit("\n"))).otherwise(F.lit("")),
         line4)).otherwise(F.lit(""))
-    return candles_with_signals.select("symbol", "window_start",
+    return candles_with_signals.select("symbol", "window_start", *keep,
                                        F.concat(line1, F.lit("\n"), line2, tail).alias("report"))

@@ -109,7 +109,8 @@ SIGNAL = StructType(
 )
 
 # The trailing frame a signal is computed from: the last N candles of a
-# symbol, oldest first, and how many candles the symbol has had so far.
+# symbol, oldest first, and how many candles the symbol has had so far.  The
+# latest candle's open price, which no indicator needs, is kept for reports.
 FRAME = StructType(
     [
         StructField("symbol", StringType()),
@@ -119,5 +120,6 @@ FRAME = StructType(
         StructField("highs", ArrayType(DoubleType())),
         StructField("lows", ArrayType(DoubleType())),
         StructField("volumes", ArrayType(DoubleType())),
+        StructField("open_price", DoubleType()),
     ]
 )

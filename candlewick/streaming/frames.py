@@ -81,8 +81,8 @@ class TrailingFrames(StatefulProcessor):
         out = {name: [] for name in _FRAME_FIELDS}
         values = zip(batch["symbol"].tolist(), batch["window_start"].tolist(),
                      batch["close_price"].tolist(), batch["high_price"].tolist(),
-                     batch["low_price"].tolist(), batch["volume"].tolist())
-        for symbol, start, close, high, low, volume in values:
+                     batch["low_price"].tolist(), batch["volume"].tolist(), batch["open_price"].tolist())
+        for symbol, start, close, high, low, volume, opened in values:
             start = pd.Timestamp(start)
             frame = frames.get(symbol)
             if frame is None:
@@ -95,7 +95,7 @@ class TrailingFrames(StatefulProcessor):
             frame[3] = (frame[3] + [float(high)])[-n:]
             frame[4] = (frame[4] + [float(low)])[-n:]
             frame[5] = (frame[5] + [float(volume)])[-n:]
-            for name, value in zip(_FRAME_FIELDS, (symbol, start, frame[0], *frame[2:])):
+            for name, value in zip(_FRAME_FIELDS, (symbol, start, frame[0], *frame[2:], opened)):
                 out[name].append(value)
         if out["symbol"]:
             self.state.update(([(sym, f[0], f[1].to_pydatetime(), f[2], f[3], f[4], f[5])
@@ -111,6 +111,7 @@ def stream_frames(candles: DataFrame, lookback: int = LOOKBACK, buckets: int = F
     keep = ["symbol", "window_start", "close_price", "high_price", "low_price", "volume"]
     keep += [c for c in _TIE_ORDER if c in candles.columns]
     bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("_bucket")
-    return (candles.select(bucket, *keep).groupBy("_bucket").transformWithStateInPandas(
+    opened = F.col("open_price") if "open_price" in candles.columns else F.lit(None).cast("double").alias("open_price")
+    return (candles.select(bucket, *keep, opened).groupBy("_bucket").transformWithStateInPandas(
         statefulProcessor=TrailingFrames(lookback), outputStructType=FRAME,
         outputMode="Append", timeMode="None"))

@@ -28,8 +28,12 @@ from candlewick.streaming.frames import stream_frames
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None, name: str | None = None):
-    writer = (df.writeStream.format("parquet").outputMode("append")
+def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None, name: str | None = None,
+           fmt: str = "parquet", options: dict | None = None):
+    if fmt == "kafka":  # the sink is a topic's name
+        df = df.select("key", "value")
+        options = {**(options or {}), "topic": sink}
+    writer = (df.writeStream.format(fmt).outputMode("append").options(**(options or {}))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -37,7 +41,7 @@ def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None, name
         writer = writer.trigger(processingTime=CHECKPOINT_INTERVAL)
     else:
         writer = writer.trigger(**trigger)
-    return writer.start(sink)
+    return writer.start() if fmt == "kafka" else writer.start(sink)
 
 
 def _prepare(spark: SparkSession, stateful_frames: bool = False) -> None:
@@ -83,25 +87,35 @@ def trade_candle_stream(spark: SparkSession, source: str, *, fmt: str = "parquet
 def start_candle_job(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
                      fmt: str = "parquet", width: str = CANDLE_WIDTH, delay: str = WATERMARK_DELAY,
                      on_error: str = T.LENIENT, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None, options: dict | None = None):
+                     max_files_per_trigger: int | None = None, options: dict | None = None,
+                     sink_fmt: str = "parquet", sink_options: dict | None = None):
     """The candle job: trade topic in, candle messages (the candle's columns
-    plus ``key`` and ``value``) appended to ``sink``."""
+    plus ``key`` and ``value``) appended to ``sink``.  With ``sink_fmt='kafka'``
+    the sink is a Kafka topic, which takes key and value at least once."""
     candles = trade_candle_stream(spark, source, fmt=fmt, width=width, delay=delay, on_error=on_error,
                                   options=options, max_files_per_trigger=max_files_per_trigger)
-    return _start(as_messages(C.encode_candles(candles, keep_candle=True)), sink, checkpoint, trigger, "candles")
+    return _start(as_messages(C.encode_candles(candles, keep_candle=True)), sink, checkpoint, trigger, "candles",
+                  sink_fmt, sink_options)
 
 
-def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None) -> DataFrame:
+def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None,
+                             report: bool = False) -> DataFrame:
     """Signals of a candle stream: stateful trailing frames, then the same
-    indicator and rule projections as batch jobs."""
+    indicator and rule projections as batch jobs.  ``report`` adds the text
+    block of :func:`candlewick.operators.rules.report`."""
     frames = I.with_summaries_from_arrays(stream_frames(C.usable_candles(candles), lookback), lookback)
-    return R.signals(I.with_indicators(frames, lookback), lookback, now).select(*SIGNAL_COLUMNS)
+    scored = I.with_indicators(frames, lookback)
+    if not report:
+        return R.signals(scored, lookback, now).select(*SIGNAL_COLUMNS)
+    candle = {"high_price": "highs", "low_price": "lows", "close_price": "closes", "volume": "volumes"}
+    scored = scored.withColumns({name: F.element_at(values, -1) for name, values in candle.items()})
+    return R.report(R.signals(scored, lookback, now, keep=("open_price", *candle)), keep=tuple(SIGNAL_COLUMNS[2:]))
 
 
 def candle_topic_signals(spark: SparkSession, source: str, *, fmt: str = "parquet",
                          lookback: int = LOOKBACK, starting: str = "earliest", now=None,
                          options: dict | None = None, max_files_per_trigger: int | None = None,
-                         published_after=None) -> DataFrame:
+                         published_after=None, report: bool = False) -> DataFrame:
     """Signal stream over the candle topic.  Corrupt or incomplete messages
     are dropped; replays are skipped by the frame state.
 
@@ -116,20 +130,51 @@ def candle_topic_signals(spark: SparkSession, source: str, *, fmt: str = "parque
         messages = messages.filter(F.col("log_time") > F.lit(published_after))
     parsed = C.parse_candles(messages, barrier=True)
     valid = parsed.filter(F.col("status") == "ok")
-    return signals_of_candle_stream(valid, lookback, now)
+    return signals_of_candle_stream(valid, lookback, now, report)
 
 
 def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
                      fmt: str = "parquet", lookback: int = LOOKBACK, starting: str = "earliest",
                      trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                     options: dict | None = None, published_after=None, now=None):
-    """The signal job: candle topic in, one signal row per candle taken."""
+                     options: dict | None = None, now=None, report: bool = False):
+    """The signal job: candle topic in, one signal row per candle taken.
+
+    ``starting='latest'`` joins the topic where it ends at the first start.
+    After that the checkpoint decides, so a restarted job also scores what was
+    published while it was down.  ``report`` adds the printed text block.
+    """
+    published_after = None
+    if starting == "latest" and fmt != "kafka":
+        published_after = joined_after(spark, source, checkpoint)
     signals = candle_topic_signals(spark, source, fmt=fmt, lookback=lookback, starting=starting,
                                    options=options, max_files_per_trigger=max_files_per_trigger,
-                                   published_after=published_after, now=now)
+                                   published_after=published_after, now=now, report=report)
     return _start(signals, sink, checkpoint, trigger, "signals")
 
 
+def start_report_job(spark: SparkSession, signals: str, sink: str, checkpoint: str, *,
+                     trigger: dict | None = None):
+    """Append the reports of a signal table, as ``start_signal_job(report=True)``
+    writes it, to text files."""
+    reports = spark.readStream.schema("report string").parquet(signals)
+    return _start(reports, sink, checkpoint, trigger, "reports", "text")
+
+
+def joined_after(spark: SparkSession, source: str, checkpoint: str):
+    """The ``log_time`` after which a job that joined a folder topic at its end
+    reads.  It is found at the job's first start and kept beside its checkpoint."""
+    kept = f"{checkpoint.rstrip('/')}-joined"
+    schema = "published_after timestamp"
+    try:
+        return spark.read.schema(schema).parquet(kept).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    after = latest_published(spark, source)
+    spark.createDataFrame([(after,)], schema).write.parquet(kept)
+    return after
+
+
 def latest_published(spark: SparkSession, source: str):
     """Newest ``log_time`` already in a folder topic (None when empty): the
     point a job joining "at the latest offset" starts after."""
@@ -164,9 +209,11 @@ def start_pipeline(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 def start_ingest_job(spark: SparkSession, source: str, universe: DataFrame, sink: str, checkpoint: str, *,
                      mode: str = S.STOCK, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None):
+                     max_files_per_trigger: int | None = None, sink_fmt: str = "parquet",
+                     sink_options: dict | None = None):
     """The ingestion job: trades of the chosen preset, stamped with the
-    micro-batch's processing time and published as JSON keyed by symbol.
+    micro-batch's processing time and published as JSON keyed by symbol, to a
+    topic folder or (``sink_fmt='kafka'``) a Kafka topic.
     The mode is checked before anything starts."""
     S.check_mode(mode)
     _prepare(spark)
@@ -174,4 +221,4 @@ def start_ingest_job(spark: SparkSession, source: str, universe: DataFrame, sink
     chosen = S.select_symbols(trades, universe=universe, mode=mode)
     stamped = T.stamp_ingestion(chosen.select("seq", *T.TRADE_FIELDS))
     messages = T.encode_trades(stamped).select("seq", "key", "value")
-    return _start(as_messages(messages), sink, checkpoint, trigger, "ingest")
+    return _start(as_messages(messages), sink, checkpoint, trigger, "ingest", sink_fmt, sink_options)

@@ -126,3 +126,35 @@ def test_late_trades_do_not_depend_on_the_ranges(spark, sf001):
 
     trades = T.with_event_time(read_table(spark, sf001, "trade_ticks"))
     assert _rows(L.late_trades(trades, range_size=1000)) == _rows(L.late_trades(trades))
+
+
+def test_signal_job_joins_at_the_end_once_and_reports(spark, tmp_path):
+    """Candles published while the job is down are scored after its restart."""
+    import datetime as dt
+
+    from candlewick.operators import candles as C
+    from candlewick.operators import rules as R
+    from candlewick.schemas import CANDLE, SIGNAL_COLUMNS
+    from candlewick.sources.topics import write_topic
+    from candlewick.streaming import jobs as live
+
+    def candle(n):  # made-up candles
+        start = dt.datetime(2024, 3, 4, 15) + dt.timedelta(seconds=10 * n)
+        price = 100.0 + n * (-1) ** n
+        return "A", start, start + dt.timedelta(seconds=10), price - 0.5, price + 1, price - 1, price, 5.0 + n, 3
+
+    topic, table, texts = (str(tmp_path / name) for name in ("candles", "signals", "reports"))
+    for numbers in (range(3), range(3, 9), range(9, 16)):
+        made = spark.createDataFrame([candle(n) for n in numbers], CANDLE)
+        write_topic(C.encode_candles(made, keep_candle=True), topic)
+        live.start_signal_job(spark, topic, table, table + "-ckpt", starting="latest", report=True,
+                              trigger={"availableNow": True}).awaitTermination()
+        live.start_report_job(spark, table, texts, texts + "-ckpt", trigger={"availableNow": True}).awaitTermination()
+    scored = spark.createDataFrame([candle(n) for n in range(3, 16)], CANDLE)
+    columns = [c for c in SIGNAL_COLUMNS if c != "timestamp"]
+    got = spark.read.parquet(table)
+    assert _rows(got.select(columns)) == _rows(B.signals_from_candles(scored).select(columns))
+    want = R.report(got.drop("report").join(scored, ["symbol", "window_start"]))
+    assert _rows(got.select("window_start", "report")) == _rows(want.select("window_start", "report"))
+    lines = [r.value for r in spark.read.text(texts).collect()]
+    assert sorted(lines) == sorted(line for r in got.collect() for line in r.report.split("\n"))
