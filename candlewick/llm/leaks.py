@@ -8,8 +8,10 @@ gives keys under which near windows meet.  Every meeting is confirmed by the
 exact edit distance between the item and the document around the window.
 
 A window can only be near an item if enough of its word triples occur in the
-benchmark at all (each edit spoils at most three).  Windows that fail this are
-not walked, which costs no match.
+items of its size at all (each edit spoils at most three).  Windows that fail
+this are not walked, which costs no match.  Benchmark items share passages with each
+other and with everyday text, so windows start all along a run of known triples
+and at every triple that begins an item, not only where the run begins.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ SAMPLED_STEPS = 3
 REPEATS = 96  # finds nearly every item with up to 15% of its words edited, and about 97% at MAX_EDITS
 BLOCK_CHARS = 8_000_000  # benchmark text searched in one pass over the documents
 _SIZE_STEP = 1.15  # window sizes grow by this factor
+_STARTS = 10  # windows start this often in a window's length, but at most at every second word
 _GRAM = 3
 _BITMAP_BITS = 22
 
@@ -92,6 +95,7 @@ class BenchmarkIndex:
         self.bitmap = np.zeros(1 << _BITMAP_BITS, bool)
         self.bitmap[self.grams >> np.uint64(64 - _BITMAP_BITS)] = True
         self.keys: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.grams_of: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # all triples, and those that begin an item
         by_size: dict[int, list[int]] = {}
         for k, (_, w) in enumerate(self.items):
             by_size.setdefault(_window_size(len(w)), []).append(k)
@@ -99,6 +103,8 @@ class BenchmarkIndex:
             keys = walk_keys(np.stack([self.items[k][1][:size] for k in members]))
             order = np.argsort(keys.ravel(), kind="stable")
             self.keys[size] = keys.ravel()[order], np.repeat(members, REPEATS)[order]
+            self.grams_of[size] = (np.unique(np.concatenate([grams[k] for k in members])),
+                                   np.unique([grams[k][0] for k in members]))
 
     def search(self, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Leaks in a column of texts: (row, item id, edits, words of the item, word where the window starts)."""
@@ -108,19 +114,20 @@ class BenchmarkIndex:
         maybe = np.flatnonzero(known)
         known[maybe] = np.isin(grams[maybe], self.grams)
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        if not known.any():
-            return []
-        summed = np.append(0, np.cumsum(known))
-        first = known.copy()
-        first[1:] &= ~known[:-1]
-        first[gram_at[:-1][gram_at[:-1] < len(known)]] |= known[gram_at[:-1][gram_at[:-1] < len(known)]]
-        starts = np.flatnonzero(first)
-        rows = np.searchsorted(gram_at, starts, "right") - 1
+        places = np.flatnonzero(known)
         for size, (keys, members) in self.keys.items():
+            own, heads = self.grams_of[size]
+            starts = places[np.isin(grams[places], own)]
+            if not len(starts):
+                continue
+            rows = np.searchsorted(gram_at, starts, "right") - 1
             largest = int(size * _SIZE_STEP) + 1
             needed = max(1, size - _GRAM + 1 - _GRAM * int(MAX_EDITS * largest))
             ends = np.minimum(starts + largest, gram_at[rows + 1])
-            near = np.flatnonzero(summed[ends] - summed[starts] >= needed)
+            begins = np.append(True, (np.diff(starts) > 1) | (np.diff(rows) > 0))
+            into_run = starts - np.maximum.accumulate(np.where(begins, starts, 0))
+            tried = np.isin(grams[starts], heads) | (into_run % max(2, size // _STARTS) == 0)
+            near = np.flatnonzero(tried & (np.searchsorted(starts, ends) - np.arange(len(starts)) >= needed))
             for part in np.array_split(near, len(near) // 4096 + 1):
                 for window, k in self._meetings(words, at, starts[part] - gram_at[rows[part]] + at[rows[part]],
                                                 rows[part], size, keys, members):

@@ -138,6 +138,18 @@ def test_leaks_are_found_with_edits(spark):
     assert leaks.find_leaks(asked, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_inside_a_longer_known_passage_are_found():
+    rng = random.Random(8)
+    long_items = [words(rng, 100) for _ in range(40)]
+    items = long_items + [i[40:60] for i in long_items]
+    index = leaks.BenchmarkIndex(list(range(80)), [" ".join(i) for i in items])
+    quotes = [" ".join(words(rng, 30) + i[20:80] + words(rng, 30)) for i in long_items]
+    assert [(row, item, edits) for row, item, edits, *_ in index.search(pa.array(quotes))] == [
+        (k, 40 + k, 0) for k in range(40)]
+    near = [" ".join(i[20:40] + edited(rng, i[40:60], 0.15) + i[60:80]) for i in long_items]
+    assert len(index.search(pa.array(near))) >= 39
+
+
 def test_edit_distance_to_best_run():
     item, passage = np.array([1, 2, 3, 4]), np.array([9, 9, 1, 2, 7, 4, 9])
     assert leaks.edit_distance_within(item, passage) == 1
