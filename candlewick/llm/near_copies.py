@@ -28,8 +28,8 @@ from candlewick.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 64
-BAND_VALUES = 5  # 25 bands: a pair of similarity 0.85 shares one with probability 1 - 4e-7
-SIMILARITY_PERCENT = 85
+BAND_VALUES = 5  # 25 bands: a pair of similarity 0.85 shares one with probability 1 - 4e-7, one of 0.80 with 1 - 5e-5
+SIMILARITY_PERCENT = 85  # of a link, unless the caller asks for another
 BLOCK_ROWS = 128  # documents of one leader in a block
 
 _random = np.random.default_rng(5)
@@ -90,19 +90,24 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.diff(a_at) + np.diff(b_at) - both)], names=["a", "b", "common", "total"])
 
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, texts: DataFrame, similarity_percent: int) -> DataFrame:
     """Similarity of each pair from full texts: columns a, b, similarity and linked."""
     a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     counts = (pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
               .mapInArrow(_shared, "a long, b long, common long, total long"))
     return counts.select("a", "b", (F.col("common") / F.col("total")).alias("similarity"),
-                         (F.col("common") * 100 >= F.col("total") * SIMILARITY_PERCENT).alias("linked"))
+                         (F.col("common") * 100 >= F.col("total") * similarity_percent).alias("linked"))
 
 
-def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others, as near copies.
 
+    Two documents are linked if they share at least ``similarity_percent`` of
+    their shingles.  The bands are made for 80 and more; below that, links are
+    missed more and more often.
+
     Returns one row per input row: ``id_column``, ``n_shingles``,
     ``component_id`` (the smallest id in the group) and ``kept`` (whether the
     row is that one).  A document without words, or with a null text, has no
@@ -126,11 +131,11 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
                   .select(F.col("leader").alias("a"), F.col("vertex").alias("b")).distinct(), "stars")
     wanted = stars.select(F.col("a").alias("id")).unionByName(stars.select(F.col("b").alias("id"))).distinct()
     texts = stage(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), "texts")
-    compared = stage(_compare(stars, texts), "compared")
+    compared = stage(_compare(stars, texts, similarity_percent), "compared")
     links = compared.where("linked").select("a", "b")
 
     groups = components(links)
-    more = stage(_cross_links(compared, groups, texts), "cross-links")
+    more = stage(_cross_links(compared, groups, texts, similarity_percent), "cross-links")
     groups = components(links.unionByName(more))
 
     named = (sets.select("set_a", "set_b", "n_shingles", "vertex")
@@ -142,12 +147,15 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _cross_links(compared: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _cross_links(compared: DataFrame, groups: DataFrame, texts: DataFrame, similarity_percent: int) -> DataFrame:
     """Links between members of a bucket that the comparison with its leader left open.
 
     Members that share a leader are dealt into blocks, and each pair of blocks is
     compared in one task as a matrix product, so that no table of pairs arises.
     """
+    def links(cell: pa.Table) -> pa.Table:
+        return _links_in_cell(cell, similarity_percent)
+
     placed = stage(compared.select(F.col("a").alias("leader"), F.col("b").alias("vertex"), "similarity")
                    .join(groups.withColumnRenamed("id", "vertex"), "vertex", "left")
                    .withColumn("component", F.coalesce("component", "vertex")), "placed")
@@ -160,10 +168,10 @@ def _cross_links(compared: DataFrame, groups: DataFrame, texts: DataFrame) -> Da
              .select("leader", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "vertex", "component", "similarity"))
     return (cells.join(texts.withColumnRenamed("id", "vertex"), "vertex").groupBy("leader", "i", "j")
-            .applyInArrow(_links_in_cell, "a long, b long").distinct())
+            .applyInArrow(links, "a long, b long").distinct())
 
 
-def _links_in_cell(cell: pa.Table) -> pa.Table:
+def _links_in_cell(cell: pa.Table, similarity_percent: int) -> pa.Table:
     """Links between different components among a few hundred documents with the same leader.
 
     Pairs whose distances to the leader differ by more than the distance of a
@@ -172,7 +180,7 @@ def _links_in_cell(cell: pa.Table) -> pa.Table:
     component = cell.column("component").to_numpy()
     similarity = cell.column("similarity").to_numpy()
     open_pairs = ((component[:, None] != component)
-                  & (np.abs(similarity[:, None] - similarity) <= 1 - SIMILARITY_PERCENT / 100 + 1e-9))
+                  & (np.abs(similarity[:, None] - similarity) <= 1 - similarity_percent / 100 + 1e-9))
     rows = np.flatnonzero(open_pairs.any(1))
     vertices = cell.column("vertex").to_numpy()[rows]
     found = np.zeros((0, 2), np.int64)
@@ -180,7 +188,7 @@ def _links_in_cell(cell: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(cell.column("text").combine_chunks().take(pa.array(rows)))
         sizes = np.diff(offsets)
         common = common_counts(hashes, offsets)
-        linked = common * 100 >= (sizes[:, None] + sizes - common) * SIMILARITY_PERCENT
+        linked = common * 100 >= (sizes[:, None] + sizes - common) * similarity_percent
         a, b = np.nonzero(np.triu(linked & open_pairs[np.ix_(rows, rows)], 1))
         found = np.sort(np.stack([vertices[a], vertices[b]], 1), 1)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
@@ -204,9 +212,10 @@ def common_counts(hashes: np.ndarray, offsets: np.ndarray, width: int = 8192) ->
     return common
 
 
-def without_near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The documents with one of each near-copy group, the one with the smallest id."""
-    copies = near_copies(documents, id_column, text_column).where("not kept").select(id_column)
+    copies = near_copies(documents, id_column, text_column, similarity_percent).where("not kept").select(id_column)
     return documents.join(copies.hint("shuffle_hash"), id_column, "left_anti").select(documents.columns)
 
 

@@ -17,6 +17,7 @@ from candlewick.sources.tables import read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 24
+COPY_PERCENT = 80  # shared shingles from which documents count as near copies
 
 
 def language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -26,7 +27,7 @@ def language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_copies.without_near_copies(docs)
+    return near_copies.without_near_copies(docs, similarity_percent=COPY_PERCENT)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from candlewick.llm import language_id, leaks, mixing, near_copies, quality, sharding
 from candlewick.llm.components import components
 
@@ -31,11 +32,11 @@ def shingles(text):
     return frozenset(tuple(found[k:k + 5]) for k in range(max(len(found) - 4, 1)))
 
 
-def groups_by_brute_force(texts):
+def groups_by_brute_force(texts, percent=85):
     sets, label = [shingles(t) for t in texts], list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if x == old else x for x in label]
     return label
@@ -63,6 +64,17 @@ def test_near_copies_equal_brute_force(spark, copied_texts, monkeypatch):
     assert all(r.kept == (r.component_id == r.doc_id) for r in rows)
 
 
+def test_corpus_drops_near_copies_from_80_percent(spark, copied_texts, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 16)
+    base = words(random.Random(9), 200)
+    copy = [*base[:180], *words(random.Random(10), 20, "xyz")]  # shares 176 of 216 shingles, 81%
+    texts = [*copied_texts, " ".join(base), " ".join(copy)]
+    groups = groups_by_brute_force(texts, 80)
+    assert groups[-1] == groups[-2] == len(texts) - 2
+    kept = corpus_pipeline.copies(spark, docs(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
+
+
 def test_near_copies_keep_columns_and_odd_rows(spark):
     text = "a b c d e f g"
     rows = spark.createDataFrame([(None, text, "", "", ""), (7, text, "", "", ""), (7, text, "", "", ""),
