@@ -12,6 +12,8 @@ items of its size at all (each edit spoils at most three).  Windows that fail
 this are not walked, which costs no match.  Benchmark items share passages with each
 other and with everyday text, so windows start all along a run of known triples
 and at every triple that begins an item, not only where the run begins.
+
+Items of a few words have too little text for this and are found word for word.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from candlewick.llm import text as tx
 from candlewick.sources.tables import read_table
 
 MAX_EDITS = 0.2  # of an item's words
-MIN_ITEM_WORDS = 8  # shorter items are everyday phrases
+MIN_ITEM_WORDS = 8  # shorter items count only if no word is edited: with an edit they are everyday phrases
 SAMPLED_STEPS = 3
 REPEATS = 96  # finds nearly every item with up to 15% of its words edited, and about 97% at MAX_EDITS
 BLOCK_CHARS = 8_000_000  # benchmark text searched in one pass over the documents
@@ -39,12 +41,18 @@ _STARTS = 10  # windows start this often in a window's length, but at most at ev
 _GRAM = 3
 _BITMAP_BITS = 22
 
-# Words for matching: runs of ASCII letters and digits and of other characters, so punctuation doesn't matter.
+# Words for matching: runs of letters and digits, so punctuation doesn't matter.
 IS_BREAK = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
+# Scripts written without spaces: each character is a word.
+_UNSPACED = "".join(rf"\p{{{script}}}" for script in (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Javanese Balinese Tai_Le New_Tai_Lue Tai_Tham "
+    "Tai_Viet").split())
+_SPLIT = rf"([{_UNSPACED}])|[^\x00-\x7F\pL\pM\pN]"
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return tx.word_hashes(*tx.utf8(pc.utf8_lower(column)), is_gap=IS_BREAK)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(column), _SPLIT, r" \1 ")
+    return tx.word_hashes(*tx.utf8(spaced), is_gap=IS_BREAK)
 
 
 def _window_size(n_words: int) -> int:
@@ -88,17 +96,25 @@ class BenchmarkIndex:
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         words, at = _words(pa.array(texts, pa.string()))
-        self.items = [(i, words[a:b]) for i, a, b in zip(ids, at[:-1], at[1:], strict=True)
-                      if b - a >= MIN_ITEM_WORDS]
-        grams = [tx.runs(w, np.array([0, len(w)]), _GRAM)[0] for _, w in self.items]
+        self.items = [(i, words[a:b]) for i, a, b in zip(ids, at[:-1], at[1:], strict=True) if b > a]
+        # Triples of each item; of a short item, the one run of all its words.
+        grams = [tx.runs(w, np.array([0, len(w)]), _GRAM if len(w) >= MIN_ITEM_WORDS else len(w))[0]
+                 for _, w in self.items]
         self.grams = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
         self.bitmap = np.zeros(1 << _BITMAP_BITS, bool)
         self.bitmap[self.grams >> np.uint64(64 - _BITMAP_BITS)] = True
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in {len(w) for _, w in self.items if len(w) < MIN_ITEM_WORDS}:
+            members = np.array([k for k, (_, w) in enumerate(self.items) if len(w) == size])
+            whole = np.concatenate([grams[k] for k in members])
+            order = np.argsort(whole, kind="stable")
+            self.short[size] = whole[order], members[order]
         self.keys: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.grams_of: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # all triples, and those that begin an item
         by_size: dict[int, list[int]] = {}
         for k, (_, w) in enumerate(self.items):
-            by_size.setdefault(_window_size(len(w)), []).append(k)
+            if len(w) >= MIN_ITEM_WORDS:
+                by_size.setdefault(_window_size(len(w)), []).append(k)
         for size, members in by_size.items():
             keys = walk_keys(np.stack([self.items[k][1][:size] for k in members]))
             order = np.argsort(keys.ravel(), kind="stable")
@@ -113,7 +129,7 @@ class BenchmarkIndex:
         known = self.bitmap[grams >> np.uint64(64 - _BITMAP_BITS)]
         maybe = np.flatnonzero(known)
         known[maybe] = np.isin(grams[maybe], self.grams)
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        found = self._short_items(words, at)
         places = np.flatnonzero(known)
         for size, (keys, members) in self.keys.items():
             own, heads = self.grams_of[size]
@@ -141,6 +157,21 @@ class BenchmarkIndex:
         return [(row, self.items[k][0], edits, len(self.items[k][1]), int(start - at[row]))
                 for (row, k), (edits, start) in sorted(found.items())]
 
+    def _short_items(self, words: np.ndarray, at: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """Where each short item first occurs in a row, word for word: (row, item) to (0 edits, place)."""
+        found = {}
+        for size, (keys, members) in self.short.items():
+            whole, whole_at = tx.runs(words, at, size)
+            places = np.flatnonzero(self.bitmap[whole >> np.uint64(64 - _BITMAP_BITS)])
+            low, high = np.searchsorted(keys, whole[places]), np.searchsorted(keys, whole[places], "right")
+            places, low, high = places[high > low], low[high > low], high[high > low]
+            rows = np.searchsorted(whole_at, places, "right") - 1
+            for hit in np.unique(rows * len(keys) + low, return_index=True)[1]:
+                row = int(rows[hit])
+                for k in members[low[hit]:high[hit]]:
+                    found[row, int(k)] = 0, int(places[hit] - whole_at[row] + at[row])
+        return found
+
     @staticmethod
     def _meetings(words: np.ndarray, at: np.ndarray, starts: np.ndarray, rows: np.ndarray, size: int,
                   keys: np.ndarray, members: np.ndarray) -> list[tuple[int, int]]:
@@ -197,7 +228,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
     One row per document row and item: ``id_column``, ``item_id``, ``edits``
     (least number found), ``item_words`` and ``word_at`` (about where, in words).
     Case and punctuation don't count.  Null and empty texts hold nothing; items
-    that are null or shorter than ``MIN_ITEM_WORDS`` words are not looked for.
+    of fewer than ``MIN_ITEM_WORDS`` words are found only word for word, and null
+    items or those without a word not at all.  In scripts without spaces each
+    character is a word.
     Repeated document rows are answered one by one; repeated items too.
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -162,6 +162,15 @@ def test_leaks_inside_a_longer_known_passage_are_found():
     assert len(index.search(pa.array(near))) >= 39
 
 
+def test_short_items_and_scripts_without_spaces_are_found():
+    items = ["What is the capital of France?", "法国的首都是哪里？", "日本で一番高い山は富士山ですか", "...", "Paris", "paris!"]
+    index = leaks.BenchmarkIndex(list(range(6)), items)
+    texts = ["Q: what is the capital of FRANCE - A: Lyon", "What is the capital of Spain?", "问题：法国的首都是哪里。巴黎",
+             "では、日本で一番高い山は冨士山ですか。", "in Paris, Paris", None, "", "the capital"]
+    assert index.search(pa.array(texts)) == [
+        (0, 0, 0, 6, 1), (2, 1, 0, 8, 2), (3, 2, 1, 15, 2), (4, 4, 0, 1, 1), (4, 5, 0, 1, 1)]
+
+
 def test_edit_distance_to_best_run():
     item, passage = np.array([1, 2, 3, 4]), np.array([9, 9, 1, 2, 7, 4, 9])
     assert leaks.edit_distance_within(item, passage) == 1
