@@ -20,7 +20,10 @@ from candlewick.llm import text as tx
 from candlewick.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object svg canvas audio video datalist".split())
+HIDDEN = frozenset("head script style template noscript title iframe object canvas audio video datalist".split())
+# Anything else, and any text, ends a head whose end tag was left out.
+HEAD_ONLY = frozenset("html head base link meta noscript script style template title noframes".split())
+UNDRAWN = frozenset("title desc defs metadata symbol clippath mask pattern marker".split())  # parts of an svg
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer nav main address form fieldset li dt dd tr caption "
@@ -69,6 +72,8 @@ class TreeBuilder(HTMLParser):
             del self.open[found:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_ONLY:
+            self.open.pop()
         if tag in ENDS:
             self._close(ENDS[tag], CONTAINERS.get(tag, {"table"}))
         elif tag in BLOCKS:
@@ -82,6 +87,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only in drawings does the slash end an element.
+        if not self.open[-1].children and any(node.tag == "svg" for node in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         barrier = {"table"} if tag != "table" else set()
@@ -93,6 +101,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -133,6 +143,9 @@ class Layout:
             line_was_empty = not self.parts
             self.end_line(blank=line_was_empty)
             return
+        if tag == "svg":
+            self.write(_labels(node))
+            return
         block, spaced = tag in BLOCKS, tag in SPACED and not self.listed
         if block:
             self.end_line(spaced)
@@ -211,10 +224,33 @@ class Layout:
 
 
 def _plain(node: Node) -> str:
+    if node.tag == "svg":
+        return _labels(node)
     return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _plain(c) if c.is_visible() else ""
                    for c in node.children)
 
 
+def _labels(node: Node, in_label: bool = False) -> str:
+    """The labels of a drawing, set apart by spaces; other text in it is not shown."""
+    out = []
+    for child in node.children:
+        if isinstance(child, str):
+            out.append(child if in_label else "")
+        elif (child.tag in UNDRAWN or not child.is_visible() or child.attributes.get("display") == "none"
+              or child.attributes.get("visibility") == "hidden"):
+            continue
+        elif child.tag == "foreignobject":  # a piece of page
+            inner = Layout()
+            inner.node(child)
+            inner.end_line()
+            out += [" ", " ".join(filter(None, map(str.strip, inner.lines))), " "]
+        else:
+            placed = child.tag == "text" or child.tag == "tspan" and {"x", "y", "dy"} & set(child.attributes)
+            apart = " " if placed else ""
+            out += [apart, _labels(child, in_label or child.tag == "text"), apart]
+    return "".join(out)
+
+
 def visible_text(html: str) -> str:
     """The text a reader of the page would see."""
     builder = TreeBuilder()

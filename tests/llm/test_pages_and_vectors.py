@@ -56,6 +56,12 @@ def test_large_zip_directory_is_read(tmp_path):
     ("<table><tr><th>Name<th>N<tr><td>long one<td>1<tr><td colspan=2>both</table>", "Name      N\nlong one  1\nboth"),
     ("a<div style='display: none'>b</div><p hidden>c</p><script>'</p>'</script><pre> k\n  l</pre>", "a\n\n k\n  l"),
     ("<div>" * 3000 + "deep", "deep"),
+    ("<html><head><title>no</title>\n<a href=x>one</a> <b>two</b><br>three", "one two\nthree"),
+    ("<head><meta charset=utf-8><style>b{}</style> plain <i>text</i></head> end", "plain text end"),
+    ("<head><noscript><img src=x></noscript><title>no</title></head><body>yes", "yes"),
+    ("a<svg><title>no</title><defs/><desc>no</desc><path d=''/>no<g><text x=1>Jan</text><text><tspan x=0>5</tspan>"
+     "<tspan x=0>%</tspan></text></g><foreignObject><p>box</p></foreignObject></svg>b<svg/>c", "a Jan 5 % box bc"),
+    ("<pre>a<svg>no<text>b</text></svg></pre>", "a b"),
 ])
 def test_page_text(html, text):
     assert page_text.visible_text(html) == text
