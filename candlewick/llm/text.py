@@ -6,7 +6,7 @@ are taken apart into slices of a few megabytes of text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +133,14 @@ def runs(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return mix(out), out_offsets
 
 
+def span_hasher(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the words from each start up to each end, at the same cost for any length."""
+    up, down = _power_tables(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def distinct(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct hashes in rising order, and the rows' offsets into them."""
     parts = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
