@@ -51,6 +51,7 @@ FRAME_BUCKETS = 256
 # Ties among a micro-batch's candles for one window: first logged wins.
 _TIE_ORDER = ["log_time", "topic_partition", "offset"]
 _FRAME_FIELDS = FRAME.fieldNames()
+_SYMBOL_FIELDS = SYMBOL_STATE.fieldNames()
 
 # The processor is shipped to Python workers by value, so executors need
 # no installed copy of this package to run it.
@@ -102,16 +103,41 @@ class TrailingFrames(StatefulProcessor):
                                 for sym, f in frames.items()],))
             yield pd.DataFrame(out)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        """Take over the frames of symbols this key has none of; a key's rows may come in several calls."""
+        saved = self.state.get()
+        frames = list(saved[0]) if saved is not None and saved[0] else []
+        given = zip(*[initialState[name].tolist() for name in _SYMBOL_FIELDS])
+        frames += [(symbol, int(taken), pd.Timestamp(last).to_pydatetime(), *([float(x) for x in v][-self.lookback:] for v in values))
+                   for symbol, taken, last, *values in given]
+        self.state.update((frames,))
+
     def close(self) -> None:
         pass
 
 
-def stream_frames(candles: DataFrame, lookback: int = LOOKBACK, buckets: int = FRAME_BUCKETS) -> DataFrame:
-    """Trailing frames of a candle stream, one row per candle taken."""
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("_bucket")
+
+
+def stream_frames(candles: DataFrame, lookback: int = LOOKBACK, buckets: int = FRAME_BUCKETS,
+                  before: DataFrame | None = None) -> DataFrame:
+    """Trailing frames of a candle stream, one row per candle taken.
+
+    ``before`` holds what earlier candles left (:mod:`candlewick.operators.carried`).
+    A new stream starts as if it had taken them.  Spark reads them in the first
+    micro-batch only; a restarted stream goes on from its checkpoint.
+    """
     keep = ["symbol", "window_start", "close_price", "high_price", "low_price", "volume"]
     keep += [c for c in _TIE_ORDER if c in candles.columns]
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("_bucket")
     opened = F.col("open_price") if "open_price" in candles.columns else F.lit(None).cast("double").alias("open_price")
-    return (candles.select(bucket, *keep, opened).groupBy("_bucket").transformWithStateInPandas(
+    initial = None
+    if before is not None:
+        past = F.col("candles")
+        initial = before.select(
+            _bucket(buckets), "symbol", "taken", F.element_at(past, -1)["window_start"].alias("last_start"),
+            past["close_price"].alias("closes"), past["high_price"].alias("highs"), past["low_price"].alias("lows"),
+            past["volume"].alias("volumes")).groupBy("_bucket")
+    return (candles.select(_bucket(buckets), *keep, opened).groupBy("_bucket").transformWithStateInPandas(
         statefulProcessor=TrailingFrames(lookback), outputStructType=FRAME,
-        outputMode="Append", timeMode="None"))
+        outputMode="Append", timeMode="None", initialState=initial))

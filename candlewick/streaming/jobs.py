@@ -21,9 +21,10 @@ from candlewick.operators import indicators as I
 from candlewick.operators import rules as R
 from candlewick.operators import symbols as S
 from candlewick.operators import trades as T
+from candlewick.operators.carried import carry
 from candlewick.schemas import SIGNAL_COLUMNS, TRADE
 from candlewick.sources.topics import as_messages, read_topic
-from candlewick.streaming.frames import stream_frames
+from candlewick.streaming.frames import FRAME_BUCKETS, stream_frames
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -98,12 +99,13 @@ def start_candle_job(spark: SparkSession, source: str, sink: str, checkpoint: st
                   sink_fmt, sink_options)
 
 
-def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None,
-                             report: bool = False) -> DataFrame:
+def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None, report: bool = False,
+                             before: DataFrame | None = None, buckets: int = FRAME_BUCKETS) -> DataFrame:
     """Signals of a candle stream: stateful trailing frames, then the same
     indicator and rule projections as batch jobs.  ``report`` adds the text
-    block of :func:`candlewick.operators.rules.report`."""
-    frames = I.with_summaries_from_arrays(stream_frames(C.usable_candles(candles), lookback), lookback)
+    block of :func:`candlewick.operators.rules.report`.  ``before`` is what
+    earlier candles left, see :func:`candlewick.streaming.frames.stream_frames`."""
+    frames = I.with_summaries_from_arrays(stream_frames(C.usable_candles(candles), lookback, buckets, before), lookback)
     scored = I.with_indicators(frames, lookback)
     if not report:
         return R.signals(scored, lookback, now).select(*SIGNAL_COLUMNS)
@@ -115,7 +117,8 @@ def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=N
 def candle_topic_signals(spark: SparkSession, source: str, *, fmt: str = "parquet",
                          lookback: int = LOOKBACK, starting: str = "earliest", now=None,
                          options: dict | None = None, max_files_per_trigger: int | None = None,
-                         published_after=None, report: bool = False) -> DataFrame:
+                         published_after=None, report: bool = False, before: DataFrame | None = None,
+                         buckets: int = FRAME_BUCKETS) -> DataFrame:
     """Signal stream over the candle topic.  Corrupt or incomplete messages
     are dropped; replays are skipped by the frame state.
 
@@ -130,15 +133,20 @@ def candle_topic_signals(spark: SparkSession, source: str, *, fmt: str = "parque
         messages = messages.filter(F.col("log_time") > F.lit(published_after))
     parsed = C.parse_candles(messages, barrier=True)
     valid = parsed.filter(F.col("status") == "ok")
-    return signals_of_candle_stream(valid, lookback, now, report)
+    return signals_of_candle_stream(valid, lookback, now, report, before, buckets)
 
 
 def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
                      fmt: str = "parquet", lookback: int = LOOKBACK, starting: str = "earliest",
                      trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                     options: dict | None = None, now=None, report: bool = False):
+                     options: dict | None = None, now=None, report: bool = False,
+                     history: DataFrame | None = None, before: DataFrame | None = None, buckets: int = FRAME_BUCKETS):
     """The signal job: candle topic in, one signal row per candle taken.
 
+    A new job scores at once when it gets ``history``, the candles of the topic so
+    far, or ``before``, what these have left (:func:`candlewick.operators.carried.carry`).
+    Neither gives rows or is needed for a restart.
+
     ``starting='latest'`` joins the topic where it ends at the first start.
     After that the checkpoint decides, so a restarted job also scores what was
     published while it was down.  ``report`` adds the printed text block.
@@ -146,9 +154,12 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     published_after = None
     if starting == "latest" and fmt != "kafka":
         published_after = joined_after(spark, source, checkpoint)
+    if history is not None:
+        before = carry(C.usable_candles(history), before, lookback)
     signals = candle_topic_signals(spark, source, fmt=fmt, lookback=lookback, starting=starting,
                                    options=options, max_files_per_trigger=max_files_per_trigger,
-                                   published_after=published_after, now=now, report=report)
+                                   published_after=published_after, now=now, report=report, before=before,
+                                   buckets=buckets)
     return _start(signals, sink, checkpoint, trigger, "signals")
 
 
