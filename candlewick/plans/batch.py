@@ -25,7 +25,8 @@ from candlewick.sources.tables import read_table
 HOURLY = "1 hour"
 
 
-def _trades(spark: SparkSession, root: str) -> DataFrame:
+def trades_with_time(spark: SparkSession, root: str) -> DataFrame:
+    """The trade history with each trade's event time."""
     use_utc(spark)
     return T.with_event_time(read_table(spark, root, "trade_ticks"))
 
@@ -39,7 +40,7 @@ def _candle_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Each trade's event time as the candle job derives it."""
-    return _trades(spark, root).select("seq", "symbol", "event_time")
+    return trades_with_time(spark, root).select("seq", "symbol", "event_time")
 
 
 def select_symbols(spark: SparkSession, root: str, mode: str | None = S.STOCK,
@@ -76,24 +77,24 @@ def trade_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 def late_trade_audit(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
                      delay: str = "1 second") -> DataFrame:
     """Trades a watermark of ``delay`` would drop when history is replayed."""
-    return L.late_trades(_trades(spark, root), width, delay)
+    return L.late_trades(trades_with_time(spark, root), width, delay)
 
 
 # ---------------------------------------------------------------- candles
 
 def ohlcv_10s(spark: SparkSession, root: str) -> DataFrame:
     """Ten-second candles over the trade history, open and close by arrival."""
-    return C.ohlcv(_trades(spark, root), CANDLE_WIDTH)
+    return C.ohlcv(trades_with_time(spark, root), CANDLE_WIDTH)
 
 
 def ohlcv_1h(spark: SparkSession, root: str) -> DataFrame:
     """Hourly candles over the trade history, the backfill width."""
-    return C.ohlcv(_trades(spark, root), HOURLY)
+    return C.ohlcv(trades_with_time(spark, root), HOURLY)
 
 
 def ohlcv_event_order(spark: SparkSession, root: str) -> DataFrame:
     """Ten-second candles with open and close by event time, ties by seq."""
-    return C.ohlcv(_trades(spark, root), CANDLE_WIDTH, order_by=["event_time", "seq"])
+    return C.ohlcv(trades_with_time(spark, root), CANDLE_WIDTH, order_by=["event_time", "seq"])
 
 
 def candle_aggregation(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
@@ -234,7 +235,7 @@ def signal_generation(spark: SparkSession, root: str, lookback: int = LOOKBACK,
 def trades_to_signals(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
                       lookback: int = LOOKBACK, now=None) -> DataFrame:
     """Trade history to candles to signals."""
-    return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now,
+    return signals_from_candles(C.ohlcv(trades_with_time(spark, root), width), lookback, now,
                                 split=FR.range_width(width))
 
 
@@ -242,7 +243,7 @@ def signals_day_ranges(spark: SparkSession, root: str, width: str = CANDLE_WIDTH
                        lookback: int = LOOKBACK, now=None, split: str = "1 day") -> DataFrame:
     """Trade history to signals with frames cut at ``split`` ranges of the
     caller's choice.  Same rows as :func:`trades_to_signals`."""
-    return signals_from_candles(C.ohlcv(_trades(spark, root), width), lookback, now, split=split)
+    return signals_from_candles(C.ohlcv(trades_with_time(spark, root), width), lookback, now, split=split)
 
 
 def signals_hourly(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=None) -> DataFrame:
@@ -295,7 +296,7 @@ def signal_report(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=
 def signal_backtest(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
                     lookback: int = LOOKBACK) -> DataFrame:
     """The positions that following the signals over the trade history would have taken."""
-    candles = C.usable_candles(C.ohlcv(_trades(spark, root), width))
+    candles = C.usable_candles(C.ohlcv(trades_with_time(spark, root), width))
     frames = candle_frames(candles, lookback, FR.range_width(width))
     return O.positions(R.signals(I.with_indicators(frames, lookback), lookback, keep=("candle_number",)))
 

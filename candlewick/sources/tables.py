@@ -6,6 +6,9 @@ only the columns a plan uses and a changed file fails loudly.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
@@ -43,3 +46,25 @@ def stream_table(spark: SparkSession, root: str, name: str, *,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty one before its first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def table_days(spark: SparkSession, path: str) -> list[dt.date]:
+    """The days a table partitioned by ``day`` has rows for: one value per calendar day."""
+    return [r.day for r in stored_table(spark, path, "day date").distinct().collect()]

@@ -1,4 +1,4 @@
-"""How many trades a running candle job dropped as late, per symbol.
+"""How many trades a running candle job dropped as late: in all while it runs, and per symbol.
 
 A window that the job has closed holds all trades it did not drop.  So the
 dropped trades of a window are those in the topic less those counted in its
@@ -11,10 +11,36 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from candlewick.config import CANDLE_WIDTH
 
 
+class DroppedTrades(StreamingQueryListener):
+    """Counts what running queries drop behind their watermark, by query name.
+
+    Register it with ``spark.streams.addListener`` before the candle job starts;
+    ``dropped["candles"]`` then grows with each micro-batch.  Copies of a late
+    message count each.
+    """
+
+    def __init__(self):
+        self.dropped: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.dropped.setdefault(event.name, 0)
+
+    def onQueryProgress(self, event) -> None:
+        late = sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+        self.dropped[event.progress.name] = self.dropped.get(event.progress.name, 0) + late
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def last_watermark(progress) -> dt.datetime | None:
     """The watermark of a query's latest progress report."""
     text = ((progress or {}).get("eventTime") or {}).get("watermark")
