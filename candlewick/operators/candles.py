@@ -61,17 +61,35 @@ def _order_key(trades: DataFrame, order_by: str | Sequence[str] | Column) -> Col
     return packed if packed is not None else F.struct(*[F.col(n) for n in names])
 
 
-def _steady_sum(name: str) -> Column:
-    """Sum of a double column that does not depend on the order of its rows.
+# A sum of doubles is kept as four whole numbers, of steps of 2^32, 1, 2^-32 and 2^-64, and a double for
+# what is not finite or beyond 2^62.
+SUM_PARTS = ["p32", "p0", "m32", "m64", "rest"]
+_STEP = float(1 << 32)
+
+
+def _exact_parts(value: Column) -> dict[str, Column]:
+    """A double cut into whole numbers of each step; nothing is rounded down to 2^-64."""
+    whole = F.abs(value) < float(1 << 62)
+    v = F.when(whole, value)
+    p32 = (v / _STEP).cast("long")
+    ones = v - p32 * _STEP
+    p0 = ones.cast("long")
+    fine = (ones - p0) * _STEP
+    m32 = fine.cast("long")
+    return dict(zip(SUM_PARTS, (p32, p0, m32, ((fine - m32) * _STEP).cast("long"), F.when(~whole, value))))
+
+
+def _total(parts: dict[str, Column]) -> Column:
+    """The double that summed parts stand for, null without any value."""
+    p32, p0, m32, m64, rest = (parts[name] for name in SUM_PARTS)
+    finite = (m64 / _STEP / _STEP + m32 / _STEP) + p0 + p32 * _STEP
+    return F.coalesce(finite + rest, finite, rest)
 
-    Each value is split at 2^-20.  The upper parts are multiples of it and add
-    up exactly; the lower parts are so small that their rounding does not reach
-    the total.  Values from 2^32 on are added as they are.
-    """
-    value, unit = F.col(name), float(1 << 20)
-    upper = F.when(F.abs(value) < float(1 << 32), F.rint(value * unit) / unit).otherwise(value)
-    lower = F.when(F.abs(value) < float(1 << 32), value - upper).otherwise(0.0)
-    return F.sum(upper) + F.sum(lower)
+
+def exact_sum(value: Column | str) -> Column:
+    """Sum of a double column that is the same for any order and grouping of its rows, whatever their size."""
+    value = F.col(value) if isinstance(value, str) else value
+    return _total({name: F.sum(part) for name, part in _exact_parts(value).items()})
 
 
 def _measures(trades: DataFrame, order_by) -> list[Column]:
@@ -83,13 +101,23 @@ def _measures(trades: DataFrame, order_by) -> list[Column]:
         F.max(price).alias("high_price"),
         F.min(price).alias("low_price"),
         F.max_by(price, priced_key).alias("close_price"),
-        _steady_sum("size").alias("volume"),
+        exact_sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
     ]
 
 
-def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH,
-          order_by: str | Sequence[str] | Column = "seq", time_col: str = "event_time") -> DataFrame:
+def _merge_measures(trades: DataFrame, order_by) -> list[Column]:
+    """What wider candles need beside the measures: when the open and close were traded, and the volume's parts."""
+    priced_key = F.when(F.col("price").isNotNull(), _order_key(trades, order_by))
+    parts = [F.sum(part).alias(name) for name, part in _exact_parts(F.col("size")).items()]
+    return [F.min(priced_key).alias("open_at"), F.max(priced_key).alias("close_at"), F.struct(*parts).alias("volume_parts")]
+
+
+MERGE_COLUMNS = ["open_at", "close_at", "volume_parts"]
+
+
+def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH, order_by: str | Sequence[str] | Column = "seq",
+          time_col: str = "event_time", mergeable: bool = False) -> DataFrame:
     """Open/high/low/close/volume candles per symbol and tumbling window.
 
     Windows are ``[start, start + width)``, aligned to the epoch in UTC.
@@ -98,6 +126,8 @@ def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH,
     whose price is set; high and low ignore null prices, and NaN ranks above
     every number.  Volume sums the quantities; ``trade_count`` counts every
     trade, null prices included.  Trades without an event time are left out.
+    ``mergeable`` adds ``MERGE_COLUMNS``, from which :func:`widen` builds wider
+    candles.
 
     The aggregate is split into a partial step before the shuffle on
     ``(symbol, window)`` and a final step after it, so a symbol with a large
@@ -109,19 +139,44 @@ def ohlcv(trades: DataFrame, width: str = CANDLE_WIDTH,
     w = width_micros(width)
     micros = F.unix_micros(F.col(time_col))
     start = micros - F.pmod(micros, F.lit(w))
+    more = _merge_measures(trades, order_by) if mergeable else []
     return (
         trades.groupBy("symbol", start.alias("_start"))
-        .agg(*_measures(trades, order_by), F.max(time_col).alias("_last"))
+        .agg(*_measures(trades, order_by), *more, F.max(time_col).alias("_last"))
         .filter(F.col("_last").isNotNull())
         .select(
             "symbol",
             F.timestamp_micros("_start").alias("window_start"),
             F.timestamp_micros(F.col("_start") + F.lit(w)).alias("window_end"),
-            *PRICE_COLUMNS, "volume", "trade_count",
+            *PRICE_COLUMNS, "volume", "trade_count", *(MERGE_COLUMNS if mergeable else []),
         )
     )
 
 
+def widen(candles: DataFrame, seconds: Sequence[int]) -> DataFrame:
+    """Mergeable candles of several widths in seconds, built from narrower mergeable ones.
+
+    Each row has its ``width``.  The rows are those of :func:`ohlcv` over the
+    trades themselves: of the narrow candles in a window, the one whose open was
+    traded first gives the open, which need not be the earliest one.  Every
+    width must be a multiple of the narrow one, which is up to the caller.
+    """
+    start, wide = F.unix_micros("window_start"), F.col("width") * F.lit(1_000_000).cast("long")
+    parts = {name: F.sum(F.col("volume_parts")[name]) for name in SUM_PARTS}
+    rows = candles.withColumn("width", F.explode(F.array(*[F.lit(s) for s in dict.fromkeys(seconds)])))
+    return (
+        rows.groupBy("symbol", "width", (start - F.pmod(start, wide)).alias("_start"))
+        .agg(F.min_by("open_price", "open_at").alias("open_price"), F.max("high_price").alias("high_price"),
+             F.min("low_price").alias("low_price"), F.max_by("close_price", "close_at").alias("close_price"),
+             _total(parts).alias("volume"), F.sum("trade_count").alias("trade_count"),
+             F.min("open_at").alias("open_at"), F.max("close_at").alias("close_at"),
+             F.struct(*[part.alias(name) for name, part in parts.items()]).alias("volume_parts"))
+        .select("symbol", "width", F.timestamp_micros("_start").alias("window_start"),
+                F.timestamp_micros(F.col("_start") + wide).alias("window_end"),
+                *PRICE_COLUMNS, "volume", "trade_count", *MERGE_COLUMNS)
+    )
+
+
 def aggregate_windows(trades: DataFrame, window_col: str,
                       order_by: str | Sequence[str] | Column = "seq") -> DataFrame:
     """The OHLCV measures of :func:`ohlcv` over trades that already carry

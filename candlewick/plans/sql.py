@@ -48,6 +48,10 @@ GROUP BY symbol, window_start
 
 OHLCV_10S = _ohlcv(10_000_000, "seq")
 OHLCV_1H = _ohlcv(3_600_000_000, "seq")
+# Candles of a minute, an hour and a day side by side.
+CANDLE_ROLLUP = " UNION ALL ".join(
+    f"SELECT symbol, {seconds}::INT AS width, * EXCLUDE (symbol) FROM ({_ohlcv(seconds * 1_000_000, 'seq')})"
+    for seconds in (60, 3600, 86400))
 OHLCV_EVENT_ORDER = _ohlcv(10_000_000, "(event_time, seq)")
 
 # Hourly candles of events read as trades; a repeated event_id orders by price.
@@ -220,6 +224,7 @@ FROM f LEFT JOIN r ON f.symbol = r.symbol AND f.window_start = r.window_start
 
 
 TRADES_TO_SIGNALS = _signals(OHLCV_10S)
+SIGNALS_BY_DAY = f"SELECT *, window_start::DATE AS day FROM ({TRADES_TO_SIGNALS})"
 SIGNALS_HOURLY = _signals(OHLCV_1H)
 EVENT_TRADE_SIGNALS = _signals(EVENT_TRADE_CANDLES)
 STOCK_PRESET_SIGNALS = _signals(_ohlcv(10_000_000, "seq", _STOCK_PRESET_TRADES))

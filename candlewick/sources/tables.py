@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlewick import schemas
 
@@ -55,7 +56,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A stored table, or an empty one before its first load."""
     try:
         return spark.read.schema(schema).parquet(path)

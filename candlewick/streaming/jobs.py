@@ -11,6 +11,9 @@ is there and stops, for replays and tests.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +56,8 @@ def _prepare(spark: SparkSession, stateful_frames: bool = False) -> None:
 
 
 def watermarked_candles(trades: DataFrame, width: str = CANDLE_WIDTH, delay: str = WATERMARK_DELAY,
-                        order_by=("seq",), copy_keys: list[str] | None = None) -> DataFrame:
+                        order_by=("seq",), copy_keys: list[str] | None = None,
+                        partitions: Sequence[int] | None = None) -> DataFrame:
     """Candles of a trade stream, each window emitted once when it closes.
 
     The watermark is the latest event time seen in earlier micro-batches
@@ -62,10 +66,14 @@ def watermarked_candles(trades: DataFrame, width: str = CANDLE_WIDTH, delay: str
     ``copy_keys`` names columns that identify copies of one message: copies
     are removed per window, so that their state ends when the window closes,
     and the removal drops late trades by the same window-end rule.
+    ``partitions`` lists the topic's partitions: each then has a watermark of
+    its own and the lowest counts, so a partition that is read behind the
+    others loses no trade.  Until all have had one, nothing is late.
     """
-    timed = (trades.filter(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
-             .withWatermark("event_time", delay)
-             .withColumn("_w", F.window("event_time", width)))
+    usable = trades.filter(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+    parts = [usable] if partitions is None else [usable.filter(F.col("topic_partition") == p) for p in partitions]
+    marked = reduce(DataFrame.union, [part.withWatermark("event_time", delay) for part in parts])
+    timed = marked.withColumn("_w", F.window("event_time", width))
     if copy_keys:
         timed = timed.dropDuplicates([*copy_keys, "_w"])
     return C.aggregate_windows(timed, "_w", list(order_by))
@@ -74,27 +82,34 @@ def watermarked_candles(trades: DataFrame, width: str = CANDLE_WIDTH, delay: str
 def trade_candle_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
                         width: str = CANDLE_WIDTH, delay: str = WATERMARK_DELAY,
                         on_error: str = T.LENIENT, options: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        partitions: Sequence[int] | None = None) -> DataFrame:
     """Candle stream over the trade topic, read from its earliest offset.
-    Arrival order within a window is the topic order (partition, offset)."""
+    Arrival order within a window is the topic order (partition, offset).
+    For ``partitions`` see :func:`watermarked_candles`."""
     _prepare(spark)
+    if partitions is not None:  # Spark's default; the job depends on it
+        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
     messages = read_topic(spark, source, fmt=fmt, stream=True, starting="earliest",
                           options=options, max_files_per_trigger=max_files_per_trigger)
     trades = T.decode_trades(messages, on_error, dedupe=False)
     return watermarked_candles(trades, width, delay, ("topic_partition", "offset"),
-                               copy_keys=["topic_partition", "offset"])
+                               copy_keys=["topic_partition", "offset"], partitions=partitions)
 
 
 def start_candle_job(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
                      fmt: str = "parquet", width: str = CANDLE_WIDTH, delay: str = WATERMARK_DELAY,
                      on_error: str = T.LENIENT, trigger: dict | None = None,
                      max_files_per_trigger: int | None = None, options: dict | None = None,
-                     sink_fmt: str = "parquet", sink_options: dict | None = None):
+                     sink_fmt: str = "parquet", sink_options: dict | None = None,
+                     partitions: Sequence[int] | None = None):
     """The candle job: trade topic in, candle messages (the candle's columns
     plus ``key`` and ``value``) appended to ``sink``.  With ``sink_fmt='kafka'``
-    the sink is a Kafka topic, which takes key and value at least once."""
+    the sink is a Kafka topic, which takes key and value at least once.
+    ``partitions`` gives each of these topic partitions its own watermark, for
+    topics whose partitions are read at different speeds."""
     candles = trade_candle_stream(spark, source, fmt=fmt, width=width, delay=delay, on_error=on_error,
-                                  options=options, max_files_per_trigger=max_files_per_trigger)
+                                  options=options, max_files_per_trigger=max_files_per_trigger, partitions=partitions)
     return _start(as_messages(C.encode_candles(candles, keep_candle=True)), sink, checkpoint, trigger, "candles",
                   sink_fmt, sink_options)
 

@@ -138,3 +138,44 @@ def test_backfill_merge_is_idempotent_and_source_wins(spark, sf001):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
     assert source.exceptAll(merged.join(source.select("symbol", "window_start"), ["symbol", "window_start"])
                             .select(*source.columns)).count() == 0
+
+
+def test_volume_is_exact_in_any_order(spark):
+    """Totals above ten billion, next to tiny and negative sizes; made-up values."""
+    import math
+    import random
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(8)
+    sizes = [rng.choice([1e-8, 1, 1e6, 1e9, 1e13, -3e4]) * rng.random() for _ in range(3000)]
+    want = float(sum(map(Fraction, sizes)))
+    assert want > 1e15
+    for seed in range(3):
+        random.Random(seed).shuffle(sizes)
+        df = spark.createDataFrame([(x,) for x in sizes], "size double").repartition(seed + 1)
+        got = df.agg(C.exact_sum("size")).first()[0]
+        assert got == first if seed else math.isclose(got, want, rel_tol=2e-16)
+        first = got
+    odd = spark.createDataFrame([("a", None), ("b", 1.0), ("b", None), ("c", 1.0), ("c", math.inf), ("d", math.nan),
+                                 ("d", 1.0), ("e", 1e300), ("e", 2.0), ("f", 5e-324), ("g", 0.1), ("g", 0.2)], "k string, size double")
+    got = {r.k: r.v for r in odd.groupBy("k").agg(C.exact_sum(F.col("size")).alias("v")).collect()}
+    assert math.isnan(got.pop("d"))
+    assert got == {"a": None, "b": 1.0, "c": math.inf, "e": 1e300, "f": 0.0, "g": 0.1 + 0.2}
+
+
+def test_hours_from_minutes_equal_hours_from_ten_seconds(spark, sf001):
+    from candlewick.plans import batch as B
+    from candlewick.plans import jobs as J
+
+    import pytest
+
+    stored = C.ohlcv(B.trades_with_time(spark, sf001), mergeable=True)
+    minutes = C.widen(stored, [60]).drop("width")
+    hours = [r for r in C.widen(stored, [3600, 3600]).drop(*C.MERGE_COLUMNS, "width").collect()]
+    assert sorted(hours) == sorted(C.widen(minutes, [3600]).drop(*C.MERGE_COLUMNS, "width").collect())
+    assert sorted(hours) == sorted(B.ohlcv_1h(spark, sf001).collect())
+    for width in (0, 15, -10, 10.0, True):
+        with pytest.raises(ValueError):
+            J.candle_rollup(spark, sf001, [60, width])
