@@ -20,9 +20,11 @@ def with_event_time(trades: DataFrame, text_col: str = "timestamp") -> DataFrame
     return trades.withColumn("event_time", event_time(text_col))
 
 
-def normalize_trades(records: DataFrame) -> DataFrame:
-    """Project feed records to the six trade fields, with double price and size."""
+def normalize_trades(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project feed records to the six trade fields, with double price and size.
+    ``keep`` names columns to carry along in front of them."""
     return records.select(
+        *keep,
         F.col("symbol").cast("string").alias("symbol"),
         F.col("timestamp").cast("string").alias("timestamp"),
         F.col("price").cast("double").alias("price"),

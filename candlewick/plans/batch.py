@@ -58,7 +58,7 @@ def select_symbols(spark: SparkSession, root: str, mode: str | None = S.STOCK,
 def trade_ingest(spark: SparkSession, root: str, mode: str = S.STOCK, now=None) -> DataFrame:
     """The ingestion job: preset trades as JSON messages keyed by symbol."""
     chosen = select_symbols(spark, root, mode)
-    stamped = T.stamp_ingestion(chosen.select("seq", *T.TRADE_FIELDS), now)
+    stamped = T.stamp_ingestion(T.normalize_trades(chosen, keep=("seq",)), now)
     return T.encode_trades(stamped).select("seq", "key", "value")
 
 

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -43,6 +43,7 @@ SYMBOL_STATE = StructType([
     StructField("lows", ArrayType(DoubleType())),
     StructField("volumes", ArrayType(DoubleType())),
 ])
+STATE_NAME = "frames"
 STATE = StructType([StructField("symbols", ArrayType(SYMBOL_STATE))])
 
 # Number of state keys symbols are hashed into; fixed for the life of a checkpoint.
@@ -66,7 +67,7 @@ class TrailingFrames(StatefulProcessor):
         self.lookback = lookback
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("frames", STATE)
+        self.state = handle.getValueState(STATE_NAME, STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         parts = list(rows)
@@ -120,24 +121,33 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("_bucket")
 
 
+def frames_left(carried: DataFrame) -> DataFrame:
+    """What earlier candles left (:mod:`candlewick.operators.carried`) in the layout of the stream's state."""
+    past = F.col("candles")
+    return carried.select(
+        "symbol", "taken", F.element_at(past, -1)["window_start"].alias("last_start"), past["close_price"].alias("closes"),
+        past["high_price"].alias("highs"), past["low_price"].alias("lows"), past["volume"].alias("volumes"))
+
+
+def saved_frames(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The frames that a stopped job keeps in its checkpoint, one row per symbol."""
+    state = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
+    return state.select(F.inline("value.symbols"))
+
+
 def stream_frames(candles: DataFrame, lookback: int = LOOKBACK, buckets: int = FRAME_BUCKETS,
                   before: DataFrame | None = None) -> DataFrame:
     """Trailing frames of a candle stream, one row per candle taken.
 
-    ``before`` holds what earlier candles left (:mod:`candlewick.operators.carried`).
-    A new stream starts as if it had taken them.  Spark reads them in the first
-    micro-batch only; a restarted stream goes on from its checkpoint.
+    ``before`` holds frames to start with, one row per symbol, from
+    :func:`frames_left` or :func:`saved_frames`.  A new stream then goes on from
+    them.  Spark reads them in the first micro-batch only; a restarted stream
+    goes on from its checkpoint.
     """
     keep = ["symbol", "window_start", "close_price", "high_price", "low_price", "volume"]
     keep += [c for c in _TIE_ORDER if c in candles.columns]
     opened = F.col("open_price") if "open_price" in candles.columns else F.lit(None).cast("double").alias("open_price")
-    initial = None
-    if before is not None:
-        past = F.col("candles")
-        initial = before.select(
-            _bucket(buckets), "symbol", "taken", F.element_at(past, -1)["window_start"].alias("last_start"),
-            past["close_price"].alias("closes"), past["high_price"].alias("highs"), past["low_price"].alias("lows"),
-            past["volume"].alias("volumes")).groupBy("_bucket")
+    initial = None if before is None else before.select(_bucket(buckets), *_SYMBOL_FIELDS).groupBy("_bucket")
     return (candles.select(_bucket(buckets), *keep, opened).groupBy("_bucket").transformWithStateInPandas(
         statefulProcessor=TrailingFrames(lookback), outputStructType=FRAME,
         outputMode="Append", timeMode="None", initialState=initial))

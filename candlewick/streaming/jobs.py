@@ -25,10 +25,11 @@ from candlewick.operators import rules as R
 from candlewick.operators import symbols as S
 from candlewick.operators import trades as T
 from candlewick.operators.carried import carry
-from candlewick.schemas import SIGNAL_COLUMNS, TRADE
+from candlewick.schemas import MESSAGE, SIGNAL_COLUMNS, TRADE
 from candlewick.sources.topics import as_messages, read_topic
-from candlewick.streaming.frames import FRAME_BUCKETS, stream_frames
+from candlewick.streaming.frames import FRAME_BUCKETS, frames_left, saved_frames, stream_frames
 
+JOINED = "published_after timestamp"
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -118,8 +119,8 @@ def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=N
                              before: DataFrame | None = None, buckets: int = FRAME_BUCKETS) -> DataFrame:
     """Signals of a candle stream: stateful trailing frames, then the same
     indicator and rule projections as batch jobs.  ``report`` adds the text
-    block of :func:`candlewick.operators.rules.report`.  ``before`` is what
-    earlier candles left, see :func:`candlewick.streaming.frames.stream_frames`."""
+    block of :func:`candlewick.operators.rules.report`.  ``before`` holds
+    frames to start with, see :func:`candlewick.streaming.frames.stream_frames`."""
     frames = I.with_summaries_from_arrays(stream_frames(C.usable_candles(candles), lookback, buckets, before), lookback)
     scored = I.with_indicators(frames, lookback)
     if not report:
@@ -159,8 +160,9 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     """The signal job: candle topic in, one signal row per candle taken.
 
     A new job scores at once when it gets ``history``, the candles of the topic so
-    far, or ``before``, what these have left (:func:`candlewick.operators.carried.carry`).
-    Neither gives rows or is needed for a restart.
+    far, or ``before``, frames to start with
+    (:func:`candlewick.streaming.frames.stream_frames`).  Neither gives rows or is
+    needed for a restart.
 
     ``starting='latest'`` joins the topic where it ends at the first start.
     After that the checkpoint decides, so a restarted job also scores what was
@@ -170,7 +172,7 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     if starting == "latest" and fmt != "kafka":
         published_after = joined_after(spark, source, checkpoint)
     if history is not None:
-        before = carry(C.usable_candles(history), before, lookback)
+        before = frames_left(carry(C.usable_candles(history), lookback=lookback))
     signals = candle_topic_signals(spark, source, fmt=fmt, lookback=lookback, starting=starting,
                                    options=options, max_files_per_trigger=max_files_per_trigger,
                                    published_after=published_after, now=now, report=report, before=before,
@@ -178,6 +180,41 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     return _start(signals, sink, checkpoint, trigger, "signals")
 
 
+def move_signal_job(spark: SparkSession, source: str, sink: str, stopped: str, checkpoint: str, *, partitions: int,
+                    buckets: int = FRAME_BUCKETS, **job):
+    """Go on with a stopped signal job under a new checkpoint, with its state spread over ``partitions``.
+
+    The number of state partitions is fixed for the life of a checkpoint.  The new
+    job takes each symbol's frame from the ``stopped`` job's checkpoint and starts
+    reading the topic folder where that one ended, so no symbol warms up again.
+    ``buckets`` state keys are shared out among the partitions and should be more
+    than these.  Other arguments are those of :func:`start_signal_job`, which also
+    restarts the moved job, with ``starting="latest"``.
+    """
+    _keep_join(spark, checkpoint, read_until(spark, source, stopped))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:  # a query keeps the settings it starts with
+        return start_signal_job(spark, source, sink, checkpoint, starting="latest", before=saved_frames(spark, stopped),
+                                buckets=buckets, **job)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def read_until(spark: SparkSession, source: str, checkpoint: str):
+    """The time after which a stopped job has not read all messages of a topic folder.
+
+    Its checkpoint lists the files it took.  Messages logged at the very last
+    moment may be in files it did not see, so the time lies just before: the
+    frames skip the candles that come again.
+    """
+    path = F.regexp_replace(F.get_json_object("value", "$.path"), "^file:/+", "/")
+    taken = spark.read.text(f"{checkpoint.rstrip('/')}/sources/0").select(path.alias("path")).where("path is not null")
+    here = F.regexp_replace("_metadata.file_path", "^file:/+", "/").alias("path")
+    logged = spark.read.schema(MESSAGE).parquet(source).select("log_time", here).join(taken.distinct(), "path", "left_semi")
+    return logged.agg(F.max("log_time") - F.expr("interval 1 microsecond")).first()[0]
+
+
 def start_report_job(spark: SparkSession, signals: str, sink: str, checkpoint: str, *,
                      trigger: dict | None = None):
     """Append the reports of a signal table, as ``start_signal_job(report=True)``
@@ -190,17 +227,20 @@ def joined_after(spark: SparkSession, source: str, checkpoint: str):
     """The ``log_time`` after which a job that joined a folder topic at its end
     reads.  It is found at the job's first start and kept beside its checkpoint."""
     kept = f"{checkpoint.rstrip('/')}-joined"
-    schema = "published_after timestamp"
     try:
-        return spark.read.schema(schema).parquet(kept).first()[0]
+        return spark.read.schema(JOINED).parquet(kept).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     after = latest_published(spark, source)
-    spark.createDataFrame([(after,)], schema).write.parquet(kept)
+    _keep_join(spark, checkpoint, after)
     return after
 
 
+def _keep_join(spark: SparkSession, checkpoint: str, after) -> None:
+    spark.createDataFrame([(after,)], JOINED).write.parquet(f"{checkpoint.rstrip('/')}-joined")
+
+
 def latest_published(spark: SparkSession, source: str):
     """Newest ``log_time`` already in a folder topic (None when empty): the
     point a job joining "at the latest offset" starts after."""
@@ -245,6 +285,6 @@ def start_ingest_job(spark: SparkSession, source: str, universe: DataFrame, sink
     _prepare(spark)
     trades = trade_file_stream(spark, source, max_files_per_trigger)
     chosen = S.select_symbols(trades, universe=universe, mode=mode)
-    stamped = T.stamp_ingestion(chosen.select("seq", *T.TRADE_FIELDS))
+    stamped = T.stamp_ingestion(T.normalize_trades(chosen, keep=("seq",)))
     messages = T.encode_trades(stamped).select("seq", "key", "value")
     return _start(as_messages(messages), sink, checkpoint, trigger, "ingest", sink_fmt, sink_options)

@@ -52,8 +52,9 @@ def test_days_scored_one_by_one_equal_one_run(spark, candles, lookback):
     assert before.where(F.size("candles") != F.least("taken", F.lit(lookback))).count() == 0
 
 
-def test_stream_starts_from_history_and_restarts_without_it(spark, candles):
-    """Replays of history are skipped, and no symbol warms up again."""
+@pytest.fixture
+def topic(spark):
+    """A signal job's folders, and a function that publishes candles to it."""
     source, sink, checkpoint = (scratch_path(spark, f"warm-{name}") for name in ("topic", "signals", "checkpoint"))
 
     def publish(rows, minute):
@@ -62,16 +63,39 @@ def test_stream_starts_from_history_and_restarts_without_it(spark, candles):
             F.lit(T0 + dt.timedelta(days=9, minutes=minute)).alias("log_time"))
         messages.coalesce(1).write.mode("append").parquet(source)
 
-    def run(**kw):
-        jobs.start_signal_job(spark, source, sink, checkpoint, trigger={"availableNow": True}, **kw).awaitTermination()
+    return source, sink, checkpoint, publish
+
+
+CUTS = [T0 + dt.timedelta(hours=h) for h in (20, 30)]
+DRAIN = {"availableNow": True}
+
 
-    cuts = [T0 + dt.timedelta(hours=h) for h in (20, 30)]
+def test_stream_starts_from_history_and_restarts_without_it(spark, candles, topic):
+    """Replays of history are skipped, and no symbol warms up again."""
+    source, sink, checkpoint, publish = topic
     start = F.col("window_start")
-    history = candles.where(start < cuts[0])
-    publish(candles.where((start < cuts[1]) & (start >= cuts[0] - dt.timedelta(hours=3))), 0)
-    run(history=history)
-    publish(candles.where(start >= cuts[1]), 1)
-    run()
-    later = B.signals_from_candles(candles).where(start >= cuts[0])
+    history = candles.where(start < CUTS[0])
+    publish(candles.where((start < CUTS[1]) & (start >= CUTS[0] - dt.timedelta(hours=3))), 0)
+    jobs.start_signal_job(spark, source, sink, checkpoint, trigger=DRAIN, history=history).awaitTermination()
+    publish(candles.where(start >= CUTS[1]), 1)
+    jobs.start_signal_job(spark, source, sink, checkpoint, trigger=DRAIN).awaitTermination()
+    later = B.signals_from_candles(candles).where(start >= CUTS[0])
     assert later.where("signal = 'WAIT'").count() > 0
     _same(spark.read.parquet(sink), later, SIGNAL)
+
+
+def test_moved_job_takes_frames_and_place_along(spark, candles, topic):
+    """The second job has other state partitions and keys, and reads only what the first has not."""
+    source, sink, stopped, publish = topic
+    moved, start = f"{stopped}-moved", F.col("window_start")
+    publish(candles.where(start < CUTS[0]), 0)
+    jobs.start_signal_job(spark, source, sink, stopped, trigger=DRAIN).awaitTermination()
+    publish(candles.where((start < CUTS[1]) & (start >= CUTS[0])), 1)
+    jobs.move_signal_job(spark, source, sink + "-2", stopped, moved, partitions=3, buckets=5, trigger=DRAIN).awaitTermination()
+    publish(candles.where(start >= CUTS[1]), 2)
+    jobs.start_signal_job(spark, source, sink + "-2", moved, starting="latest", buckets=5, trigger=DRAIN).awaitTermination()
+    second = spark.read.parquet(sink + "-2")
+    _same(spark.read.parquet(sink).union(second), B.signals_from_candles(candles), SIGNAL)
+    assert second.where(start < CUTS[0]).count() == 0
+    state = spark.read.format("statestore").option("stateVarName", "frames").load(moved)
+    assert {r[0] for r in state.select("partition_id").distinct().collect()} <= {0, 1, 2}

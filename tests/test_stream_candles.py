@@ -55,3 +55,35 @@ def test_late_trade_dropped_by_previous_watermark(spark):
     got = sorted((r.window_start, r.open_price, r.high_price, r.low_price, r.close_price, r.volume,
                   r.trade_count) for r in spark.read.parquet(sink).collect())
     assert got == [(_at(0), 1.0, 5.0, 1.0, 5.0, 4.0, 4), (_at(10), 3.0, 7.0, 3.0, 7.0, 2.0, 2)]
+
+
+def test_partition_that_lags_behind_loses_no_trade(spark):
+    """Made-up messages: partition 1 is read after partition 0 and its trades are a minute older."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    from candlewick.operators import candles as C
+    from candlewick.operators.trades import decode_trades, encode_trades
+    from candlewick.streaming import jobs
+
+    source = scratch_path(spark, "backlog-topic")
+    rows = [(k, f"S{p}", 1.0 + k, 1.0, "X", f"2024-03-01T10:{m:02d}:{k * 5:02d}", "", p, batch)
+            for batch, (p, m) in enumerate([(0, 2), (0, 3), (1, 1), (1, 2)]) for k in range(12)]
+    messages = encode_trades(spark.createDataFrame(
+        rows, "seq long, symbol string, price double, size double, exchange string, timestamp string, "
+        "ingestion_time string, topic_partition int, batch int")).withColumn("offset", F.col("batch") * 100 + F.col("seq"))
+    messages = messages.withColumn("log_time", F.current_timestamp())
+    for batch in range(4):
+        messages.where(F.col("batch") == batch).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(0.01)
+    found = {}
+    for name, partitions in (("one", None), ("each", [0, 1])):
+        sink = scratch_path(spark, "backlog-candles")
+        jobs.start_candle_job(spark, source, sink, scratch_path(spark, "backlog-checkpoint"), partitions=partitions,
+                              trigger={"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+        found[name] = sorted(spark.read.parquet(sink).select(C.CANDLE_COLUMNS).collect())
+    batch = C.ohlcv(decode_trades(messages), order_by=["topic_partition", "offset"])
+    closed = F.col("window_end") <= F.lit("2024-03-01 10:02:54").cast("timestamp")  # the lowest mark
+    assert found["each"] == sorted(batch.where(closed).select(C.CANDLE_COLUMNS).collect())
+    assert not any(r.symbol == "S1" for r in found["one"])
