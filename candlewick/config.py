@@ -54,6 +54,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors of a session, for clusters that have no installed copy.
+
+    Operators that run in Python workers import it there.  The session keeps the
+    archive, so once per session is enough.
+    """
+    import shutil
+    import tempfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="candlewick-package-"), "candlewick")
+    spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be listed with ``os``."""
     if path.startswith("file:"):
