@@ -1,6 +1,8 @@
 """Visible text of web pages, laid out as a text browser would show it.
 
-The markup becomes a tree, with the end tags that HTML lets authors leave out.
+The markup is read once, front to back, and becomes a tree, with the end tags that
+HTML lets authors leave out.  Neither unclosed tags nor any number of open elements
+make a page slow to read.
 A walk over the tree emits all text a reader would see: blocks on lines of
 their own, a blank line around paragraphs, marked and indented list items, and
 table cells aligned in columns.
@@ -9,8 +11,9 @@ table cells aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +36,16 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option
         "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"},
         "tfoot": {"td", "th", "tr", "thead", "tbody"}, "body": {"head"}}
 CONTAINERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}, "body": {"html"}}
-MAX_DEPTH = 400  # deeper elements become siblings, as in browsers
+MAX_DEPTH = 400  # of the tree, and as much again in drawings; what is deeper lies flat in the deepest element
+# Their content is text up to their own end tag.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in
+       ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")}
 MAX_CELL_PADDING = 40  # wider cells don't widen their column
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_GAP = re.compile(r"[\s/]*")
+_ATTRIBUTE = re.compile(r"""(=?[^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 
 
 class Node:
@@ -53,57 +62,118 @@ class Node:
                     or self.tag == "dialog" and "open" not in a or _INVISIBLE.search(a.get("style") or ""))
 
 
-class TreeBuilder(HTMLParser):
+class TreeBuilder:
     """Builds the tree, closing elements whose end tags are implied."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.open = [Node("root", {})]
+        self.places: dict[str, list[int]] = {}  # of the open elements, by tag
+        self.depth = 0  # open elements that have a place in the tree
+
+    def feed(self, html: str) -> None:
+        """Read a whole page.  A last tag that never ends is text."""
+        at = 0
+        while (start := html.find("<", at)) >= 0:
+            tag = _TAG.match(html, start)
+            comment = html.startswith("<!--", start)
+            if not (tag or comment or html.startswith(("<!", "<?", "</"), start)):
+                self.text(html[at:start + 1])
+                at = start + 1
+                continue
+            self.text(html[at:start])
+            if comment:
+                short = re.compile("-?>").match(html, start + 4)
+                end = short.start() if short else html.find("-->", start + 4)
+                at = html.index(">", end) + 1 if end >= 0 else len(html)
+                continue
+            end = html.find(">", start)
+            attributes, slash = {}, False
+            if tag and end >= 0:
+                attributes, slash, end = self._attributes(html, tag.end())
+            if end < 0:
+                at = start
+                break
+            at = end + 1
+            if tag and tag[1]:
+                self.end(tag[2].lower())
+            elif tag:
+                name = tag[2].lower()
+                self.start(name, attributes, slash)
+                if name in RAW and not (slash and self.places.get("svg")):
+                    close = RAW[name].search(html, at)
+                    until = close.start() if close else len(html)
+                    self.text(html[at:until], name in ("title", "textarea"))
+                    at = until
+        self.text(html[at:])
+
+    @staticmethod
+    def _attributes(html: str, at: int) -> tuple[dict[str, str | None], bool, int]:
+        """A tag's attributes, whether a slash ends it, and where it ends (-1: nowhere)."""
+        found: dict[str, str | None] = {}
+        while True:
+            gap = _GAP.match(html, at)
+            at = gap.end()
+            if at >= len(html):
+                return found, False, -1
+            if html[at] == ">":
+                return found, gap[0].endswith("/"), at
+            attribute = _ATTRIBUTE.match(html, at)
+            value = attribute[2]
+            if value and value[0] in "\"'" and len(value) > 1 and value[-1] == value[0]:
+                value = value[1:-1]
+            found.setdefault(attribute[1].lower(), value and unescape(value))
+            at = attribute.end()
+
+    def _nearest(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _cut(self, place: int) -> None:
+        """Close the element at a place and all in it."""
+        for node in self.open[place:]:
+            self.places[node.tag].pop()
+        del self.open[place:]
+        self.depth = min(self.depth, place - 1)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """End the outermost of ``tags`` that is open inside the nearest of ``within``."""
-        found = None
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in within:
-                break
-            if self.open[k].tag in tags:
-                found = k
-        if found:
-            del self.open[found:]
+        barrier = self._nearest(within)
+        inside = [places[k] for places in map(self.places.get, tags)
+                  if places and (k := bisect_right(places, barrier)) < len(places)]
+        if inside:
+            self._cut(min(inside))
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str | None], slash: bool = False) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD_ONLY:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if tag in ENDS:
             self._close(ENDS[tag], CONTAINERS.get(tag, {"table"}))
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "table", "div", "button"})
             if tag != "html":
                 self._close({"head"}, {"body"})
-        node = Node(tag, dict(attrs))
+        node = Node(tag, attributes)
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(node)
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        # Only in drawings does the slash end an element.
-        if not self.open[-1].children and any(node.tag == "svg" for node in self.open):
-            self.open.pop()
-
-    def handle_endtag(self, tag: str) -> None:
-        barrier = {"table"} if tag != "table" else set()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if self.open[k].tag in barrier:
-                return
-
-    def handle_data(self, data: str) -> None:
+        drawing = tag == "svg" or bool(self.places.get("svg"))
+        if tag in VOID or slash and drawing:  # only in drawings does the slash end an element
+            return
+        if self.depth < MAX_DEPTH * (1 + drawing):
+            self.depth += 1
+        elif node.is_visible():  # its content follows it; that of a hidden element stays in it
+            node = Node(tag, attributes)
+            node.children = self.open[-1].children
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(node)
+
+    def end(self, tag: str) -> None:
+        place = self._nearest({tag})
+        if place and (tag == "table" or place > self._nearest({"table"})):
+            self._cut(place)
+
+    def text(self, data: str, references: bool = True) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
-        self.open[-1].children.append(data)
+            self._cut(len(self.open) - 1)
+        if data:
+            self.open[-1].children.append(unescape(data) if references else data)
 
 
 class Layout:
@@ -255,7 +325,6 @@ def visible_text(html: str) -> str:
     """The text a reader of the page would see."""
     builder = TreeBuilder()
     builder.feed(html)
-    builder.close()
     layout = Layout()
     layout.node(builder.open[0])
     layout.end_line()

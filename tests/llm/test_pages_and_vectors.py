@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zipfile
 
 import numpy as np
@@ -67,6 +68,28 @@ def test_page_text(html, text):
     assert page_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("depth", [10, 450, 3000])
+def test_hidden_parts_stay_hidden_at_any_depth(depth):
+    """Made-up pages of elements that are never closed."""
+    html = ("<font>" * depth + "a<script>if (x<y) run('</p>')</script><p hidden>no<b>no</b></p><style>no</style> b"
+            "<svg><title>no</title><path/>no<g><text>Jan</text></g></svg><div style='display:none'><i>no<p>no</i></div>c")
+    assert " ".join(page_text.visible_text(html).split()) == "a b Jan c"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="', "<", "</", "<!--", "<!", "<p>", "<b><i>", "<td><p>", "<svg>",
+                                  "<a x=1>", "<p><td><b><h1>", "<div hidden>", "&amp", "<a\n/ =", "<li><table>"])
+def test_malformed_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    page_text.visible_text(part * (300_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
+def test_unfinished_markup():
+    assert page_text.visible_text("1 < 2 <b>and x <y then z") == "1 < 2 and x <y then z"
+    assert page_text.visible_text("a<!-- no <b> -->b<!-->c<!--->d<?x no>e</ no>f<!DOCTYPE html>g<!-- no") == "abcdefg"
+    assert page_text.visible_text("<a title='x > y' href=b>c</a><textarea>a <b> &lt;</textarea>") == "ca <b> <"
+
+
 def test_page_text_keeps_null(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id long, html string")
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {1: None, 2: "x"}
