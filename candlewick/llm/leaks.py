@@ -14,6 +14,8 @@ other and with everyday text, so windows start all along a run of known triples
 and at every triple that begins an item, not only where the run begins.
 
 Items of a few words have too little text for this and are found word for word.
+Their words also occur in everyday text, so they count as leaked only where they
+stand alone, as a sentence or a line.
 """
 
 from __future__ import annotations
@@ -47,6 +49,7 @@ IS_BREAK = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 _UNSPACED = "".join(rf"\p{{{script}}}" for script in (
     "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Javanese Balinese Tai_Le New_Tai_Lue Tai_Tham "
     "Tai_Viet").split())
+_SENTENCE_ENDS = r"[\n\r\t.!?:;…。！？：；\"“”„«»()\[\]|]+|\s[-–—]+\s"
 _SPLIT = rf"([{_UNSPACED}])|[^\x00-\x7F\pL\pM\pN]"
 
 
@@ -122,14 +125,16 @@ class BenchmarkIndex:
             self.grams_of[size] = (np.unique(np.concatenate([grams[k] for k in members])),
                                    np.unique([grams[k][0] for k in members]))
 
-    def search(self, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """Leaks in a column of texts: (row, item id, edits, words of the item, word where the window starts)."""
+    def search(self, column: pa.Array) -> list[tuple[int, int, int, int, int, bool]]:
+        """Leaks in a column of texts: (row, item id, edits, words of the item, word where the window starts, and
+        whether it is a short item that occurs only within other sentences)."""
         words, at = _words(column)
         grams, gram_at = tx.runs(words, at, _GRAM)
         known = self.bitmap[grams >> np.uint64(64 - _BITMAP_BITS)]
         maybe = np.flatnonzero(known)
         known[maybe] = np.isin(grams[maybe], self.grams)
         found = self._short_items(words, at)
+        in_passing = set(found) - self._alone(column, {row for row, _ in found})
         places = np.flatnonzero(known)
         for size, (keys, members) in self.keys.items():
             own, heads = self.grams_of[size]
@@ -154,7 +159,7 @@ class BenchmarkIndex:
                     edits = edit_distance_within(item[1], words[low:high])
                     if edits <= MAX_EDITS * len(item[1]) and (edits, start) < found.get((row, k), (edits + 1, 0)):
                         found[row, k] = edits, start
-        return [(row, self.items[k][0], edits, len(self.items[k][1]), int(start - at[row]))
+        return [(row, self.items[k][0], edits, len(self.items[k][1]), int(start - at[row]), (row, k) in in_passing)
                 for (row, k), (edits, start) in sorted(found.items())]
 
     def _short_items(self, words: np.ndarray, at: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
@@ -172,6 +177,25 @@ class BenchmarkIndex:
                     found[row, int(k)] = 0, int(places[hit] - whole_at[row] + at[row])
         return found
 
+    def _alone(self, column: pa.Array, rows: set[int]) -> set[tuple[int, int]]:
+        """Rows and short items that are one of the row's sentences or lines, or the whole text."""
+        rows = np.array(sorted(rows), np.int64)
+        texts = column.take(pa.array(rows))
+        parts = pc.split_pattern_regex(texts, _SENTENCE_ENDS)
+        sentences = pa.concat_arrays([pc.list_flatten(parts).cast(pa.string()), texts.cast(pa.string())])
+        row_of = np.concatenate([rows[pc.list_parent_indices(parts).to_numpy()], rows])
+        words, at = _words(sentences)
+        counts = np.diff(at)
+        whole, whole_at = tx.runs(words, at, MIN_ITEM_WORDS)  # of a shorter sentence, the one run of all its words
+        found = set()
+        for size, (keys, members) in self.short.items():
+            own = np.flatnonzero(counts == size)
+            runs = whole[whole_at[own]]
+            low, high = np.searchsorted(keys, runs), np.searchsorted(keys, runs, "right")
+            for hit in np.flatnonzero(high > low):
+                found |= {(int(row_of[own[hit]]), int(k)) for k in members[low[hit]:high[hit]]}
+        return found
+
     @staticmethod
     def _meetings(words: np.ndarray, at: np.ndarray, starts: np.ndarray, rows: np.ndarray, size: int,
                   keys: np.ndarray, members: np.ndarray) -> list[tuple[int, int]]:
@@ -206,18 +230,19 @@ def _indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator
 def _find(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in tx.slices(batches, "text"):
         found = index.value.search(batch.column("text"))
-        rows, items, edits, sizes, places = zip(*found, strict=True) if found else ([],) * 5
+        rows, items, edits, sizes, places, in_passing = zip(*found, strict=True) if found else ([],) * 6
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
-             pa.array(edits, pa.int32()), pa.array(sizes, pa.int32()), pa.array(places, pa.int64())],
-            names=["id", "item_id", "edits", "item_words", "word_at"])
+             pa.array(edits, pa.int32()), pa.array(sizes, pa.int32()), pa.array(places, pa.int64()),
+             pa.array(in_passing, pa.bool_())],
+            names=["id", "item_id", "edits", "item_words", "word_at", "in_passing"])
 
 
 def _keep(batches: Iterator[pa.RecordBatch], index: Broadcast,
           text_at: int) -> Iterator[pa.RecordBatch]:
     for part in tx.slices(batches, text_at):
         clean = np.ones(part.num_rows, bool)
-        clean[[row for row, *_ in index.value.search(part.column(text_at))]] = False
+        clean[[row for row, *_, in_passing in index.value.search(part.column(text_at)) if not in_passing]] = False
         yield part.filter(pa.array(clean))
 
 
@@ -226,16 +251,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
     """Documents that hold a benchmark item with at most ``MAX_EDITS`` of its words edited.
 
     One row per document row and item: ``id_column``, ``item_id``, ``edits``
-    (least number found), ``item_words`` and ``word_at`` (about where, in words).
-    Case and punctuation don't count.  Null and empty texts hold nothing; items
-    of fewer than ``MIN_ITEM_WORDS`` words are found only word for word, and null
-    items or those without a word not at all.  In scripts without spaces each
+    (least number found), ``item_words``, ``word_at`` (about where, in words) and
+    ``in_passing``.  Case and punctuation don't count.  Null and empty texts hold
+    nothing; items of fewer than ``MIN_ITEM_WORDS`` words are found only word for
+    word, and null items or those without a word not at all.  ``in_passing`` marks
+    such a short item that is nowhere a sentence or line of its own: no sign of a
+    leak by itself.  In scripts without spaces each
     character is a word.
     Repeated document rows are answered one by one; repeated items too.
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, item_id long, edits int, item_words int, word_at long"
+    schema = f"id {id_type}, item_id long, edits int, item_words int, word_at long, in_passing boolean"
     found = source.sparkSession.createDataFrame([], schema)
     for index in _indexes(benchmark, item_column, item_text_column):
         shared = source.sparkSession.sparkContext.broadcast(index)
@@ -245,7 +272,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, *, text_column: str = "text",
                   item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns, in one pass and without a shuffle."""
+    """The documents that hold no benchmark item, with all their columns, in one pass and without a shuffle.
+
+    Documents that mention a short item only in passing stay.
+    """
     for index in _indexes(benchmark, item_column, item_text_column):
         shared = documents.sparkSession.sparkContext.broadcast(index)
         documents = documents.mapInArrow(

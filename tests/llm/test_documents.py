@@ -150,6 +150,17 @@ def test_leaks_are_found_with_edits(spark):
     assert leaks.find_leaks(asked, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_count_only_on_their_own(spark):
+    """Made-up answers: a word that other sentences use is no leak."""
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "Paris"), (3, "What is the capital?"), (4, "好")], "item_id long, text string")
+    asked = docs(spark, ["Well yes, I went to Paris in May.", "Is it open? Yes. Come in.", "Q: What is the capital?\nA: Paris",
+                         "paris", "So what is the capital of all this?", "你好吗", "他说：好。", None, "", "Yes yes, and no."])
+    assert {r.doc_id for r in leaks.without_leaks(asked, benchmark).collect()} == {0, 4, 5, 7, 8, 9}
+    found = {(r.doc_id, r.item_id): r.in_passing for r in leaks.find_leaks(asked, benchmark).collect()}
+    assert found == {(0, 1): True, (0, 2): True, (1, 1): False, (2, 2): False, (2, 3): False, (3, 2): False, (4, 3): True,
+                     (5, 4): True, (6, 4): False, (9, 1): True}
+
+
 def test_leaks_inside_a_longer_known_passage_are_found():
     rng = random.Random(8)
     long_items = [words(rng, 100) for _ in range(40)]
@@ -168,7 +179,7 @@ def test_short_items_and_scripts_without_spaces_are_found():
     texts = ["Q: what is the capital of FRANCE - A: Lyon", "What is the capital of Spain?", "问题：法国的首都是哪里。巴黎",
              "では、日本で一番高い山は冨士山ですか。", "in Paris, Paris", None, "", "the capital"]
     assert index.search(pa.array(texts)) == [
-        (0, 0, 0, 6, 1), (2, 1, 0, 8, 2), (3, 2, 1, 15, 2), (4, 4, 0, 1, 1), (4, 5, 0, 1, 1)]
+        (0, 0, 0, 6, 1, False), (2, 1, 0, 8, 2, False), (3, 2, 1, 15, 2, False), (4, 4, 0, 1, 1, True), (4, 5, 0, 1, 1, True)]
 
 
 def test_edit_distance_to_best_run():
