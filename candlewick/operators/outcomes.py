@@ -38,6 +38,14 @@ def positions(signals: DataFrame) -> DataFrame:
                     (F.try_divide(leave - entry, entry) * 100.0).alias("return_pct")))
 
 
+def summary(positions: DataFrame) -> DataFrame:
+    """How many positions were opened, closed and won, and the mean return of the closed ones: always one row."""
+    closed = F.col("exit_window").isNotNull()
+    return positions.agg(F.count("*").alias("positions"), F.count_if(closed).alias("closed"),
+                         F.count_if(closed & (F.col("return_pct") > 0)).alias("wins"),
+                         F.avg(F.when(closed, F.col("return_pct"))).alias("mean_return"))
+
+
 def rule_outcomes(indicators: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """How the close moved in the ``horizon`` candles after each rule fired: always eight rows.
 

@@ -296,8 +296,12 @@ def signal_report(spark: SparkSession, root: str, lookback: int = LOOKBACK, now=
 def signal_backtest(spark: SparkSession, root: str, width: str = CANDLE_WIDTH,
                     lookback: int = LOOKBACK) -> DataFrame:
     """The positions that following the signals over the trade history would have taken."""
-    candles = C.usable_candles(C.ohlcv(trades_with_time(spark, root), width))
-    frames = candle_frames(candles, lookback, FR.range_width(width))
+    return backtest(C.ohlcv(trades_with_time(spark, root), width), lookback, FR.range_width(width))
+
+
+def backtest(candles: DataFrame, lookback: int = LOOKBACK, split: str = FR.RANGE_WIDTH) -> DataFrame:
+    """The positions that following the signals over ``candles`` would have taken."""
+    frames = candle_frames(C.usable_candles(candles), lookback, split)
     return O.positions(R.signals(I.with_indicators(frames, lookback), lookback, keep=("candle_number",)))
 
 

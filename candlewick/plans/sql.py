@@ -429,9 +429,10 @@ WHERE symbol IS NULL OR window_start IS NULL OR window_end IS NULL OR open_price
 """
 
 # Positions opened at a BUY when none is open and closed at the next SELL.
-SIGNAL_BACKTEST = f"""
+def _backtest(signals_sql: str) -> str:
+    return f"""
 WITH s AS (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS k FROM ({TRADES_TO_SIGNALS})
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS k FROM ({signals_sql})
 ), t AS (
     SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY k) AS before,
            min(CASE WHEN signal = 'SELL' THEN k END) OVER (
@@ -446,6 +447,14 @@ FROM t LEFT JOIN s x ON x.symbol = t.symbol AND x.k = t.exit_k
 WHERE t.signal = 'BUY' AND t.before IS DISTINCT FROM 'BUY'
 """
 
+
+SIGNAL_BACKTEST = _backtest(TRADES_TO_SIGNALS)
+# The same for several lookbacks, one row each.
+LOOKBACK_SWEEP = " UNION ALL ".join(f"""
+SELECT {lookback}::INT AS lookback, count(*) AS positions, count(exit_window) AS closed,
+       count(*) FILTER (WHERE return_pct > 0) AS wins, avg(return_pct) FILTER (WHERE exit_window IS NOT NULL) AS mean_return
+FROM ({_backtest(_signals(OHLCV_10S, lookback))})""" for lookback in (5, 10, 20, 30, 60))
+
 # Each rule's firings against the close ten candles later.
 RULE_OUTCOMES = _scored(DECODE_CANDLE_FEED) + """, o AS (
     SELECT p.*, CASE WHEN p.close_price <> 0

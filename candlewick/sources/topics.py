@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlewick import schemas
 
+BYTES_PER_TRIGGER = 4 << 30
+
 
 def read_topic(spark: SparkSession, source: str, *, fmt: str = "parquet", stream: bool = False,
                starting: str = "earliest", options: dict | None = None,
@@ -45,15 +48,20 @@ def read_topic(spark: SparkSession, source: str, *, fmt: str = "parquet", stream
             F.col("timestamp").alias("log_time"),
         )
     if stream:
-        reader = spark.readStream.schema(schemas.MESSAGE)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = limited(spark.readStream.schema(schemas.MESSAGE), max_files_per_trigger)
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.parquet(source)
     return spark.read.schema(schemas.MESSAGE).parquet(source)
 
 
+def limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Bound what a file stream takes per micro-batch, so that a job joining a long topic starts with a part of it."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
+
+
 def as_messages(rows: DataFrame) -> DataFrame:
     """Give messages for a topic folder what a broker would: a partition, an offset and a log time.
 

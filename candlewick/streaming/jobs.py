@@ -26,7 +26,7 @@ from candlewick.operators import symbols as S
 from candlewick.operators import trades as T
 from candlewick.operators.carried import carry
 from candlewick.schemas import MESSAGE, SIGNAL_COLUMNS, TRADE
-from candlewick.sources.topics import as_messages, read_topic
+from candlewick.sources.topics import as_messages, limited, read_topic
 from candlewick.streaming.frames import FRAME_BUCKETS, frames_left, saved_frames, stream_frames
 
 JOINED = "published_after timestamp"
@@ -256,10 +256,7 @@ def latest_published(spark: SparkSession, source: str):
 
 def trade_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trades (``trade_ticks`` rows) arriving as files in a folder, in ``seq`` order."""
-    reader = spark.readStream.schema(TRADE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return limited(spark.readStream.schema(TRADE), max_files_per_trigger).parquet(source)
 
 
 def start_pipeline(spark: SparkSession, source: str, sink: str, checkpoint: str, *,

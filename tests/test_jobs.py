@@ -158,3 +158,51 @@ def test_signal_job_joins_at_the_end_once_and_reports(spark, tmp_path):
     assert _rows(got.select("window_start", "report")) == _rows(want.select("window_start", "report"))
     lines = [r.value for r in spark.read.text(texts).collect()]
     assert sorted(lines) == sorted(line for r in got.collect() for line in r.report.split("\n"))
+
+
+def test_ingestion_publishes_in_seq_order(spark, sf001):
+    from candlewick.config import scratch_path
+    from candlewick.streaming.topiclog import read_log
+
+    topic = scratch_path(spark, "ingested")
+    J.run_trade_ingest(spark, sf001, topic, partitions=3)
+    log = sorted(read_log(spark, topic).collect())
+    assert [r.seq for r in log] == sorted(r.seq for r in B.trade_ingest(spark, sf001).collect())
+    for partition in range(3):
+        own = [r.offset for r in log if r.topic_partition == partition]
+        assert own == list(range(len(own)))
+
+
+def test_topic_to_stored_candles_and_signals(spark, sf001, tmp_path):
+    candles, signals = str(tmp_path / "candles"), str(tmp_path / "signals")
+    J.run_feed_to_signals(spark, sf001, candles, signals)
+    stored = J.read_candle_table(spark, candles)  # compared as text, since NaN differs from itself
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, B.candle_aggregation(spark, sf001).collect()))
+    columns = ["symbol", "window_start", "signal", "confidence", "reasons"]
+    assert _rows(spark.read.parquet(signals).select(columns)) == _rows(B.feed_to_signals(spark, sf001).select(columns))
+
+
+def test_workers_get_the_package_from_the_session(tmp_path):
+    """A program in another folder, whose Python workers do not find the package by themselves."""
+    import subprocess
+    import sys
+
+    import candlewick
+
+    program = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(candlewick.__file__))!r})
+from pyspark.sql import SparkSession
+from candlewick.config import ship_package, local_path
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+ship_package(spark)
+def used(batches):
+    import candlewick.config
+    for batch in batches:
+        yield batch
+assert spark.range(3).mapInArrow(used, "id long").count() == 3
+print("shipped")
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "shipped" in done.stdout, done.stderr[-2000:]
