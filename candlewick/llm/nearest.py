@@ -93,8 +93,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, *, id_column: str
     (from 1), vec_id and score; ties go to the smaller id, and a query with
     fewer candidates has fewer rows.  Rows that are null, empty, or hold a null
     or non-finite component take no part, and vectors of different lengths are
-    not compared.  A repeated row is a candidate each time, but never for its
-    own id.  Scores beyond 64 bits are stored as the nearest 64-bit number.
+    not compared.  A repeated row is asked about once; it is a candidate each
+    time, but never for its own id.  Scores beyond 64 bits are stored as the nearest 64-bit number.
     """
     spark = vectors.sparkSession
     finite = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -103,7 +103,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, *, id_column: str
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     candidates = usable.select(columns).mapInArrow(_pack, _TILE).withColumn(
         "shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int"))
-    queries = (usable.where(is_query).select(columns).mapInArrow(_pack, _TILE)
+    queries = (usable.where(is_query).select(columns).distinct().mapInArrow(_pack, _TILE)
                .select("dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
     found = candidates.join(queries, ["shard", "dimensions"]).mapInArrow(

@@ -38,12 +38,13 @@ def part_of(record_id: Column) -> Column:
 def slot_loads(records: DataFrame, shards: int) -> DataFrame:
     """Bytes and rows of each slot: columns slot, part, bytes, n_rows.
 
-    ``part`` is -1 for a whole slot.  The table has at most
+    ``part`` is -1 for a whole slot; one with more than a shard's share of the
+    bytes or of the rows, as of many empty texts, is split.  The table has at most
     ``SLOTS + shards * PARTS`` rows, however many records there are.
     """
-    totals = records.groupBy("slot").agg(F.sum("size").alias("bytes"))
-    share = F.sum("bytes").over(Window.partitionBy()) / shards
-    heavy = totals.select("slot", (F.col("bytes") > share).alias("heavy"))
+    totals = records.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows"))
+    over_share = [F.col(load) > F.sum(load).over(Window.partitionBy()) / shards for load in ("bytes", "n_rows")]
+    heavy = totals.select("slot", (over_share[0] | over_share[1]).alias("heavy"))
     return (records.join(F.broadcast(heavy), "slot")
             .groupBy("slot", F.when(F.col("heavy"), F.col("part")).otherwise(-1).alias("part"))
             .agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows")))

@@ -231,3 +231,13 @@ def test_short_and_long_texts_hash_alike():
     hashes, _ = tx.word_hashes(*tx.utf8(pa.array([long])))
     few, at = tx.word_hashes(*tx.utf8(pa.array(["AB c", None, "ab"])))
     assert len(hashes) == 1_200_000 and set(hashes) == set(few) and list(at) == [0, 2, 2, 3]
+
+
+def test_many_empty_texts_are_shared_out(spark):
+    """They weigh little, but no shard or slot gets most of the rows."""
+    rng = random.Random(3)
+    rows = docs(spark, [""] * 900 + [" ".join(words(rng, 400)) for _ in range(100)])
+    loads = sharding.slot_loads(sharding.keyed_records(rows, "doc_id", "text"), 4).collect()
+    assert sum(r.n_rows for r in loads) == 1000 and max(r.n_rows for r in loads) < 300
+    records, _ = sharding.shard(rows, 4)
+    assert records.groupBy("shard").count().count() == 4

@@ -132,14 +132,15 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     vectors[100:] = vectors[3]  # many ties
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
     odd = [(200, None), (201, []), (202, [1.0, None, 0.0, 0.0, 0.0]), (203, [float("nan")] * 5), (204, [float("inf")] * 5)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    table = spark.createDataFrame(rows + odd + rows[50:51] * 2, "vec_id long, embedding array<double>")
     found = {}
     for r in nearest.nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
     whole = np.floor(vectors * 1024).astype(int)
     for q in (0, 50, 100):
         scores = whole @ whole[q]
-        order = [int(k) for k in np.lexsort((np.arange(150), -scores)) if k != q][:10]
+        order = [int(k) for k in np.lexsort((np.arange(150), -scores)) if k != q]
+        order = [k for k in order for _ in range(3 if k == 50 else 1)][:10]  # a repeated row counts each time
         assert found[q] == [(k, scores[k]) for k in order]
     assert set(found) == {0, 50, 100}
 
