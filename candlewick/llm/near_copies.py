@@ -148,29 +148,46 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def _cross_links(compared: DataFrame, groups: DataFrame, texts: DataFrame, similarity_percent: int) -> DataFrame:
-    """Links between members of a bucket that the comparison with its leader left open.
-
-    Members that share a leader are dealt into blocks, and each pair of blocks is
-    compared in one task as a matrix product, so that no table of pairs arises.
-    """
+    """Links between members of a bucket that the comparison with its leader left open."""
     def links(cell: pa.Table) -> pa.Table:
         return _links_in_cell(cell, similarity_percent)
 
     placed = stage(compared.select(F.col("a").alias("leader"), F.col("b").alias("vertex"), "similarity")
                    .join(groups.withColumnRenamed("id", "vertex"), "vertex", "left")
                    .withColumn("component", F.coalesce("component", "vertex")), "placed")
-    mixed = (placed.groupBy("leader").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high"))
-             .where("low <> high").select("leader", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
-    cells = (placed.join(mixed, "leader").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("leader", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "vertex", "component", "similarity"))
-    return (cells.join(texts.withColumnRenamed("id", "vertex"), "vertex").groupBy("leader", "i", "j")
+    return (_cells(placed).join(texts.withColumnRenamed("id", "vertex"), "vertex").groupBy("leader", "kind", "i", "j")
             .applyInArrow(links, "a long, b long").distinct())
 
 
+def _cells(placed: DataFrame) -> DataFrame:
+    """Deal members that share a leader into cells, so that any two of different components meet in one.
+
+    Each cell is compared in one task as a matrix product; no table of pairs
+    arises.  Members outside the leader's largest component meet each other and,
+    in cells of another ``kind``, those inside it, which never meet each other: a
+    large group with a few outsiders is copied once for each block of these.
+    """
+    sizes = placed.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    largest = F.max_by("component", F.struct("n", "component"))
+    mixed = (sizes.groupBy("leader").agg(largest.alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n"))
+             .where("n > inside")
+             .select("leader", "main", F.ceil(F.col("inside") / BLOCK_ROWS).cast("int").alias("inside"),
+                     F.ceil((F.col("n") - F.col("inside")) / BLOCK_ROWS).cast("int").alias("outside")))
+    is_inside = F.col("component") == F.col("main")
+    block = F.pmod(F.xxhash64("vertex"), F.when(is_inside, F.col("inside")).otherwise(F.col("outside"))).cast("int")
+    dealt = placed.join(mixed, "leader").withColumn("block", block)
+
+    def cells(rows: DataFrame, kind: int, others: str, i, j) -> DataFrame:
+        met = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+        return met.select("leader", F.lit(kind).alias("kind"), i.alias("i"), j.alias("j"), "vertex", "component", "similarity")
+
+    own, other = F.col("block"), F.col("other")
+    outsiders = dealt.where(~is_inside)
+    return (cells(outsiders, 0, "outside", F.least(own, other), F.greatest(own, other))
+            .unionByName(cells(outsiders, 1, "inside", own, other))
+            .unionByName(cells(dealt.where(is_inside), 1, "outside", other, own)))
+
+
 def _links_in_cell(cell: pa.Table, similarity_percent: int) -> pa.Table:
     """Links between different components among a few hundred documents with the same leader.
 

@@ -241,3 +241,16 @@ def test_many_empty_texts_are_shared_out(spark):
     assert sum(r.n_rows for r in loads) == 1000 and max(r.n_rows for r in loads) < 300
     records, _ = sharding.shard(rows, 4)
     assert records.groupBy("shard").count().count() == 4
+
+
+def test_large_group_is_copied_once_for_few_outsiders(spark):
+    """Cells of one leader with 5,000 linked members and 3 others grow with the group, and hold every open pair."""
+    rows = [(1, v, 0.9, 1 if v > 3 else v + 10_000) for v in range(1, 5004)]
+    placed = spark.createDataFrame(rows, "leader long, vertex long, similarity double, component long")
+    cells = near_copies._cells(placed).collect()
+    assert len(cells) < 5000 + 3 * (2 + 5000 // near_copies.BLOCK_ROWS) + 1
+    met = {}
+    for r in cells:
+        met.setdefault((r.kind, r.i, r.j), set()).add(r.vertex)
+    for outsider in (1, 2, 3):
+        assert set().union(*(v for v in met.values() if outsider in v)) == set(range(1, 5004))
