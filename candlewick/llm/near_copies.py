@@ -169,10 +169,11 @@ def _cells(placed: DataFrame) -> DataFrame:
     """
     sizes = placed.groupBy("leader", "component").agg(F.count("*").alias("n"))
     largest = F.max_by("component", F.struct("n", "component"))
-    mixed = (sizes.groupBy("leader").agg(largest.alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n"))
-             .where("n > inside")
-             .select("leader", "main", F.ceil(F.col("inside") / BLOCK_ROWS).cast("int").alias("inside"),
-                     F.ceil((F.col("n") - F.col("inside")) / BLOCK_ROWS).cast("int").alias("outside")))
+    # Written first, so that Spark can split a leader with very many members in the join below.
+    mixed = stage(sizes.groupBy("leader").agg(largest.alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n"))
+                  .where("n > inside")
+                  .select("leader", "main", F.ceil(F.col("inside") / BLOCK_ROWS).cast("int").alias("inside"),
+                          F.ceil((F.col("n") - F.col("inside")) / BLOCK_ROWS).cast("int").alias("outside")), "mixed-leaders")
     is_inside = F.col("component") == F.col("main")
     block = F.pmod(F.xxhash64("vertex"), F.when(is_inside, F.col("inside")).otherwise(F.col("outside"))).cast("int")
     dealt = placed.join(mixed, "leader").withColumn("block", block)
