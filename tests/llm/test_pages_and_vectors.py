@@ -125,6 +125,33 @@ def test_token_counts_encode_little_anew(spark, ranks):
     assert found[3].n_tokens == found[3].n_tokens_edited > 0
 
 
+def test_second_edits_start_from_stored_segments(spark, ranks):
+    """Edits of edited texts encode little, long insertions included, and count as a fresh count does."""
+    edit = "array<struct<start:long,end:long,new:string>>"
+    texts = [(1, "some words here " * 5000), (2, None), (3, "ab"), (3, "ab"), (4, "")]
+    rows = spark.createDataFrame([(k, t, [(3, 4, "X"), (10, 10, " more text" * 2000)]) for k, t in texts],
+                                 f"doc_id long, text string, edits {edit}")
+    first = token_counts.edit_documents(rows, ranks)
+    again = first.withColumn("edits", F.array(F.struct(
+        F.lit(7).alias("start"), F.lit(9).alias("end"), F.lit(" word").alias("new"))).cast(edit))
+    tokenizer = token_counts.encoding(ranks)
+    found = token_counts.edit_documents(again, ranks, segments_column="segments").collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3, 3, 4]
+    given = dict(texts)
+    for r in found:
+        text = given[r.doc_id] or ""
+        text = text[:3] + "X" + text[4:10] + " more text" * 2000 + text[10:]
+        assert r.text == text[:7] + " word" + text[9:]
+        assert r.n_tokens == len(tokenizer.encode_ordinary(text))
+        assert r.n_tokens_edited == len(tokenizer.encode_ordinary(r.text))
+        assert r.n_chars_first == 0 and r.n_chars_encoded < 5000
+        assert sum(x.chars for x in r.segments) == len(r.text) and max(x.chars for x in r.segments) < 3000
+    # Segments of another text are not trusted.
+    stale = again.withColumn("text", F.lit("other text")).withColumn("edits", F.lit(None).cast(edit))
+    assert {r.n_tokens for r in token_counts.count_tokens(stale, ranks, segments_column="segments").collect()} == {
+        len(tokenizer.encode_ordinary("other text"))}
+
+
 def test_nearest_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_ROWS", 16)
     rng = np.random.default_rng(8)
