@@ -3,7 +3,9 @@
 An archive holds a member ``archive/data.warc.gz`` with one gzip stream per
 WARC record, stored uncompressed so that a record is a byte range of the file,
 and a member ``indexes/index.cdxj`` that lists these ranges.  A reader fetches
-the ZIP directory and the index, and then only the ranges it wants.
+the ZIP directory and the indexes, and then only the ranges it wants.  It reads
+packages of other writers too: every stored member of ``archive/``, located by
+the indexes or, if none lists it, by a pass over its records.
 
 Payloads that occur more than once are written once; the other records revisit
 that one.
@@ -12,8 +14,10 @@ that one.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -34,14 +38,17 @@ RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.cdxj"
 ARCHIVE_BYTES = 256 << 20
 RANGE_BYTES = 4 << 20
+SCAN_BYTES = 1 << 16
+PAGE_RECORDS = ("response", "revisit", "resource")
 WARC_DATE = "2024-03-04T00:00:00Z"
 _NAMESPACE = 0x63616E646C657769 << 64
 _ID_BITS = (1 << 64) - 1
 
 _MANIFEST = "path string, records long, bytes long"
-_RANGE = "path string, start long, length long"
-_RECORD = ("page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, "
-           "payload binary")
+_RANGE = "path string, starts array<long>, lengths array<long>"
+_RECORD = ("page_id long, record_id string, url string, record_type string, refers_to long, payload_digest string, "
+           "payload_bytes long, payload binary")
+_HOST = re.compile(r"https?://(?:www\d*\.)?([^/?#:]+)(?::\d+)?(.*)", re.IGNORECASE)
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -56,9 +63,15 @@ def record_id(page_id: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=_NAMESPACE | page_id & _ID_BITS)}>"
 
 
-def page_of(urn: str) -> int:
-    """The page number in a record's URN."""
-    number = uuid.UUID(urn.strip("<>").removeprefix("urn:uuid:")).int & _ID_BITS
+def page_of(urn: str | None) -> int | None:
+    """The page number in a record's URN; None for records of other writers."""
+    try:
+        whole = uuid.UUID((urn or "").strip("<>").removeprefix("urn:uuid:")).int
+    except ValueError:
+        return None
+    if whole & ~_ID_BITS != _NAMESPACE:
+        return None
+    number = whole & _ID_BITS
     return number - (1 << 64) if number >> 63 else number
 
 
@@ -66,13 +79,22 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def target_uri(page_id: int, url: str | None) -> str:
+    return "".join((url or "").split()) or f"urn:page:{page_id}"
+
+
+def url_key(url: str) -> str:
+    """An address as indexes sort it: the host's parts from the last to the first, then the path."""
+    found = _HOST.fullmatch(url)
+    return f"{','.join(reversed(found[1].lower().split('.')))}){found[2].lower() or '/'}" if found else url
+
+
 def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One record; a revisit keeps the HTTP headers, with the full payload's length, but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    target = "".join((url or "").split()) or f"urn:page:{page_id}"
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-               f"WARC-Record-ID: {record_id(page_id)}", f"WARC-Date: {WARC_DATE}", f"WARC-Target-URI: {target}",
+               f"WARC-Record-ID: {record_id(page_id)}", f"WARC-Date: {WARC_DATE}", f"WARC-Target-URI: {target_uri(page_id, url)}",
                f"WARC-Payload-Digest: sha1:{digest(payload)}", "Content-Type: application/http; msgtype=response"]
     if refers_to is not None:
         headers += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -97,12 +119,14 @@ class ArchiveWriter:
         packer = zlib.compressobj(1, zlib.DEFLATED, 31)
         data = packer.compress(warc_record(page_id, url, payload, refers_to)) + packer.flush()
         self.records.write(data)
-        self.index.append(json.dumps({"page": page_id, "offset": self.size, "length": len(data)}))
+        target = target_uri(page_id, url)
+        place = {"url": target, "length": str(len(data)), "offset": str(self.size), "filename": RECORDS.rpartition("/")[2]}
+        self.index.append(f"{url_key(target)} {re.sub('[^0-9]', '', WARC_DATE)} {json.dumps(place)}")
         self.size += len(data)
 
     def close(self) -> tuple[str, int, int]:
         self.records.close()
-        self.zip.writestr(INDEX, "\n".join(self.index))
+        self.zip.writestr(INDEX, "\n".join(sorted(self.index)))
         self.zip.close()
         self.file.close()
         return self.path, len(self.index), self.size
@@ -180,67 +204,128 @@ def zip_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return members
 
 
+def index_entries(index: bytes) -> Iterator[tuple[str, int, int]]:
+    """File name, offset and length of the records that an index lists (key, time and JSON on each line)."""
+    if index[:2] == b"\x1f\x8b":
+        index = gzip.decompress(index)
+    for line in index.decode().splitlines():
+        if "{" in line and not line.startswith("!"):
+            entry = json.loads(line[line.index("{"):])
+            yield entry["filename"].rpartition("/")[2], int(entry["offset"]), int(entry["length"])
+
+
+def scan_records(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Offset and length of every record of an archive member without an index, read piece by piece."""
+    at, end = start, start + length
+    packed = file.read_at(min(2, length), start) == b"\x1f\x8b"
+    place, left = start, b""
+    while at < end:
+        if packed:
+            stream = zlib.decompressobj(31)
+            while not stream.eof:
+                if not left:
+                    left = file.read_at(min(SCAN_BYTES, end - place), place)
+                    place += len(left)
+                    if not left:
+                        raise ValueError("archive ends inside a record")
+                stream.decompress(left)
+                left = stream.unused_data
+            size = place - len(left) - at
+        else:
+            head, _, _ = file.read_at(min(SCAN_BYTES, end - at), at).partition(b"\r\n\r\n")
+            size = len(head) + 4 + int(_headers(head)["content-length"]) + 4
+        yield at - start, size
+        at += size
+
+
+def record_places(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """Start and length of every record in a package, in the order of the file."""
+    members = zip_members(file)
+    archives = {name.rpartition("/")[2]: place for name, place in members.items()
+                if name.startswith("archive/") and place[1]}
+    listed = {name: set() for name in archives}
+    for name, (start, length) in members.items():
+        if name.startswith("indexes/") and name.removesuffix(".gz").endswith((".cdxj", ".cdx")):
+            for archive, offset, size in index_entries(file.read_at(length, start)):
+                if archive not in listed:
+                    raise ValueError(f"the index names {archive}, which is not a stored member")
+                listed[archive].add((offset, size))
+    for name, (start, length) in sorted(archives.items(), key=lambda x: x[1]):
+        for offset, size in sorted(listed[name]) or scan_records(file, start, length):
+            yield start + offset, size
+
+
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of whole records, a few megabytes each."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
             store, name = open_store(path)
-            with store.open_input_file(name) as file:
-                members = zip_members(file)
-                start, _ = members[RECORDS]
-                at, length = members[INDEX]
-                entries = [json.loads(line) for line in file.read_at(length, at).decode().splitlines()]
             ranges = []
-            for e in entries:
-                if ranges and ranges[-1]["length"] + e["length"] <= RANGE_BYTES:
-                    ranges[-1]["length"] += e["length"]
-                else:
-                    ranges.append({"path": path, "start": start + e["offset"], "length": e["length"]})
+            with store.open_input_file(name) as file:
+                for start, length in record_places(file):
+                    if not ranges or start + length - ranges[-1]["starts"][0] > RANGE_BYTES:
+                        ranges.append({"path": path, "starts": [], "lengths": []})
+                    ranges[-1]["starts"].append(start)
+                    ranges[-1]["lengths"].append(length)
             if ranges:
                 yield pa.RecordBatch.from_pylist(ranges)
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """Records of consecutive gzip streams."""
-    while data:
-        stream = zlib.decompressobj(31)
-        record = stream.decompress(data) + stream.flush()
-        data = stream.unused_data
-        head, _, rest = record.partition(b"\r\n\r\n")
-        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        http, _, payload = rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")
-        http = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-        stated = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-        revisit = headers["WARC-Type"] == "revisit"
-        if not revisit and (digest(payload) != stated or len(payload) != int(http["Content-Length"])):
-            raise ValueError(f"payload of {headers['WARC-Record-ID']} does not match its headers")
-        yield {"page_id": page_of(headers["WARC-Record-ID"]), "url": headers["WARC-Target-URI"],
-               "record_type": headers["WARC-Type"],
-               "refers_to": page_of(headers["WARC-Refers-To"]) if revisit else None, "payload_digest": stated,
-               "payload_bytes": int(http["Content-Length"]), "payload": None if revisit else payload}
+def _headers(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
+def parse_record(data: bytes) -> dict | None:
+    """One record, packed or not; None for those that hold no page, such as requests."""
+    record = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+    head, _, rest = record.partition(b"\r\n\r\n")
+    headers = _headers(head)
+    kind = headers["warc-type"]
+    if kind not in PAGE_RECORDS:
+        return None
+    payload, http = rest[:int(headers["content-length"])], {}
+    if headers.get("content-type", "").startswith("application/http"):
+        head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(head)
+    stated = headers.get("warc-payload-digest", "")
+    size = len(payload)
+    if kind == "revisit":
+        size = int(http["content-length"]) if "content-length" in http else None
+    elif "transfer-encoding" not in http and "warc-truncated" not in headers:
+        if stated.startswith("sha1:") and digest(payload) != stated[5:] or int(http.get("content-length", size)) != size:
+            raise ValueError(f"payload of {headers['warc-record-id']} does not match its headers")
+    return {"page_id": page_of(headers["warc-record-id"]), "record_id": headers["warc-record-id"],
+            "url": headers.get("warc-target-uri"), "record_type": kind, "refers_to": page_of(headers.get("warc-refers-to")),
+            "payload_digest": stated.removeprefix("sha1:") or None, "payload_bytes": size,
+            "payload": None if kind == "revisit" else payload}
 
 
 def _read(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
-                        ("payload", pa.binary())])
+    schema = pa.schema([("page_id", pa.int64()), ("record_id", pa.string()), ("url", pa.string()),
+                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()),
+                        ("payload_bytes", pa.int64()), ("payload", pa.binary())])
     for batch in batches:
-        for path, start, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for path, starts, lengths in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             store, name = open_store(path)
             with store.open_input_file(name) as file:
-                records = list(parse_records(file.read_at(length, start)))
+                data = file.read_at(starts[-1] + lengths[-1] - starts[0], starts[0])
+            records = [parse_record(data[at - starts[0]:at - starts[0] + n]) for at, n in zip(starts, lengths, strict=True)]
+            records = [r for r in records if r]
             for r in records if not with_payload else ():
                 r["payload"] = None
             yield pa.RecordBatch.from_pylist(records, schema=schema)
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
-    """All records of the archives listed in column ``path``.
+    """All pages in the archives listed in column ``path``: their response, revisit and resource records.
 
-    Columns page_id, url, record_type, refers_to, payload_digest, payload_bytes
-    (both of the full payload, also for revisits) and payload (null for
-    revisits).  Every payload is checked against its digest; a mismatch is an
-    error.  An empty list gives no records.
+    Columns page_id (null in archives of other writers), record_id, url,
+    record_type, refers_to, payload_digest, payload_bytes (both of the full
+    payload, also for revisits) and payload (null for revisits).  Payloads are
+    checked against their digests and lengths, unless they are marked as cut off
+    or sent in chunks; a mismatch is an error.  An empty list gives no records.
     """
     ranges = archives.select("path").mapInArrow(_locate, _RANGE)
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,10 +1,13 @@
 """Archives, page text, token counts and vector search on rows made up for these tests."""
 
 import base64
+import gzip
 import hashlib
+import json
 import os
 import random
 import time
+import uuid
 import zipfile
 
 import numpy as np
@@ -36,6 +39,44 @@ def test_archives_round_trip(spark, monkeypatch):
     assert web_archive.read_archives(archives.limit(0)).count() == 0
 
 
+def _foreign_record(kind, number, url, http):
+    head = (f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{uuid.UUID(int=number)}>\r\n"
+            f"WARC-Target-URI: {url}\r\nContent-Type: application/http\r\nContent-Length: {len(http)}\r\n\r\n")
+    return head.encode() + http + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed_index", [False, True])
+def test_packages_of_other_writers_are_read(spark, tmp_path, packed_index):
+    """Several archive members, packed and plain, one of them indexed; all made up for this test."""
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    first = [gzip.compress(_foreign_record("request" if k % 2 else "response", k, f"http://a.example/{k}",
+                                           page + b"%d" % k * 9000)) for k in range(40)]
+    lines, at = ["!meta {}"], 0
+    for k, record in enumerate(first):
+        place = {"url": "u", "offset": str(at), "length": len(record), "filename": "rec-0.warc.gz"}
+        lines.append(f"example,a)/{k} 2024 {json.dumps(place)}")
+        at += len(record)
+    index = "\n".join(sorted(lines, reverse=True)).encode()
+    path = tmp_path / "other.wacz"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("pages/pages.jsonl", "{}", zipfile.ZIP_DEFLATED)
+        package.writestr("archive/rec-0.warc.gz", b"".join(first))
+        package.writestr("archive/rec-1.warc.gz", b"".join(gzip.compress(_foreign_record(
+            "response", k, "b", page + os.urandom(50_000))) for k in range(100, 110)))
+        package.writestr("archive/rec-2.warc", b"".join(_foreign_record("response", k, "c", page + b"plain")
+                                                        for k in range(200, 203)))
+        package.writestr("archive/empty.warc.gz", b"")
+        package.writestr("indexes/index.cdx.gz" if packed_index else "indexes/index.cdxj",
+                         gzip.compress(index) if packed_index else index)
+    rows = web_archive.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()
+    assert sorted(uuid.UUID(r.record_id[10:-1]).int for r in rows) == [*range(0, 40, 2), *range(100, 110), *range(200, 203)]
+    for r in rows:
+        number = uuid.UUID(r.record_id[10:-1]).int
+        assert r.page_id is None and r.payload_bytes == len(r.payload)
+        assert number >= 100 or r.payload == b"%d" % number * 9000
+        assert number < 200 or r.payload == b"plain"
+
+
 def test_large_zip_directory_is_read(tmp_path):
     """More than 65,535 members need the 64-bit directory."""
     path = tmp_path / "many.zip"
