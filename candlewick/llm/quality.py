@@ -28,7 +28,8 @@ from candlewick.sources.tables import read_table
 BUCKET_BITS = 18
 DIMENSIONS = 8
 BYTE_RUNS = (3, 4)
-DOCUMENTS_PER_LABEL = 2000  # bound of the training sample
+DOCUMENTS_PER_LABEL = 2000  # bounds of the training sample
+BUCKETS_PER_DOCUMENT = 8192
 EPOCHS = 4
 LEARNING_RATE = 0.5
 VECTOR_GAIN = 100  # a vector sees only its small share of a document's gradient, so it learns faster
@@ -40,7 +41,8 @@ def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
     """Buckets of each kind of feature, with the start and end of every row's features among them."""
     words, at = tx.word_hashes(data, offsets, fold_case=False)
     yield (words >> _SHIFT).astype(np.int32), at[:-1], at[1:]
-    # A word that repeats the one before it is one feature, whatever the word.
+    # A word that repeats the one before it is one feature, whatever the word: stuttering marks
+    # generated or broken text, and single word pairs are too rare to show it.
     pairs = np.where(words[:-1] == words[1:], np.uint64(0), tx.mix(words[:-1] * np.uint64(3) + words[1:]))
     yield (pairs >> _SHIFT).astype(np.int32), at[:-1], np.maximum(at[1:] - 1, at[:-1])
     wide = data.astype(np.uint32)
@@ -75,13 +77,16 @@ class QualityModel:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's distinct buckets and their share of its features."""
+    """Each row's distinct buckets, or an even sample of them if there are very many, and their share of its features."""
     for batch in tx.slices(batches, "text"):
         data, offsets = tx.utf8(batch.column("text"))
         kinds = list(features(data, offsets))
         buckets, shares = [], []
         for k in range(batch.num_rows):
             own, counts = np.unique(np.concatenate([b[s[k]:e[k]] for b, s, e in kinds]), return_counts=True)
+            if len(own) > BUCKETS_PER_DOCUMENT:
+                chosen = np.sort(np.random.default_rng(len(own)).permutation(len(own))[:BUCKETS_PER_DOCUMENT])
+                own, counts = own[chosen], counts[chosen]
             buckets.append(own.astype(np.int32).tobytes())
             shares.append((counts / max(counts.sum(), 1)).astype(np.float32).tobytes())
         yield pa.RecordBatch.from_arrays(
@@ -114,7 +119,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 0) -> Qualit
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel | None:
     """Fit a model on a bounded sample of rows labelled 0 or 1; None if there are none.
 
-    The sample holds about ``DOCUMENTS_PER_LABEL`` whole documents of each label.
+    The sample holds about ``DOCUMENTS_PER_LABEL`` documents of each label, and
+    at most ``BUCKETS_PER_DOCUMENT`` buckets from all over each of them, so very
+    long texts don't make it larger.
     """
     rows = labelled.select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label"),
                            F.col(text).alias("text")).where("label in (0, 1)")

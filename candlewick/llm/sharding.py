@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.staging import stage
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, stored_table
 
 SLOTS = 4096
 PARTS = 64  # of an overweight slot
 RECORD_OVERHEAD = 8
+SLOT_MAP = "version int, slot int, part int, shard int, bytes long, n_rows long"
 
 
 def record_bytes(text: str) -> Column:
@@ -117,6 +118,24 @@ def shard(documents: DataFrame, shards: int, previous: DataFrame | None = None,
                          (F.col("offset") + F.row_number().over(within) - 1).alias("position"), "slot"), slot_map
 
 
+def reshard(documents: DataFrame, shards: int, maps: str, *, id_column: str = "doc_id",
+            text_column: str = "text") -> DataFrame:
+    """Place every record by the newest slot map stored under the folder ``maps``, and store the next version there.
+
+    The first call starts the folder.  Later ones, with other documents or
+    another number of shards, move only slots of overfull or dropped shards.
+    Two calls at once can't both store a version: the later one fails.  Returns
+    the records of :func:`shard`; without documents no version is stored.
+    """
+    stored = stored_table(documents.sparkSession, maps, SLOT_MAP)
+    last = stored.agg(F.max("version")).first()[0]
+    records, slot_map = shard(documents, shards, None if last is None else stored, id_column=id_column,
+                              text_column=text_column)
+    if not slot_map.isEmpty():
+        slot_map.drop("version").write.parquet(f"{maps.rstrip('/')}/version={(last or 0) + 1}")
+    return records
+
+
 def with_shard(documents: DataFrame, shards: int, previous: DataFrame | None = None, *, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
     """The documents with their ``shard``, which replaces a column of that name; texts are not shuffled."""

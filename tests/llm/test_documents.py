@@ -224,6 +224,35 @@ def test_shards_are_even_and_keep_slots_when_growing(spark):
     assert sharding.shard(rows.limit(0), 8)[0].count() == 0
 
 
+def test_stored_slot_map_is_edited_from_run_to_run(spark, tmp_path):
+    """More documents, then another shard, then one shard less: most bytes stay where they were."""
+    rng = random.Random(12)
+    rows = docs(spark, [" ".join(words(rng, rng.randint(1, 60))) for _ in range(3000)])
+    maps = str(tmp_path / "maps")
+    assert sharding.reshard(rows.limit(0), 8, maps).count() == 0
+    before = None
+    for version, (n, shards) in enumerate([(2800, 8), (3000, 8), (3000, 9), (3000, 8)], 1):
+        found = sharding.reshard(rows.where(F.col("doc_id") < n), shards, maps).toPandas().set_index("id")
+        sizes = found.groupby("shard")["size"].sum()
+        assert len(found) == n and len(sizes) == shards and sizes.max() < 1.1 * sizes.min()
+        assert spark.read.parquet(maps).agg(F.max("version")).first()[0] == version
+        if before is not None:
+            both = found.join(before, rsuffix="_before", how="inner")
+            moved = both["size"][both["shard"] != both["shard_before"]].sum()
+            assert moved < 0.2 * sizes.sum()
+        before = found[["shard"]]
+
+
+def test_very_long_labelled_texts_keep_the_sample_small(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BUCKETS_PER_DOCUMENT", 100)
+    rng = random.Random(4)
+    rows = pa.record_batch({"key": [1, 2], "label": [0, 1], "text": [" ".join(words(rng, 5000)), "a b"]})
+    long, short = next(quality._counted(iter([rows]))).to_pylist()
+    assert len(long["buckets"]) == 4 * 100 > len(short["buckets"]) > 0
+    for r in (long, short):
+        assert np.frombuffer(r["shares"], np.float32).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_short_and_long_texts_hash_alike():
     """A text cut into pieces while hashing gives the same words as a short one."""
     from candlewick.llm import text as tx
