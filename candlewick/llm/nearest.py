@@ -106,7 +106,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, *, id_column: str
     queries = (usable.where(is_query).select(columns).distinct().mapInArrow(_pack, _TILE)
                .select("dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    found = candidates.join(queries, ["shard", "dimensions"]).mapInArrow(
+    # Spark guesses the size of the queries before they are copied to every shard, and would broadcast all copies.
+    found = candidates.join(queries.hint("merge"), ["shard", "dimensions"]).mapInArrow(
         partial(_match, k=k), "query_id long, vec_id long, score long, shard int")
     for keys in (["query_id", "shard"], ["query_id"]):
         order = Window.partitionBy(keys).orderBy(F.desc("score"), "vec_id")

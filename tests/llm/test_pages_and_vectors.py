@@ -217,3 +217,11 @@ def test_inner_products_stay_exact():
     small, large = np.array([[3.0, -2]]), np.array([[2.0 ** 40, 1], [2.0 ** 70, 0]])
     assert nearest.inner_products(large[:1], large[:1])[0, 0] == np.iinfo(np.int64).max
     assert nearest.inner_products(small, large).tolist() == [[3 * 2 ** 40 - 2, np.iinfo(np.int64).max]]
+
+
+def test_queries_are_not_broadcast_once_for_every_shard(spark):
+    path = scratch_path(spark, "vectors")
+    spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding")).write.parquet(path)
+    found = nearest.nearest(spark.read.parquet(path), F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 80
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
