@@ -5,7 +5,7 @@ next offset of every partition is stored with it, so an append that is repeated
 after a failure gives its messages the same offsets again.
 
 All messages of a key share a partition, which may hold a large share of them.
-They are numbered in ranges of ``seq``: each range is counted first and then
+They are numbered in ranges of messages: each range is counted first and then
 numbered on its own, so no task sorts a whole partition.
 """
 
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from candlewick.config import CHECKPOINT_INTERVAL, use_utc
 from candlewick.operators import trades as T
+from candlewick.operators.ranges import with_ranges
 from candlewick.sources.tables import stored_table, write_table
 from candlewick.streaming.jobs import trade_file_stream
 
 PARTITIONS = 2
-RANGE = 100_000  # of seq; a range holds at most as many messages, since seq is unique
+RANGE = 100_000  # messages in a range
 LOG = "seq bigint, topic_partition int, offset bigint, key string, value string, log_time timestamp"
 NEXT = "topic_partition int, next bigint"
 
@@ -35,9 +36,8 @@ def append_messages(messages: DataFrame, topic: str, batch: int, partitions: int
     append.
     """
     spark, topic = messages.sparkSession, topic.rstrip("/")
-    dealt = messages.withColumns({
-        "topic_partition": F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"),
-        "_range": F.floor(F.col("seq") / RANGE).cast("long")})
+    ranged, _ = with_ranges(messages, "seq", RANGE)
+    dealt = ranged.withColumn("topic_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     before = stored_table(spark, f"{topic}-offsets/append={batch - 1}", NEXT)
     counts = dealt.groupBy("topic_partition", "_range").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("topic_partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
