@@ -1,5 +1,7 @@
 """Plan shapes: shuffles, pushdown and pruning that the queries rely on at scale."""
 
+from candlewick.operators import candles as C
+from candlewick.operators import trades as T
 from candlewick.plans import batch as B
 
 
@@ -52,3 +54,13 @@ def test_json_parse_appears_once_per_message(spark, sf001):
 
 def test_merge_builds_candles_once(spark, sf001):
     assert _plan(B.candle_backfill_merge(spark, sf001)).count("trade_ticks.parquet") == 1
+
+
+def test_filters_on_streamed_messages_do_not_parse_them_again(spark):
+    messages = spark.range(1).selectExpr("current_timestamp() log_time", "0 topic_partition", "id offset",
+                                         "string(id) key", "string(id) value")
+    trades = T.decode_trades(messages, dedupe=False).filter("symbol is not null and event_time is not null")
+    candles = C.parse_candles(messages, barrier=True).filter("status = 'ok'")
+    for df in (trades, candles, T.trade_rejects(messages)):
+        filters = [line for line in _optimized(df).splitlines() if "Filter " in line]
+        assert filters and not any("variant_get" in line or "regexp" in line for line in filters)
