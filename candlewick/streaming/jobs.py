@@ -121,13 +121,12 @@ def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=N
     indicator and rule projections as batch jobs.  ``report`` adds the text
     block of :func:`candlewick.operators.rules.report`.  ``before`` holds
     frames to start with, see :func:`candlewick.streaming.frames.stream_frames`."""
-    frames = I.with_summaries_from_arrays(stream_frames(C.usable_candles(candles), lookback, buckets, before), lookback)
+    frames = stream_frames(C.usable_candles(candles), lookback, buckets, before, summaries=True)
     scored = I.with_indicators(frames, lookback)
     if not report:
         return R.signals(scored, lookback, now).select(*SIGNAL_COLUMNS)
-    candle = {"high_price": "highs", "low_price": "lows", "close_price": "closes", "volume": "volumes"}
-    scored = scored.withColumns({name: F.element_at(values, -1) for name, values in candle.items()})
-    return R.report(R.signals(scored, lookback, now, keep=("open_price", *candle)), keep=tuple(SIGNAL_COLUMNS[2:]))
+    candle = ("open_price", "high_price", "low_price", "close_price", "volume")
+    return R.report(R.signals(scored, lookback, now, keep=candle), keep=tuple(SIGNAL_COLUMNS[2:]))
 
 
 def candle_topic_signals(spark: SparkSession, source: str, *, fmt: str = "parquet",

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlewick.config import local_path, scratch_path
-from candlewick.streaming.frames import stream_frames
+from candlewick.operators.indicators import summaries_from_arrays
+from candlewick.streaming.frames import SUMMARIES, stream_frames
 from candlewick.streaming.jobs import STATE_PROVIDER
 
 LOOKBACK = 3
@@ -70,9 +71,9 @@ def _write_batch(folder, index, rows):
     os.utime(path, (stamp, stamp))
 
 
-def _run(spark, source, sink, checkpoint):
+def _run(spark, source, sink, checkpoint, **kwargs):
     stream = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", "1").parquet(source))
-    query = (stream_frames(stream, LOOKBACK, buckets=2).writeStream.format("parquet")
+    query = (stream_frames(stream, LOOKBACK, buckets=2, **kwargs).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start(sink))
     query.awaitTermination()
@@ -95,3 +96,21 @@ def test_stream_frames_equal_model(spark, stop_after):
     got = sorted((r.symbol, r.window_start, r.candle_number, tuple(r.closes), tuple(r.highs),
                   tuple(r.lows), tuple(r.volumes)) for r in spark.read.parquet(sink).collect())
     assert got == _model(BATCHES, LOOKBACK)
+
+
+def test_summaries_equal_those_of_the_arrays(spark):
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
+    source = local_path(scratch_path(spark, "summaries-source"))
+    os.makedirs(source)
+    endless = [_candle("INF", slot, close, 1) for slot, close in enumerate([1, "inf", "inf", 2.1, 0.7, 0.1])]
+    for i, rows in enumerate([BATCHES[0] + endless, *BATCHES[1:]]):
+        _write_batch(source, i, rows)
+    found = []
+    for summaries in (False, True):
+        sink, checkpoint = scratch_path(spark, "summaries-sink"), scratch_path(spark, "summaries-ckpt")
+        _run(spark, source, sink, checkpoint, summaries=summaries)
+        rows = spark.read.parquet(sink).where(f"candle_number >= {LOOKBACK}")
+        if not summaries:
+            rows = rows.select("*", *[c.alias(name) for name, c in summaries_from_arrays(LOOKBACK).items()])
+        found.append(sorted(str(tuple(r)) for r in rows.select("symbol", "window_start", "candle_number", *SUMMARIES).collect()))
+    assert found[0] == found[1] and len(found[0]) == 9
