@@ -54,6 +54,8 @@ def _prepare(spark: SparkSession, stateful_frames: bool = False) -> None:
     if stateful_frames:
         # The per-symbol frame processor keeps its state in RocksDB.
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
+        # Counting the stored rows would look up each key again when it is written or removed.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def watermarked_candles(trades: DataFrame, width: str = CANDLE_WIDTH, delay: str = WATERMARK_DELAY,

@@ -93,3 +93,13 @@ def test_json_field_kinds(spark):
     assert row["s_s"] == "x" and row["s_q"] == "2.5" and row["s_p"] is None and row["s_z"] is None
     assert row["i_i"] == 4 and row["i_f"] is None and row["i_p"] is None
     assert row["num_missing"] is None and row["num_n"] is None and row["num_b"] is None
+
+
+def test_rounding_gives_the_double_of_the_written_decimal(spark):
+    """Near ties, far from them, and for values that are no usual numbers."""
+    near = [k / 1000 + d for k in range(-3000, 3000, 5) for d in (0.0, 1e-12, -1e-12, 3e-4)]
+    values = [*near, -0.0, -0.001, 1e7 + 0.125, 123456789.125, 4e15, 1e300, math.nan, math.inf, -math.inf, None]
+    df = _one_col(spark, values, "double")
+    for places in (1, 2, 4):
+        rows = df.select(half_even(F.col("x"), places).alias("a"), fixed_text(F.col("x"), places).try_cast("double").alias("b")).collect()
+        assert [repr(r.a) for r in rows] == [repr(r.b) for r in rows]
