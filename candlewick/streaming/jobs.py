@@ -30,11 +30,24 @@ from candlewick.sources.topics import as_messages, limited, read_topic
 from candlewick.streaming.frames import FRAME_BUCKETS, frames_left, saved_frames, stream_frames
 
 JOINED = "published_after timestamp"
+LEAST_STATE_PARTITIONS = 24  # so that a job first started on few cores can still use more later
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a new job spreads its state: two for each core, and no more than a shuffle has.
+
+    Every micro-batch opens and commits the state of all partitions, with or
+    without rows for them.  The session's shuffle partitions are chosen for whole
+    tables, while a micro-batch is only a part of one.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(usual, max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism))
+
+
 def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None, name: str | None = None,
-           fmt: str = "parquet", options: dict | None = None):
+           fmt: str = "parquet", options: dict | None = None, partitions: int | None = None):
+    """Start a job.  ``partitions`` are those of its state, fixed for the life of a checkpoint."""
     if fmt == "kafka":  # the sink is a topic's name
         df = df.select("key", "value")
         options = {**(options or {}), "topic": sink}
@@ -46,7 +59,13 @@ def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None, name
         writer = writer.trigger(processingTime=CHECKPOINT_INTERVAL)
     else:
         writer = writer.trigger(**trigger)
-    return writer.start() if fmt == "kafka" else writer.start(sink)
+    conf = df.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(partitions or usual))
+    try:  # a query keeps the settings it starts with
+        return writer.start() if fmt == "kafka" else writer.start(sink)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def _prepare(spark: SparkSession, stateful_frames: bool = False) -> None:
@@ -114,7 +133,7 @@ def start_candle_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     candles = trade_candle_stream(spark, source, fmt=fmt, width=width, delay=delay, on_error=on_error,
                                   options=options, max_files_per_trigger=max_files_per_trigger, partitions=partitions)
     return _start(as_messages(C.encode_candles(candles, keep_candle=True)), sink, checkpoint, trigger, "candles",
-                  sink_fmt, sink_options)
+                  sink_fmt, sink_options, state_partitions(spark))
 
 
 def signals_of_candle_stream(candles: DataFrame, lookback: int = LOOKBACK, now=None, report: bool = False,
@@ -157,7 +176,8 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
                      fmt: str = "parquet", lookback: int = LOOKBACK, starting: str = "earliest",
                      trigger: dict | None = None, max_files_per_trigger: int | None = None,
                      options: dict | None = None, now=None, report: bool = False,
-                     history: DataFrame | None = None, before: DataFrame | None = None, buckets: int = FRAME_BUCKETS):
+                     history: DataFrame | None = None, before: DataFrame | None = None, buckets: int = FRAME_BUCKETS,
+                     partitions: int | None = None):
     """The signal job: candle topic in, one signal row per candle taken.
 
     A new job scores at once when it gets ``history``, the candles of the topic so
@@ -168,6 +188,7 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     ``starting='latest'`` joins the topic where it ends at the first start.
     After that the checkpoint decides, so a restarted job also scores what was
     published while it was down.  ``report`` adds the printed text block.
+    A new job spreads its state over ``partitions``, or :func:`state_partitions`.
     """
     published_after = None
     if starting == "latest" and fmt != "kafka":
@@ -178,7 +199,7 @@ def start_signal_job(spark: SparkSession, source: str, sink: str, checkpoint: st
                                    options=options, max_files_per_trigger=max_files_per_trigger,
                                    published_after=published_after, now=now, report=report, before=before,
                                    buckets=buckets)
-    return _start(signals, sink, checkpoint, trigger, "signals")
+    return _start(signals, sink, checkpoint, trigger, "signals", partitions=partitions or state_partitions(spark))
 
 
 def move_signal_job(spark: SparkSession, source: str, sink: str, stopped: str, checkpoint: str, *, partitions: int,
@@ -193,13 +214,8 @@ def move_signal_job(spark: SparkSession, source: str, sink: str, stopped: str, c
     restarts the moved job, with ``starting="latest"``.
     """
     _keep_join(spark, checkpoint, read_until(spark, source, stopped))
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:  # a query keeps the settings it starts with
-        return start_signal_job(spark, source, sink, checkpoint, starting="latest", before=saved_frames(spark, stopped),
-                                buckets=buckets, **job)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    return start_signal_job(spark, source, sink, checkpoint, starting="latest", before=saved_frames(spark, stopped),
+                            buckets=buckets, partitions=partitions, **job)
 
 
 def read_until(spark: SparkSession, source: str, checkpoint: str):
@@ -268,7 +284,8 @@ def start_pipeline(spark: SparkSession, source: str, sink: str, checkpoint: str,
     _prepare(spark, stateful_frames=True)
     trades = T.with_event_time(trade_file_stream(spark, source, max_files_per_trigger))
     candles = watermarked_candles(trades, width, delay, ("seq",))
-    return _start(signals_of_candle_stream(candles, lookback, now), sink, checkpoint, trigger, "pipeline")
+    return _start(signals_of_candle_stream(candles, lookback, now), sink, checkpoint, trigger, "pipeline",
+                  partitions=state_partitions(spark))
 
 
 def start_ingest_job(spark: SparkSession, source: str, universe: DataFrame, sink: str, checkpoint: str, *,

@@ -87,3 +87,26 @@ def test_partition_that_lags_behind_loses_no_trade(spark):
     closed = F.col("window_end") <= F.lit("2024-03-01 10:02:54").cast("timestamp")  # the lowest mark
     assert found["each"] == sorted(batch.where(closed).select(C.CANDLE_COLUMNS).collect())
     assert not any(r.symbol == "S1" for r in found["one"])
+
+
+def test_state_partitions_follow_the_cores(spark):
+    """A session set up for large shuffles; made-up trades."""
+    from candlewick.operators.trades import encode_trades
+    from candlewick.sources.topics import write_topic
+    from candlewick.streaming import jobs
+
+    source = scratch_path(spark, "few-partitions-topic")
+    trades = spark.createDataFrame([(k, "AAA", 1.0, 1.0, "X", f"2024-03-01T10:00:{k:02d}", "") for k in range(30)],
+                                   "seq long, symbol string, price double, size double, exchange string, "
+                                   "timestamp string, ingestion_time string")
+    write_topic(encode_trades(trades), source)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = jobs.start_candle_job(spark, source, scratch_path(spark, "few-partitions-candles"),
+                                      scratch_path(spark, "few-partitions-ckpt"), trigger={"availableNow": True})
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]} == {24}
